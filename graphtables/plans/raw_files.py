@@ -42,8 +42,13 @@ g AS (SELECT *, len(parts) >= 2 AND regexp_full_match(parts[1], '[0-9]+') AND re
 READ_EDGE_LIST_SQL = _EDGE_SPLIT + """
 SELECT file_name, line_no, parts[1]::BIGINT AS src, parts[2]::BIGINT AS dst, 1 AS weight FROM g WHERE good"""
 
-EDGE_LINE_REJECTS_KEYS_SQL = _EDGE_SPLIT + """
-SELECT file_name, line_no, value FROM g WHERE NOT good"""
+EDGE_LINE_REJECTS_SQL = _EDGE_SPLIT + """
+SELECT file_name, line_no, value,
+       CASE WHEN len(parts) < 2 THEN 'fewer than two fields'
+            WHEN NOT (regexp_full_match(parts[1], '[0-9]+') AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL)
+            THEN 'source id is not a 64-bit decimal number'
+            ELSE 'destination id is not a 64-bit decimal number' END AS reason
+FROM g WHERE NOT good"""
 
 
 def edge_line_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,3 +197,12 @@ def stream_daily_follows(spark: SparkSession, data_dir: str, out_dir: str | None
     _, out = maintain_daily_follows(spark, data_dir, out_dir)
     return current_table(spark, f"{out}/updates", ["day", "rel"], ["follows"],
                          "day DATE, rel STRING, follows BIGINT")
+
+
+# Plain-SQL statements of the final tables, over a view named ``follows``.
+STREAM_FOLLOW_DEDUP_SQL = """
+SELECT DISTINCT follow_id, src, dst, weight, rel, created_at FROM follows"""
+
+STREAM_DAILY_FOLLOWS_SQL = """
+SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, rel, count(*) AS follows
+FROM (SELECT DISTINCT * FROM follows) GROUP BY 1, 2"""

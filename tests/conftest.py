@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -52,6 +53,8 @@ def duck(data_dir: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)

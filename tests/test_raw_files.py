@@ -10,8 +10,7 @@ from tests.conftest import assert_same, data_root
 
 CASES = [
     (rf.read_edge_list, rf.READ_EDGE_LIST_SQL),
-    (lambda s, d: rf.edge_line_rejects_job(s, d).select("file_name", "line_no", "value"),
-     rf.EDGE_LINE_REJECTS_KEYS_SQL),
+    (rf.edge_line_rejects_job, rf.EDGE_LINE_REJECTS_SQL),
     (rf.read_vertex_attr_list, rf.READ_VERTEX_ATTR_LIST_SQL),
     (rf.read_vertex_names, rf.READ_VERTEX_NAMES_SQL),
     (rf.profile_line_rejects_job, rf.PROFILE_LINE_REJECTS_SQL),
