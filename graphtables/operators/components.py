@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.operators.iteration import NotConvergedError, RoundState, is_empty
+from graphtables.operators.iteration import NotConvergedError, RoundState
 
 ID, SRC, DST = "id", "src", "dst"
 
@@ -58,12 +58,14 @@ def component_pairs(edges: DataFrame, max_iter: int = 200, state_dir: str | None
     rounds = RoundState(spark, "components", state_dir)
     pairs = rounds.save(0, undirected_pairs(edges))
     step = 0
+    watch = {"changed": F.count_if(F.col("changed"))}
     for _ in range(max_iter):
-        large = rounds.save(step + 1, _large_star(pairs.select("x", "y")))
-        small = rounds.save(step + 2, _small_star(large.select("x", "y")))
+        large = rounds.save(step + 1, _large_star(pairs.select("x", "y")), watch)
+        large_changed = rounds.metrics["changed"]
+        small = rounds.save(step + 2, _small_star(large.select("x", "y")), watch)
         step += 2
         pairs = small
-        if is_empty(large.where("changed")) and is_empty(small.where("changed")):
+        if large_changed == 0 and rounds.metrics["changed"] == 0:
             rounds.cleanup()
             return small.select("x", "y")
     raise NotConvergedError(f"connected components still changing after {max_iter} rounds")

@@ -10,7 +10,7 @@ again with the same ``state_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from graphtables.config import fresh_state_dir
 
@@ -39,6 +39,7 @@ class RoundState:
         self.spark = spark
         self.state_dir = (state_dir or fresh_state_dir(spark, name)).rstrip("/")
         self._written: list[str] = []
+        self.metrics: dict = {}
 
     def _round_path(self, n: int) -> str:
         return f"{self.state_dir}/round-{n:06d}"
@@ -62,9 +63,20 @@ class RoundState:
             return None
         return best, self.spark.read.parquet(self._round_path(best))
 
-    def save(self, n: int, df: DataFrame) -> DataFrame:
+    def save(self, n: int, df: DataFrame, observe: dict[str, Column] | None = None) -> DataFrame:
+        """Write round ``n`` and read it back.
+
+        ``observe`` names aggregates computed while the round is written (for
+        example how many vertices are still active); their values are in
+        ``self.metrics`` afterwards, so no second pass over the state is needed.
+        """
         path = self._round_path(n)
+        obs = None
+        if observe:
+            obs = Observation(f"round-{n}-{id(self)}")
+            df = df.observe(obs, *[c.alias(k) for k, c in observe.items()])
         df.write.mode("overwrite").parquet(path)
+        self.metrics = obs.get if obs is not None else {}
         self._written.append(path)
         while len(self._written) > 2:
             self._delete(self._written.pop(0))

@@ -41,25 +41,28 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     e = edges.select(SRC, DST)
     od = out_degrees(e)
     rounds = RoundState(spark, "pagerank", state_dir)
+    is_active = (F.col("delta") > tol) & (F.col("out_degree") > 0)
+    watch = {"active": F.count_if(is_active)}
     resumed = rounds.latest()
     if resumed is None:
         initial = (vertices.select(ID).join(od, ID, "left")
                    .select(ID, F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
                            F.lit(reset).cast("double").alias("rank"),
                            F.lit(reset).cast("double").alias("delta")))
-        n, state = 0, rounds.save(0, initial)
+        n, state = 0, rounds.save(0, initial, watch)
+        active_count = rounds.metrics["active"]
     else:
         n, state = resumed
+        active_count = 0 if is_empty(state.where(is_active)) else 1
 
     total = state.agg(F.sum("out_degree")).collect()[0][0] or 0
     hot = hot_keys(state, ID, "out_degree", total, hot_share, hot_min_rows)
     index = EdgeIndex(e, SRC, hot)
 
     while True:
-        active = (state.where((F.col("delta") > tol) & (F.col("out_degree") > 0))
-                  .select(ID, (F.col("delta") / F.col("out_degree")).alias("msg")))
-        if is_empty(active):
+        if active_count == 0:
             break
+        active = state.where(is_active).select(ID, (F.col("delta") / F.col("out_degree")).alias("msg"))
         if n >= max_iter:
             raise NotConvergedError(f"PageRank still sending after {max_iter} rounds (tol={tol})")
         sums = (index.join(active, ID).groupBy(F.col(DST).alias("__to"))
@@ -71,7 +74,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
                .select(ID, "out_degree", (F.col("rank") + F.col("__d")).alias("rank"),
                        F.col("__d").alias("delta")))
         n += 1
-        state = rounds.save(n, nxt)
+        state = rounds.save(n, nxt, watch)
+        active_count = rounds.metrics["active"]
     rounds.cleanup()
     ranks = state.select(ID, "rank")
     if rescale:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.operators.iteration import NotConvergedError, RoundState, is_empty
+from graphtables.operators.iteration import NotConvergedError, RoundState
 from graphtables.operators.skew import EdgeIndex
 
 ID, SRC, DST = "id", "src", "dst"
@@ -42,15 +42,16 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
     """
     spark = edges.sparkSession
     rounds = RoundState(spark, "pregel", state_dir)
+    watch = {"active": F.count_if(F.col("__active"))}
     state = rounds.save(0, vertices.select(ID, vprog(F.col(value), initial_msg).alias(value),
-                                           F.lit(True).alias("__active")))
+                                           F.lit(True).alias("__active")), watch)
     edge_cols = [c for c in edges.columns if c not in (SRC, DST)]
     index = EdgeIndex.build(edges, SRC)
     n = 0
     while True:
-        active = state.where("__active").select(ID, F.col(value).alias("__sv"))
-        if is_empty(active):
+        if rounds.metrics["active"] == 0:
             break
+        active = state.where("__active").select(ID, F.col(value).alias("__sv"))
         if n >= max_iter:
             raise NotConvergedError(f"Pregel still sending messages after {max_iter} rounds")
         cand = index.join(active, ID)
@@ -68,7 +69,7 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
                         .otherwise(F.col(value)).alias(value),
                        F.col("__m").isNotNull().alias("__active")))
         n += 1
-        state = rounds.save(n, nxt)
+        state = rounds.save(n, nxt, watch)
     rounds.cleanup()
     return state.select(ID, value)
 
@@ -108,14 +109,15 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, source, weight: st
     index = EdgeIndex.build(e, SRC)
     rounds = RoundState(spark, "distances", state_dir)
     is_src = F.col(ID) == F.lit(source)
+    watch = {"changed": F.count_if(F.col("__changed"))}
     state = rounds.save(0, vertices.select(
         ID, F.when(is_src, F.lit(0.0)).otherwise(F.lit(INF)).alias("distance"),
-        is_src.alias("__changed")))
+        is_src.alias("__changed")), watch)
     n = 0
     while True:
-        frontier = state.where("__changed").select(ID, F.col("distance").alias("__sd"))
-        if is_empty(frontier):
+        if rounds.metrics["changed"] == 0:
             break
+        frontier = state.where("__changed").select(ID, F.col("distance").alias("__sd"))
         if n >= max_iter:
             raise NotConvergedError(
                 f"distances still improving after {max_iter} rounds (negative cycle?)")
@@ -127,6 +129,6 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, source, weight: st
                .select(ID, F.when(better, F.col("__o")).otherwise(F.col("distance")).alias("distance"),
                        better.alias("__changed")))
         n += 1
-        state = rounds.save(n, nxt)
+        state = rounds.save(n, nxt, watch)
     rounds.cleanup()
     return state.select(ID, "distance")
