@@ -6,10 +6,18 @@ lineage of each round one step long, gives the optimiser true size figures
 (file sizes instead of estimates compounded over rounds), and lets a run
 that was stopped pick up at its last complete round when it is started
 again with the same ``state_dir``.
+
+With ``bucket_by`` the state is written as a table bucketed on that column
+(the vertex id).  Its scans then report hash partitioning on the id, so the
+next round joins it with an edge table bucketed the same way, and with
+messages shuffled by destination, without moving the state again.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from graphtables.config import fresh_state_dir
@@ -26,6 +34,43 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
+class BucketedTables:
+    """Parquet folders registered as bucketed session tables."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.prefix = f"graphtables_{uuid.uuid4().hex[:12]}"
+        self._count = 0
+
+    def _name(self) -> str:
+        self._count += 1
+        return f"{self.prefix}_{self._count}"
+
+    def write(self, df: DataFrame, path: str, column: str, buckets: int) -> tuple[DataFrame, str]:
+        name = self._name()
+        (df.write.mode("overwrite").bucketBy(buckets, column).option("path", path)
+         .format("parquet").saveAsTable(name))
+        return self.spark.table(name), name
+
+    def register(self, path: str, column: str, buckets: int) -> tuple[DataFrame, str]:
+        name = self._name()
+        fields = self.spark.read.parquet(path).schema.fields
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet CLUSTERED BY ({column}) "
+                       f"INTO {buckets} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name), name
+
+    def drop(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class RoundState:
     """Durable per-round state of one iterative run.
 
@@ -35,14 +80,19 @@ class RoundState:
     exist; rounds found from an earlier run are left in place.
     """
 
-    def __init__(self, spark: SparkSession, name: str, state_dir: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, state_dir: str | None = None,
+                 bucket_by: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.state_dir = (state_dir or fresh_state_dir(spark, name)).rstrip("/")
-        self._written: list[str] = []
+        self.bucket_by = bucket_by
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tables = BucketedTables(spark) if bucket_by else None
+        self._written: list[tuple[str, str | None]] = []
         self.metrics: dict = {}
 
     def _round_path(self, n: int) -> str:
-        return f"{self.state_dir}/round-{n:06d}"
+        suffix = f"-b{self.buckets}" if self.bucket_by else ""
+        return f"{self.state_dir}/round-{n:06d}{suffix}"
 
     def latest(self) -> tuple[int, DataFrame] | None:
         fs, root = _fs(self.spark, self.state_dir)
@@ -50,18 +100,20 @@ class RoundState:
             return None
         best = None
         for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.startswith("round-"):
-                continue
-            if not fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            m = re.fullmatch(r"round-(\d+)(?:-b(\d+))?", status.getPath().getName())
+            if not m or not fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
                     status.getPath(), "_SUCCESS")):
                 continue
-            n = int(name[len("round-"):])
-            if best is None or n > best:
-                best = n
+            n, b = int(m.group(1)), (int(m.group(2)) if m.group(2) else None)
+            if best is None or n > best[0]:
+                best = (n, b, status.getPath().toString())
         if best is None:
             return None
-        return best, self.spark.read.parquet(self._round_path(best))
+        n, b, path = best
+        if self.bucket_by and b:
+            df, _ = self._tables.register(path, self.bucket_by, b)
+            return n, df
+        return n, self.spark.read.parquet(path)
 
     def save(self, n: int, df: DataFrame, observe: dict[str, Column] | None = None) -> DataFrame:
         """Write round ``n`` and read it back.
@@ -73,24 +125,28 @@ class RoundState:
         path = self._round_path(n)
         obs = None
         if observe:
-            obs = Observation(f"round-{n}-{id(self)}")
+            obs = Observation(f"round-{n}-{uuid.uuid4().hex[:8]}")
             df = df.observe(obs, *[c.alias(k) for k, c in observe.items()])
-        df.write.mode("overwrite").parquet(path)
+        if self.bucket_by:
+            out, table = self._tables.write(df, path, self.bucket_by, self.buckets)
+        else:
+            df.write.mode("overwrite").parquet(path)
+            out, table = self.spark.read.parquet(path), None
         self.metrics = obs.get if obs is not None else {}
-        self._written.append(path)
+        self._written.append((path, table))
         while len(self._written) > 2:
-            self._delete(self._written.pop(0))
-        return self.spark.read.parquet(path)
+            self._delete(*self._written.pop(0))
+        return out
 
-    def _delete(self, path: str) -> None:
-        fs, jpath = _fs(self.spark, path)
-        if fs.exists(jpath):
-            fs.delete(jpath, True)
+    def _delete(self, path: str, table: str | None) -> None:
+        if table:
+            self._tables.drop(table)
+        delete_path(self.spark, path)
 
     def cleanup(self) -> None:
         """Remove the rounds this object wrote, keeping the final one."""
         while len(self._written) > 1:
-            self._delete(self._written.pop(0))
+            self._delete(*self._written.pop(0))
 
 
 def is_empty(df: DataFrame) -> bool:

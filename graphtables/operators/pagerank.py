@@ -29,9 +29,14 @@ ID, SRC, DST = "id", "src", "dst"
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
              max_iter: int = 500, state_dir: str | None = None, rescale: bool = False,
              hot_share: float = DEFAULT_HOT_SHARE,
-             hot_min_rows: int = DEFAULT_HOT_MIN_ROWS) -> DataFrame:
+             hot_min_rows: int = DEFAULT_HOT_MIN_ROWS, bucket_state: bool = False) -> DataFrame:
     """``id, rank`` for every row of ``vertices`` (column ``id``).
 
+    With ``bucket_state`` each round's state is kept as a table bucketed by id,
+    so rounds do not shuffle it; that pays off when vertex state is large
+    next to the messages, while the default lets adaptive execution
+    broadcast small frontiers.
+
     Edges whose endpoints are not vertices should not be passed in.  With
     ``state_dir`` pointing at the folder of a stopped run (same inputs), the
     run resumes at its last complete round.  Raises ``NotConvergedError`` when
@@ -40,7 +45,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     spark = edges.sparkSession
     e = edges.select(SRC, DST)
     od = out_degrees(e)
-    rounds = RoundState(spark, "pagerank", state_dir)
+    rounds = RoundState(spark, "pagerank", state_dir, bucket_by=ID if bucket_state else None)
     is_active = (F.col("delta") > tol) & (F.col("out_degree") > 0)
     watch = {"active": F.count_if(is_active)}
     resumed = rounds.latest()
@@ -77,6 +82,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
         state = rounds.save(n, nxt, watch)
         active_count = rounds.metrics["active"]
     rounds.cleanup()
+    index.cleanup()
     ranks = state.select(ID, "rank")
     if rescale:
         stats = ranks.agg(F.count(F.lit(1)), F.sum("rank")).collect()[0]

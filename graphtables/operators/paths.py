@@ -71,6 +71,7 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
         n += 1
         state = rounds.save(n, nxt, watch)
     rounds.cleanup()
+    index.cleanup()
     return state.select(ID, value)
 
 
@@ -131,4 +132,5 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, source, weight: st
         n += 1
         state = rounds.save(n, nxt, watch)
     rounds.cleanup()
+    index.cleanup()
     return state.select(ID, "distance")

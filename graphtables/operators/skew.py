@@ -35,7 +35,13 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, total: int,
 
 
 class EdgeIndex:
-    """An edge table partitioned on ``key`` for joins with a per-vertex frontier."""
+    """An edge table hash-partitioned on ``key`` for joins with a per-vertex frontier.
+
+    The partitioned edges are saved once with ``checkpoint()`` (in the shared
+    checkpoint folder), which keeps their partitioning, so each round moves
+    only the frontier to them; adaptive execution broadcasts the frontier
+    instead when it has become small.
+    """
 
     def __init__(self, edges: DataFrame, key: str, hot: list | None = None,
                  partitions: int | None = None):
@@ -74,3 +80,7 @@ class EdgeIndex:
     def _join(self, edges: DataFrame, frontier: DataFrame, frontier_key: str) -> DataFrame:
         renamed = frontier.withColumnRenamed(frontier_key, "__fk")
         return edges.join(renamed, edges[self.key] == renamed["__fk"], "inner").drop("__fk")
+
+    def cleanup(self) -> None:
+        """Release the saved edges (Spark removes checkpoint files it no longer references)."""
+        self.normal = self.hot_edges = None

@@ -72,6 +72,17 @@ def test_pagerank_resumes_from_saved_rounds(spark, tmp_path):
         assert math.isclose(resumed[k], fresh[k], rel_tol=1e-12)
 
 
+def test_pagerank_bucketed_state_resumes(spark, tmp_path):
+    v, e = graph(spark, SOCIAL)
+    state = str(tmp_path / "prb")
+    with pytest.raises(NotConvergedError):
+        pagerank(v, e, tol=1e-6, max_iter=3, state_dir=state, bucket_state=True)
+    resumed = as_dict(pagerank(v, e, tol=1e-6, state_dir=state, bucket_state=True), "id", "rank")
+    fresh = as_dict(pagerank(v, e, tol=1e-6), "id", "rank")
+    for k in fresh:
+        assert math.isclose(resumed[k], fresh[k], rel_tol=1e-12)
+
+
 def test_member_graph_pagerank(spark, data_dir):
     g = T.member_graph(spark, data_dir, attrs=[], edge_cols=[])
     got = as_dict(pagerank(g.vertices, g.edges, tol=0.001), "id", "rank")
