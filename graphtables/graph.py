@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.operators.skew import join_split_hot
+
 ID, SRC, DST = "id", "src", "dst"
 
 
@@ -89,8 +91,7 @@ class Graph:
         if vertex_cond is not None:
             v = v.where(vertex_cond)
             keep = v.select(ID)
-            e = (e.join(keep.withColumnRenamed(ID, SRC), SRC, "left_semi")
-                  .join(keep.withColumnRenamed(ID, DST), DST, "left_semi"))
+            e = join_split_hot(join_split_hot(e, keep, SRC, ID, "left_semi"), keep, DST, ID, "left_semi")
         if triplet_cond is not None:
             t = triplets(v, e)
             e = t.where(triplet_cond).select(*e.columns)
@@ -139,8 +140,8 @@ def triplets(vertices: DataFrame, edges: DataFrame, src_attrs: list[str] | None
     out = edges
     if src_attrs:
         s = vertices.select(F.col(ID).alias("__s"), *[F.col(a).alias(f"src_{a}") for a in src_attrs])
-        out = out.join(s, out[SRC] == s["__s"], "left").drop("__s")
+        out = join_split_hot(out, s, SRC, "__s", "left")
     if dst_attrs:
         d = vertices.select(F.col(ID).alias("__d"), *[F.col(a).alias(f"dst_{a}") for a in dst_attrs])
-        out = out.join(d, out[DST] == d["__d"], "left").drop("__d")
+        out = join_split_hot(out, d, DST, "__d", "left")
     return out

@@ -10,7 +10,7 @@ Beyond* (SoCC 2014).  Edges are kept as undirected pairs ``(x, y)`` with
 
 Both steps are an aggregate (combined map-side, so a hub's rows never meet in
 one task before the shuffle) and a join of pairs with one row per vertex, which
-adaptive execution splits when a star centre becomes a hot key.  The number of
+``join_split_hot`` serves by broadcast when a star centre becomes a hot key.  The number of
 rounds grows with the logarithm of the component size rather than with its
 diameter.  At the fixed point every component is a star around its smallest
 vertex, which labels it.
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.operators.iteration import NotConvergedError, RoundState
+from graphtables.operators.skew import join_split_hot
 
 ID, SRC, DST = "id", "src", "dst"
 
@@ -35,14 +36,14 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
 
 def _large_star(pairs: DataFrame) -> DataFrame:
     mins = pairs.groupBy(F.col("x").alias("u")).agg(F.min("y").alias("m"))
-    return (pairs.join(mins, pairs["y"] == mins["u"], "left")
+    return (join_split_hot(pairs, mins, "y", "u", "left")
             .select("x", F.coalesce("m", "y").alias("y"), F.col("m").isNotNull().alias("changed"))
             .groupBy("x", "y").agg(F.max("changed").alias("changed")))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     mins = pairs.groupBy(F.col("x").alias("u")).agg(F.min("y").alias("m"))
-    joined = pairs.join(mins, pairs["x"] == mins["u"], "inner")
+    joined = join_split_hot(pairs, mins, "x", "u", "inner")
     moved = joined.where(F.col("y") != F.col("m")).select(
         F.col("y").alias("x"), F.col("m").alias("y"), F.lit(True).alias("changed"))
     kept = joined.select("x", F.col("m").alias("y"), F.lit(False).alias("changed"))

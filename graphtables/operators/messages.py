@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.operators.skew import join_split_hot
+
 ID, SRC, DST = "id", "src", "dst"
 
 
@@ -55,7 +57,7 @@ def oldest_in_neighbour(edges: DataFrame, people: DataFrame, age: str = "age",
     carry = carry or []
     p = people.where(F.col(age).isNotNull()).select(
         F.col(ID).alias("__s"), F.col(age).alias("__age"), *[F.col(c).alias(f"__c_{c}") for c in carry])
-    j = edges.select(SRC, DST).join(p, F.col(SRC) == F.col("__s"), "inner")
+    j = join_split_hot(edges.select(SRC, DST), p, SRC, "__s")
     best = F.max(F.struct(F.col("__age"), (-F.col(SRC)).alias("__neg"),
                           *[F.col(f"__c_{c}") for c in carry])).alias("__best")
     agg = j.groupBy(F.col(DST).alias(ID)).agg(best)
@@ -68,6 +70,6 @@ def mean_in_neighbour(edges: DataFrame, people: DataFrame, value: str = "age") -
     """Per destination: ``followers``, the in-edges from sources with a non-NULL
     ``value``, and ``mean_value``, the mean over those edges (one term each)."""
     p = people.where(F.col(value).isNotNull()).select(F.col(ID).alias("__s"), F.col(value).alias("__v"))
-    j = edges.select(SRC, DST).join(p, F.col(SRC) == F.col("__s"), "inner")
+    j = join_split_hot(edges.select(SRC, DST), p, SRC, "__s")
     return j.groupBy(F.col(DST).alias(ID)).agg(
         F.count(F.lit(1)).alias("followers"), F.avg("__v").alias("mean_value"))

@@ -11,7 +11,7 @@ with names percent-encoded and literals escaped.
 
 Predicates are few and each occurs on a large share of lines, so joins on the
 predicate column look up the hot predicates in a broadcast table (bounded,
-see ``hot_keys``) and shuffle only the rest.
+see ``join_split_hot``) and shuffle only the rest.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.functions.text import escape_literal, percent_encode
-from graphtables.operators.skew import DEFAULT_HOT_MIN_ROWS, DEFAULT_HOT_SHARE, hot_keys
+from graphtables.operators.skew import join_split_hot
 from graphtables.sources.text_lines import number_by_order
 
 SKOS = "http://www.w3.org/2004/02/skos/core#"
@@ -54,27 +54,14 @@ def term_dictionary(triples: DataFrame, start: int = 0) -> DataFrame:
     return number_by_order(first, "pos", "id", start).select("id", F.col("term").alias("iri"))
 
 
-def lookup_ids(df: DataFrame, column: str, dictionary: DataFrame, out: str,
-               hot_share: float = DEFAULT_HOT_SHARE, hot_min_rows: int = DEFAULT_HOT_MIN_ROWS,
-               split_hot: bool = False) -> DataFrame:
+def lookup_ids(df: DataFrame, column: str, dictionary: DataFrame, out: str) -> DataFrame:
     """``df`` with ``out``, the dictionary id of ``column`` (inner join).
 
-    With ``split_hot``, values owning a large share of the rows are looked up
-    in a broadcast slice of the dictionary (at most ``1 / hot_share`` rows);
-    the others go through a shuffled join.
+    Terms owning a large share of the rows (predicates above all) are looked
+    up in a broadcast slice of the dictionary; see ``join_split_hot``.
     """
     d = dictionary.select(F.col("iri").alias("__k"), F.col("id").alias(out))
-    if split_hot:
-        counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-        total = counts.agg(F.sum("__n")).collect()[0][0] or 0
-        hot = hot_keys(counts, column, "__n", total, hot_share, hot_min_rows)
-        if hot:
-            is_hot = F.col(column).isin(hot)
-            hot_part = df.where(is_hot).join(F.broadcast(d.where(F.col("__k").isin(hot))),
-                                            F.col(column) == F.col("__k"))
-            rest = df.where(~is_hot).join(d, F.col(column) == F.col("__k"))
-            return hot_part.unionByName(rest).drop("__k")
-    return df.join(d, F.col(column) == F.col("__k")).drop("__k")
+    return join_split_hot(df, d, column, "__k")
 
 
 def object_edges(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -82,7 +69,7 @@ def object_edges(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     t = triples.where(is_term_object()).select("file_name", "line_no", "subject", "predicate", "object")
     t = lookup_ids(t, "subject", dictionary, "src")
     t = lookup_ids(t, "object", dictionary, "dst")
-    t = lookup_ids(t, "predicate", dictionary, "predicate_id", split_hot=True)
+    t = lookup_ids(t, "predicate", dictionary, "predicate_id")
     return t.select("file_name", "line_no", "src", "dst", "predicate_id", "predicate")
 
 
@@ -91,7 +78,7 @@ def literal_properties(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     t = triples.where(F.col("object_kind") == "literal").select(
         "file_name", "line_no", "subject", "predicate", F.col("object").alias("value"), "lang", "datatype")
     t = lookup_ids(t, "subject", dictionary, "subject_id")
-    t = lookup_ids(t, "predicate", dictionary, "predicate_id", split_hot=True)
+    t = lookup_ids(t, "predicate", dictionary, "predicate_id")
     return t.select("file_name", "line_no", "subject_id", "predicate_id", "value", "lang", "datatype")
 
 

@@ -19,6 +19,8 @@ from graphtables.config import ensure_checkpoint_dir
 
 DEFAULT_HOT_SHARE = 0.002
 DEFAULT_HOT_MIN_ROWS = 200_000
+# Below this estimated size a whole table fits one task, so no key can be hot.
+DEFAULT_SKEW_MIN_BYTES = 256 * 1024 * 1024
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, total: int,
@@ -34,6 +36,59 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, total: int,
     return [r[0] for r in rows]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's size estimate of ``df`` (file sizes for scans)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
+
+
+SKEW_CONF = "graphtables.skew."
+
+
+def _setting(df: DataFrame, name: str, default, cast):
+    value = df.sparkSession.conf.get(SKEW_CONF + name, None)
+    return cast(value) if value is not None else default
+
+
+def join_split_hot(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
+                   hot_share: float | None = None, hot_min_rows: int | None = None,
+                   min_bytes: int | None = None) -> DataFrame:
+    """``big`` joined with ``small`` (one row per key) on ``big_key = small_key``.
+
+    When ``big`` is large enough to matter, keys owning at least
+    ``max(hot_min_rows, hot_share * rows)`` of its rows are found with one
+    map-side-combined count; their rows of ``small`` (at most
+    ``1 / hot_share``, one per key) are broadcast to them, and every other key
+    goes through the usual shuffled join, so no task receives a hot key's
+    rows.  ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The ``small_key`` column is dropped from the result.  Unset thresholds
+    come from the session settings ``graphtables.skew.hotShare``,
+    ``graphtables.skew.hotMinRows`` and ``graphtables.skew.minBytes``.
+    """
+    hot_share = _setting(big, "hotShare", DEFAULT_HOT_SHARE, float) if hot_share is None else hot_share
+    hot_min_rows = _setting(big, "hotMinRows", DEFAULT_HOT_MIN_ROWS, int) if hot_min_rows is None else hot_min_rows
+    min_bytes = _setting(big, "minBytes", DEFAULT_SKEW_MIN_BYTES, int) if min_bytes is None else min_bytes
+    s = small.withColumnRenamed(small_key, "__k")
+    cond = F.col(big_key) == F.col("__k")
+
+    def finish(df):
+        return df.drop("__k") if how in ("inner", "left") else df
+
+    if estimated_bytes(big) < min_bytes:
+        return finish(big.join(s, cond, how))
+    counts = big.groupBy(big_key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).collect()[0][0] or 0
+    hot = hot_keys(counts.where(F.col(big_key).isNotNull()), big_key, "__n", total, hot_share, hot_min_rows)
+    if not hot:
+        return finish(big.join(s, cond, how))
+    big_hot = F.col(big_key).isin(hot)
+    hot_part = big.where(big_hot).join(F.broadcast(s.where(F.col("__k").isin(hot))), cond, how)
+    rest = big.where(~F.coalesce(big_hot, F.lit(False))).join(s.where(~F.col("__k").isin(hot)), cond, how)
+    return finish(hot_part.unionByName(rest))
+
+
 class EdgeIndex:
     """An edge table hash-partitioned on ``key`` for joins with a per-vertex frontier.
 

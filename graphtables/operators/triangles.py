@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.operators.skew import join_split_hot
+
 ID, SRC, DST = "id", "src", "dst"
 
 
@@ -28,9 +30,9 @@ def simple_pairs(edges: DataFrame) -> DataFrame:
 def _oriented(pairs: DataFrame) -> DataFrame:
     ends = pairs.select(F.explode(F.array("a", "b")).alias(ID))
     deg = ends.groupBy(ID).agg(F.count(F.lit(1)).alias("d"))
-    da = deg.select(F.col(ID).alias("a"), F.col("d").alias("da"))
-    db = deg.select(F.col(ID).alias("b"), F.col("d").alias("db"))
-    j = pairs.join(da, "a").join(db, "b")
+    da = deg.select(F.col(ID).alias("__a"), F.col("d").alias("da"))
+    db = deg.select(F.col(ID).alias("__b"), F.col("d").alias("db"))
+    j = join_split_hot(join_split_hot(pairs, da, "a", "__a"), db, "b", "__b")
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     return j.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
                     F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
@@ -40,9 +42,11 @@ def triangles_per_edge(edges: DataFrame) -> DataFrame:
     """``u, v, common``: each oriented pair with the third vertices of its triangles."""
     o = _oriented(simple_pairs(edges))
     adj = o.groupBy("u").agg(F.collect_list("v").alias("nbrs"))
-    au = adj.select(F.col("u"), F.col("nbrs").alias("nu"))
-    av = adj.select(F.col("u").alias("v"), F.col("nbrs").alias("nv"))
-    return (o.join(au, "u").join(av, "v")
+    au = adj.select(F.col("u").alias("__u"), F.col("nbrs").alias("nu"))
+    av = adj.select(F.col("u").alias("__v"), F.col("nbrs").alias("nv"))
+    # A hot v has degree >= hot_share * |E|, so at most 2 / hot_share vertices
+    # rank above it and its list is that short: broadcasting hot rows is bounded.
+    return (join_split_hot(join_split_hot(o, au, "u", "__u"), av, "v", "__v")
             .select("u", "v", F.array_intersect("nu", "nv").alias("common"))
             .where(F.size("common") > 0))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from graphtables.config import work_dir
 from graphtables.operators import rdf
 from graphtables.operators.components import connected_components
+from graphtables.operators.skew import join_split_hot
 from graphtables.sources import tables as T
 from graphtables.sources.ntriples import ntriples
 from graphtables.sources.sinks import write_lines
@@ -28,7 +29,7 @@ def relation_lines(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE)
     e = T.follows(spark, data_dir).select("follow_id", "src", "dst", "rel")
     s = names.select(F.col("id").alias("__s"), F.col("username").alias("src_name"))
     d = names.select(F.col("id").alias("__d"), F.col("username").alias("dst_name"))
-    t = e.join(s, e["src"] == s["__s"]).join(d, e["dst"] == d["__d"])
+    t = join_split_hot(join_split_hot(e, s, "src", "__s"), d, "dst", "__d")
     return rdf.edge_lines(t, base).select("follow_id", "line")
 
 
