@@ -36,10 +36,14 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, total: int,
     return [r[0] for r in rows]
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimiser's size estimate of ``df`` (file sizes for scans)."""
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the inputs ``df`` reads: the optimiser's figures for its
+    leaf relations (file sizes for tables).  Joins with one row per key and
+    projections cannot make a table larger than a small multiple of this,
+    while the optimiser's estimate for the whole plan multiplies join sides."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     except Exception:
         return 1 << 62
 
@@ -76,7 +80,7 @@ def join_split_hot(big: DataFrame, small: DataFrame, big_key: str, small_key: st
     def finish(df):
         return df.drop("__k") if how in ("inner", "left") else df
 
-    if estimated_bytes(big) < min_bytes:
+    if input_bytes(big) < min_bytes:
         return finish(big.join(s, cond, how))
     counts = big.groupBy(big_key).agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.sum("__n")).collect()[0][0] or 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphtables.config import ensure_checkpoint_dir
+from graphtables.config import fresh_state_dir
 
 LINE_SCHEMA = "file_name STRING, line_no BIGINT, value STRING"
 
@@ -22,14 +22,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_name`` is the file's base name and ``line_no`` its 1-based line number.
     """
-    ensure_checkpoint_dir(spark)
-    raw = (spark.read.schema("value STRING").text(path)
-           .select("value", F.col("_metadata.file_path").alias("__path"),
-                   F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("__block"))
-           .withColumn("__pid", F.spark_partition_id())
-           .withColumn("__i", F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("bigint"), 33))
-           .checkpoint())
+    # Split and row index are taken in the scan's own tasks and stored with
+    # the lines, so later passes read fixed values.
+    saved = fresh_state_dir(spark, "lines")
+    (spark.read.schema("value STRING").text(path)
+     .select("value", F.col("_metadata.file_path").alias("__path"),
+             F.col("_metadata.file_name").alias("file_name"),
+             F.col("_metadata.file_block_start").alias("__block"))
+     .withColumn("__pid", F.spark_partition_id())
+     .withColumn("__i", F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("bigint"), 33))
+     .write.mode("overwrite").parquet(saved))
+    raw = spark.read.parquet(saved)
     # Per (file, split): how many lines, and the first row index in the split.
     splits = raw.groupBy("__path", "__block", "__pid").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__i").alias("__first"))
@@ -47,18 +50,19 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def number_by_order(df: DataFrame, order_col: str, out: str = "n", start: int = 0) -> DataFrame:
     """Add ``out``: the 0-based rank of each row by the unique column ``order_col``, plus ``start``.
 
-    Rows are range-partitioned on the key and sorted within partitions, then
-    saved; each partition counts its rows, and the per-partition counts (one
-    row per partition) give the offsets.  No global window is used.
+    Rows are range-partitioned on the key and sorted within partitions; each
+    row's partition and index within it are stored with it as a table in the
+    checkpoint folder.  The per-partition counts (one row per partition) give
+    the offsets.  No global window is used.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
-              .checkpoint())
-    indexed = (ranged.withColumn("__pid", F.spark_partition_id())
-               .withColumn("__i", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("__pid").cast("bigint"), 33)))
+    saved = fresh_state_dir(spark, "order")
+    (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+     .withColumn("__pid", F.spark_partition_id())
+     .withColumn("__i", F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("bigint"), 33))
+     .write.mode("overwrite").parquet(saved))
+    indexed = spark.read.parquet(saved)
     counts = indexed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__c"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(w), F.lit(0))).select("__pid", "__off")
