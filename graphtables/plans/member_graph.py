@@ -551,3 +551,27 @@ def write_graph_dump(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lines = graph_dump_lines(spark, data_dir)
     write_lines(lines.orderBy("follow_id").select("line"), out)
     return lines
+
+
+# ------------------------------------------------------------- reciprocity
+def reciprocal_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member who follows someone: how many distinct members they follow,
+    how many of those follow them back, and the share that do.
+
+    Edges are reduced to distinct directed pairs without self-loops, so the
+    join of the pairs with their reverses is keyed by whole pairs; no key can
+    be hot, whatever the degrees.
+    """
+    e = _edges(spark, data_dir).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("__b"))
+    j = e.join(back, ["src", "dst"], "left")
+    return (j.groupBy(F.col("src").alias("id"))
+            .agg(F.count(F.lit(1)).alias("following"),
+                 F.count("__b").alias("mutual"))
+            .withColumn("reciprocity", F.col("mutual") / F.col("following")))
+
+
+RECIPROCAL_FOLLOWS_SQL = _E + """
+, p AS (SELECT DISTINCT src, dst FROM e WHERE src <> dst)
+SELECT p.src AS id, count(*) AS following, count(q.src) AS mutual, count(q.src) / count(*) AS reciprocity
+FROM p LEFT JOIN p q ON q.src = p.dst AND q.dst = p.src GROUP BY p.src"""

@@ -36,6 +36,7 @@ CASES = [
     (mg.triangle_count, mg.TRIANGLE_COUNT_SQL),
     (mg.clustering_coefficient, mg.CLUSTERING_COEFFICIENT_SQL),
     (mg.graph_dump_lines, mg.WRITE_GRAPH_DUMP_SQL),
+    (mg.reciprocal_follows, mg.RECIPROCAL_FOLLOWS_SQL),
 ]
 
 
