@@ -55,3 +55,50 @@ def test_round_trip_components(spark, data_dir, tmp_path):
     want = models.components_model(list(ids.values()), edges)
     assert {i: iri for i, (iri, _) in got.items()} == {v: k for k, v in ids.items()}
     assert {i: c for i, (_, c) in got.items()} == want
+
+
+def _write_tables(spark, folder, members, follows):
+    import datetime
+    t = datetime.datetime(2025, 1, 1)
+    spark.createDataFrame([(i, u, None, None, r, t) for i, u, r in members],
+                          "member_id long, username string, full_name string, age int, role string, "
+                          "joined_at timestamp").write.parquet(f"{folder}/members.parquet")
+    spark.createDataFrame([(f, s, d, 1, r, t) for f, s, d, r in follows],
+                          "follow_id long, src long, dst long, weight int, rel string, "
+                          "created_at timestamp").write.parquet(f"{folder}/follows.parquet")
+
+
+def test_small_academic_graph_round_trip(spark, tmp_path):
+    roles = {2: "prof", 3: "student", 5: "prof", 7: "postdoc", 8: "student", 9: "student",
+             10: "student", 11: "student", 12: "student"}
+    rels = [(2, 5, "colleague"), (2, 9, "advisor"), (2, 11, "advisor"), (3, 7, "collab"),
+            (5, 3, "advisor"), (5, 7, "pi"), (5, 8, "advisor"), (5, 10, "advisor")]
+    folder = str(tmp_path / "tables")
+    _write_tables(spark, folder, [(i, f"v{i}", r) for i, r in roles.items()],
+                  [(k + 1, s, d, r) for k, (s, d, r) in enumerate(rels)])
+    lines = [r.line for r in ex.export_graph_rdf(spark, folder, out_dir=str(tmp_path / "out")).orderBy("seq").collect()]
+    b = ex.DEFAULT_BASE
+    assert lines[0] == f"<{b}v2> <{b}colleague> <{b}v5> ."
+    assert lines[8] == f'<{b}v2> <{b}role> "prof" .'
+    assert len(lines) == 17
+    got = {r.iri: (r.id, r.component) for r in ex.rdf_round_trip(spark, folder, out_dir=str(tmp_path / "rt")).collect()}
+    ids = {k[len(b):]: v[0] for k, v in got.items()}
+    assert ids == {"v2": 2, "colleague": 3, "v5": 4, "advisor": 5, "v9": 6, "v11": 7, "v3": 8, "collab": 9,
+                   "v7": 10, "pi": 11, "v8": 12, "v10": 13, "role": 14, "v12": 15}
+    comp = {ids[k[len(b):]]: v[1] for k, v in got.items()}
+    groups = {}
+    for i, c in comp.items():
+        groups.setdefault(c, set()).add(i)
+    assert sorted(map(sorted, groups.values())) == sorted([[2, 6, 7], [4, 8, 12, 13], [3], [5], [9], [10], [11], [14], [15]])
+
+
+def test_names_are_percent_encoded_and_literals_escaped(spark, tmp_path):
+    # Made-up members with awkward names and roles.
+    folder = str(tmp_path / "tables")
+    _write_tables(spark, folder, [(1, " Åsa*~", 'say "hi"\\'), (2, "b+c", None), (3, None, "x")],
+                  [(1, 1, 2, "co author"), (2, 2, 3, "follows"), (3, 1, 2, None)])
+    rel = {r.follow_id: r.line for r in ex.edges_to_ntriples(spark, folder).collect()}
+    b = ex.DEFAULT_BASE
+    assert rel == {1: f"<{b}%20%C3%85sa%2A~> <{b}co%20author> <{b}b%2Bc> ."}
+    role = {r.member_id: r.line for r in ex.attributes_to_ntriples(spark, folder).collect()}
+    assert role == {1: f'<{b}%20%C3%85sa%2A~> <{b}role> "say \\"hi\\"\\\\" .'}

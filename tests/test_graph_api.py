@@ -74,3 +74,13 @@ def test_map_vertices_and_edges(spark):
     assert as_dict(g2.vertices, "id", "upper")[7] == "POSTDOC"
     g3 = g.map_edges(label=F.concat(F.col("rel"), F.lit("!")))
     assert sorted(r.label for r in g3.edges.collect())[0] == "advisor!"
+
+
+def test_follower_aggregates_on_social_graph(spark):
+    from graphtables.operators.messages import mean_in_neighbour
+    people = spark.createDataFrame([(1, 28), (2, 27), (3, 65), (4, 42), (5, 55), (6, 50)], "id long, age int")
+    e = spark.createDataFrame([(2, 1), (2, 4), (3, 2), (3, 6), (4, 1), (5, 2), (5, 3), (5, 6)], "src long, dst long")
+    oldest = {r.id: r.follower_id for r in oldest_in_neighbour(e, people).collect()}
+    assert oldest == {1: 4, 2: 3, 3: 5, 4: 2, 6: 3}
+    mean = {r.id: r.mean_value for r in mean_in_neighbour(e, people).collect()}
+    assert mean == {1: 34.5, 2: 60.0, 3: 55.0, 4: 27.0, 6: 60.0}
