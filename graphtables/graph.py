@@ -111,6 +111,67 @@ class Graph:
             joined = joined.withColumn(col, F.coalesce(F.col(col), value if isinstance(value, Column) else F.lit(value)))
         return Graph(joined, self.edges)
 
+    # ------------------------------------------------------------ analytics
+    def in_degrees(self) -> DataFrame:
+        from graphtables.operators.degrees import in_degrees
+        return in_degrees(self.edges)
+
+    def out_degrees(self) -> DataFrame:
+        from graphtables.operators.degrees import out_degrees
+        return out_degrees(self.edges)
+
+    def degrees(self) -> DataFrame:
+        from graphtables.operators.degrees import degrees
+        return degrees(self.edges)
+
+    def degree_profile(self, keep: list[str] | None = None) -> DataFrame:
+        from graphtables.operators.degrees import degree_profile
+        return degree_profile(self.vertices, self.edges, keep)
+
+    def aggregate_messages(self, merge, to_dst: Column | None = None, to_src: Column | None = None,
+                           with_triplets: bool = True) -> DataFrame:
+        """Messages built from triplet columns (``src_*``, ``dst_*`` and edge
+        columns) merged per receiving vertex."""
+        from graphtables.operators.messages import aggregate_messages
+        rows = self.triplets() if with_triplets else self.edges
+        return aggregate_messages(rows, merge, to_dst=to_dst, to_src=to_src)
+
+    def pagerank(self, tol: float = 0.001, reset: float = 0.15, **kw) -> DataFrame:
+        from graphtables.operators.pagerank import pagerank
+        return pagerank(self.vertices, self.edges, tol=tol, reset=reset, **kw)
+
+    def connected_components(self, **kw) -> DataFrame:
+        from graphtables.operators.components import connected_components
+        return connected_components(self.vertices, self.edges, **kw)
+
+    def triangle_count(self) -> DataFrame:
+        from graphtables.operators.triangles import triangle_count
+        return triangle_count(self.vertices, self.edges)
+
+    def shortest_distances(self, source, weight: str = "weight", **kw) -> DataFrame:
+        from graphtables.operators.paths import shortest_distances
+        return shortest_distances(self.vertices, self.edges, source, weight=weight, **kw)
+
+    def pregel(self, value: str, initial_msg: Column, vprog, send_msg, merge_msg, **kw) -> DataFrame:
+        """Run a vertex program over ``id`` and the vertex column ``value``."""
+        from graphtables.operators.paths import pregel
+        return pregel(self.vertices.select(ID, value), self.edges, initial_msg, vprog, send_msg,
+                      merge_msg, value=value, **kw)
+
+
+def left_join_vertices(left: DataFrame, right: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Every row of ``left`` with the columns of ``right`` (both keyed by ``id``);
+    misses take ``defaults``."""
+    out = left.join(right, ID, "left")
+    for col, value in (defaults or {}).items():
+        out = out.withColumn(col, F.coalesce(F.col(col), value if isinstance(value, Column) else F.lit(value)))
+    return out
+
+
+def inner_join_vertices(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Only ids present in both per-vertex tables."""
+    return left.join(right, ID, "inner")
+
 
 def missing_endpoints(vertices: DataFrame, edges: DataFrame, defaults: dict,
                       added_flag: str | None = None) -> DataFrame:

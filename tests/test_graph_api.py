@@ -84,3 +84,25 @@ def test_follower_aggregates_on_social_graph(spark):
     assert oldest == {1: 4, 2: 3, 3: 5, 4: 2, 6: 3}
     mean = {r.id: r.mean_value for r in mean_in_neighbour(e, people).collect()}
     assert mean == {1: 34.5, 2: 60.0, 3: 55.0, 4: 27.0, 6: 60.0}
+
+
+def test_graph_methods_delegate(spark):
+    g = academic(spark)
+    assert as_dict(g.in_degrees(), "id", "in_degree") == {3: 1, 5: 1, 7: 2}
+    assert as_dict(g.degree_profile(), "id", "out_degree") == {2: 1, 3: 1, 5: 2, 7: 0}
+    profs = g.aggregate_messages([lambda m: F.count(m).alias("n")],
+                                 to_dst=F.when(F.col("src_role") == "prof", F.lit(1)))
+    assert as_dict(profs, "id", "n") == {3: 1, 5: 1, 7: 1}
+    assert set(as_dict(g.connected_components(), "id", "component").values()) == {2}
+    assert as_dict(g.triangle_count(), "id", "triangles")[2] == 0
+    ranks = as_dict(g.pagerank(tol=0.01), "id", "rank")
+    assert ranks[2] == 0.15 and ranks[7] > ranks[3]
+    hops = g.map_vertices(d=F.when(F.col("id") == 2, F.lit(0.0)).otherwise(F.lit(float("inf")))).pregel(
+        "d", F.lit(float("inf")), lambda v, m: F.least(v, m),
+        lambda s, e, d: F.when(s["d"] + 1 < d["d"], s["d"] + 1), F.min)
+    assert as_dict(hops, "id", "d") == {2: 0.0, 5: 1.0, 3: 2.0, 7: 2.0}
+    from graphtables.graph import inner_join_vertices, left_join_vertices
+    names = spark.createDataFrame([(2, "x"), (7, "y"), (99, "z")], "id long, name string")
+    assert as_dict(left_join_vertices(g.vertices, names, {"name": "none"}), "id", "name") == \
+        {2: "x", 3: "none", 5: "none", 7: "y"}
+    assert sorted(r.id for r in inner_join_vertices(g.vertices, names).collect()) == [2, 7]
