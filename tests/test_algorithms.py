@@ -4,7 +4,6 @@ graphs (including odd shapes) and on the member graph."""
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from graphtables.operators.components import connected_components
 from graphtables.operators.iteration import NotConvergedError

@@ -1,7 +1,6 @@
 """Raw-file readers: SQL comparisons on the tables and exact small cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from graphtables.plans import raw_files as rf
 from graphtables.sources.edge_list import classify_edge_lines
