@@ -58,3 +58,22 @@ def test_top_users_by_rank(spark, data_dir):
 def test_rank_by_username_names_are_non_empty(spark, data_dir):
     rows = rf.rank_by_username(spark, data_dir).collect()
     assert rows and all(r.name for r in rows)
+
+
+def test_text_line_numbers_across_file_splits(spark, tmp_path):
+    from graphtables.sources.text_lines import read_text_lines
+    folder = tmp_path / "text"
+    folder.mkdir()
+    expected = []
+    for f in range(3):
+        lines = [f"file {f} line {i} " + "x" * (i % 50) for i in range(1, 2001)]
+        (folder / f"part-{f}.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+        expected += [(f"part-{f}.txt", i + 1, v) for i, v in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = read_text_lines(spark, str(folder))
+        assert got.rdd.getNumPartitions() > 3
+        assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -87,3 +87,26 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(sj.utc_day(F.col("t"))).collect()[0][0] == datetime.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_crash_inside_a_batch_is_replayed_once(spark, data_dir, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    real = sj._write_batch
+    calls = {"n": 0}
+
+    def failing(df, folder, batch_id):
+        real(df, folder, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("stopped after the first table of the batch")
+
+    monkeypatch.setattr(sj, "_write_batch", failing)
+    try:
+        sj.ingest_edge_lines(spark, data_dir, out)
+    except Exception:
+        pass
+    monkeypatch.setattr(sj, "_write_batch", real)
+    got = sj.stream_edge_lines_ingest(spark, data_dir, out)
+    assert rows(got) == rows(rf.read_edge_list(spark, data_dir))
+    rejects = spark.read.parquet(f"{out}/rejects").select("file_name", "line_no", "value", "reason")
+    assert rows(rejects) == rows(rf.edge_line_rejects_job(spark, data_dir))
