@@ -141,5 +141,7 @@ class EdgeIndex:
         return edges.join(renamed, edges[self.key] == renamed["__fk"], "inner").drop("__fk")
 
     def cleanup(self) -> None:
-        """Release the saved edges (Spark removes checkpoint files it no longer references)."""
+        """Drop this index's hold on the saved edges; Spark's cleaner deletes their
+        checkpoint files when ``spark.cleaner.referenceTracking.cleanCheckpoints``
+        is on."""
         self.normal = self.hot_edges = None

@@ -1,4 +1,4 @@
-"""Plain-Python reference models of the graph algorithms, for small inputs."""
+"""Plain-Python models of the graph algorithms, for small inputs."""
 
 import heapq
 from collections import defaultdict, deque
