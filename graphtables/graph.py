@@ -42,8 +42,9 @@ class Graph:
     ) -> "Graph":
         """A graph from a vertex table keyed by ``id`` and an edge table.
 
-        Rows repeating an id are collapsed to one (the tables this library
-        reads promise such rows are copies).  Edge endpoints absent from the
+        Rows repeating an id are collapsed to one: the row with the smallest
+        attributes, compared column by column, so the choice does not depend on
+        row order (tables with map columns keep an arbitrary one).  Edge endpoints absent from the
         vertex table become vertices whose attributes are ``defaults`` (NULL
         when not given); real NULL attributes are never replaced.  With
         ``added_flag`` a boolean column of that name tells the two apart.
@@ -52,7 +53,7 @@ class Graph:
             missing = [c for c in cols if c not in df.columns]
             if missing:
                 raise ValueError(f"{name} table lacks column(s) {missing}")
-        v = vertices.dropDuplicates([ID]) if dedupe_vertices else vertices
+        v = one_row_per_id(vertices) if dedupe_vertices else vertices
         if added_flag:
             v = v.withColumn(added_flag, F.lit(False))
         if add_missing:
@@ -173,6 +174,16 @@ def inner_join_vertices(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, ID, "inner")
 
 
+def one_row_per_id(vertices: DataFrame) -> DataFrame:
+    """One row per ``id``: the smallest attribute row, found by a map-side
+    combined aggregate."""
+    attrs = _attr_columns(vertices, ID)
+    if not attrs or any("map<" in f.dataType.simpleString() for f in vertices.schema.fields):
+        return vertices.dropDuplicates([ID])
+    best = F.min(F.struct(*[F.col(a) for a in attrs])).alias("__v")
+    return vertices.groupBy(ID).agg(best).select(ID, *[F.col(f"__v.{a}").alias(a) for a in attrs])
+
+
 def missing_endpoints(vertices: DataFrame, edges: DataFrame, defaults: dict,
                       added_flag: str | None = None) -> DataFrame:
     """Edge endpoints that have no vertex row, shaped like ``vertices``."""

@@ -45,3 +45,10 @@ def edge_line_rejects(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, value, reason`` for lines neither skipped nor good."""
     c = classify_edge_lines(lines)
     return c.where(F.col("status") == "reject").select("file_name", "line_no", "value", "reason")
+
+
+def read_edge_list_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(edges, rejects)`` from edge-list text files at ``path``."""
+    from graphtables.sources.text_lines import read_text_lines
+    lines = read_text_lines(spark, path)
+    return edge_list(lines), edge_line_rejects(lines)

@@ -74,3 +74,16 @@ def triple_line_rejects(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, value`` of lines neither skipped nor good triples."""
     c = classify_triple_lines(lines)
     return c.where(F.col("status") == "reject").select("file_name", "line_no", "value")
+
+
+def read_ntriples_files(spark, path: str, encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+    """``(triples, rejects)`` from N-Triples text files at ``path``.
+
+    Files in another ``encoding`` (such as ISO-8859-1) are decoded from the
+    raw bytes of each line, which the text reader keeps as read.
+    """
+    from graphtables.sources.text_lines import read_text_lines
+    lines = read_text_lines(spark, path)
+    if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
+        lines = lines.withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
+    return ntriples(lines), triple_line_rejects(lines)

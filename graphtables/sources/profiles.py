@@ -50,3 +50,10 @@ def smallest_attrs(accepted: DataFrame) -> DataFrame:
     """``id, attrs``: per id, the lexicographically smallest attribute list
     (element by element, a shorter prefix first)."""
     return accepted.groupBy("id").agg(F.min("attrs").alias("attrs"))
+
+
+def read_profile_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejects)`` from user attribute text files at ``path``."""
+    from graphtables.sources.text_lines import read_text_lines
+    lines = read_text_lines(spark, path)
+    return vertex_attr_list(lines), profile_line_rejects(lines)

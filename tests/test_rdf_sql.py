@@ -72,3 +72,21 @@ def test_last_label_wins_at_any_partitioning(spark):
     t = ntriples(df)
     got = rdf.labels(t, rdf.term_dictionary(t)).collect()
     assert [(r.label, r.lang) for r in got] == [("v49", "en")]
+
+
+def test_latin1_files_and_text_readers(spark, tmp_path):
+    from graphtables.sources.ntriples import read_ntriples_files
+    folder = tmp_path / "nt"
+    folder.mkdir()
+    (folder / "a.nt").write_bytes(b'<http://x/s> <http://x/p> "Z\xfcrich"@de .\n# note\nbroken line\n')
+    triples, rejects = read_ntriples_files(spark, str(folder), encoding="ISO-8859-1")
+    assert [(r.object, r.lang, r.line_no) for r in triples.collect()] == [("Zürich", "de", 1)]
+    assert [(r.line_no, r.value) for r in rejects.collect()] == [(3, "broken line")]
+
+
+def test_duplicate_ids_keep_smallest_row(spark):
+    from graphtables import Graph
+    v = spark.createDataFrame([(1, "b", 5), (1, "a", 9), (2, "c", 1)], "id long, name string, n int")
+    e = spark.createDataFrame([(1, 2)], "src long, dst long")
+    got = {r.id: (r.name, r.n) for r in Graph.from_tables(v.repartition(3), e).vertices.collect()}
+    assert got == {1: ("a", 9), 2: ("c", 1)}
