@@ -35,40 +35,44 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
+    """``x, y, ls``: each pair moved to ``m(y)``; ``ls`` tells whether it moved."""
     mins = pairs.groupBy(F.col("x").alias("u")).agg(F.min("y").alias("m"))
     return (join_split_hot(pairs, mins, "y", "u", "left")
-            .select("x", F.coalesce("m", "y").alias("y"), F.col("m").isNotNull().alias("changed"))
-            .groupBy("x", "y").agg(F.max("changed").alias("changed")))
+            .select("x", F.coalesce("m", "y").alias("y"), F.col("m").isNotNull().alias("ls"))
+            .groupBy("x", "y").agg(F.max("ls").alias("ls")))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
+    """``x, y, ss, ls``: the small-star step; ``ss`` marks new pairs, and ``ls``
+    carries the large-star flags of the pairs each output row came from (every
+    input pair yields at least one output row, so none is lost)."""
     mins = pairs.groupBy(F.col("x").alias("u")).agg(F.min("y").alias("m"))
     joined = join_split_hot(pairs, mins, "x", "u", "inner")
     moved = joined.where(F.col("y") != F.col("m")).select(
-        F.col("y").alias("x"), F.col("m").alias("y"), F.lit(True).alias("changed"))
-    kept = joined.select("x", F.col("m").alias("y"), F.lit(False).alias("changed"))
+        F.col("y").alias("x"), F.col("m").alias("y"), F.lit(True).alias("ss"), "ls")
+    kept = joined.select("x", F.col("m").alias("y"), F.lit(False).alias("ss"), "ls")
     return (moved.unionByName(kept).groupBy("x", "y")
-            .agg(F.max("changed").alias("changed")))
+            .agg(F.max("ss").alias("ss"), F.max("ls").alias("ls")))
 
 
 def component_pairs(edges: DataFrame, max_iter: int = 200, state_dir: str | None = None) -> DataFrame:
     """``x, y``: every vertex ``x`` that is not the smallest of its component,
     with ``y``, that smallest id.  Vertices absent from the result label
-    themselves."""
+    themselves.
+
+    One table is written per round (large-star then small-star in one plan);
+    the counts of pairs either step changed are observed during that write,
+    and the loop ends when both are zero.
+    """
     spark = edges.sparkSession
     rounds = RoundState(spark, "components", state_dir)
     pairs = rounds.save(0, undirected_pairs(edges))
-    step = 0
-    watch = {"changed": F.count_if(F.col("changed"))}
-    for _ in range(max_iter):
-        large = rounds.save(step + 1, _large_star(pairs.select("x", "y")), watch)
-        large_changed = rounds.metrics["changed"]
-        small = rounds.save(step + 2, _small_star(large.select("x", "y")), watch)
-        step += 2
-        pairs = small
-        if large_changed == 0 and rounds.metrics["changed"] == 0:
+    watch = {"ss": F.count_if(F.col("ss")), "ls": F.count_if(F.col("ls"))}
+    for n in range(1, max_iter + 1):
+        pairs = rounds.save(n, _small_star(_large_star(pairs.select("x", "y"))), watch)
+        if rounds.metrics["ss"] == 0 and rounds.metrics["ls"] == 0:
             rounds.cleanup()
-            return small.select("x", "y")
+            return pairs.select("x", "y")
     raise NotConvergedError(f"connected components still changing after {max_iter} rounds")
 
 
