@@ -39,14 +39,18 @@ def _oriented(pairs: DataFrame) -> DataFrame:
 
 
 def triangles_per_edge(edges: DataFrame) -> DataFrame:
-    """``u, v, common``: each oriented pair with the third vertices of its triangles."""
+    """``u, v, common``: each oriented pair with the third vertices of its triangles.
+
+    Exploding each vertex's list gives every oriented pair together with its
+    source's list without a join; one join then brings the target's list.
+    """
     o = _oriented(simple_pairs(edges))
-    adj = o.groupBy("u").agg(F.collect_list("v").alias("nbrs"))
-    au = adj.select(F.col("u").alias("__u"), F.col("nbrs").alias("nu"))
-    av = adj.select(F.col("u").alias("__v"), F.col("nbrs").alias("nv"))
+    adj = o.groupBy("u").agg(F.collect_list("v").alias("nu"))
+    pairs = adj.select("u", F.explode("nu").alias("v"), "nu")
+    av = adj.select(F.col("u").alias("__v"), F.col("nu").alias("nv"))
     # A hot v has degree >= hot_share * |E|, so at most 2 / hot_share vertices
     # rank above it and its list is that short: broadcasting hot rows is bounded.
-    return (join_split_hot(join_split_hot(o, au, "u", "__u"), av, "v", "__v")
+    return (join_split_hot(pairs, av, "v", "__v")
             .select("u", "v", F.array_intersect("nu", "nv").alias("common"))
             .where(F.size("common") > 0))
 
