@@ -149,6 +149,15 @@ class RoundState:
             self._delete(*self._written.pop(0))
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in a new folder of the checkpoint root and
+    read it back, so several later passes read it instead of recomputing it."""
+    spark = df.sparkSession
+    path = fresh_state_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no row; stops reading at the first one found."""
     return len(df.limit(1).collect()) == 0

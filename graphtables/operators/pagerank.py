@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.operators.degrees import out_degrees
-from graphtables.operators.iteration import NotConvergedError, RoundState, is_empty
+from graphtables.operators.iteration import NotConvergedError, RoundState, is_empty, save_table
 from graphtables.operators.skew import DEFAULT_HOT_MIN_ROWS, DEFAULT_HOT_SHARE, EdgeIndex, hot_keys
 
 ID, SRC, DST = "id", "src", "dst"
@@ -43,7 +43,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     messages still flow after ``max_iter`` rounds.
     """
     spark = edges.sparkSession
-    e = edges.select(SRC, DST)
+    # Read by the out-degrees and by the edge index: computed once.
+    e = save_table(edges.select(SRC, DST), "pagerank-edges")
     od = out_degrees(e)
     rounds = RoundState(spark, "pagerank", state_dir, bucket_by=ID if bucket_state else None)
     is_active = (F.col("delta") > tol) & (F.col("out_degree") > 0)

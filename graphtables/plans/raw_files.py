@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from graphtables.config import work_dir
 from graphtables.graph import Graph
+from graphtables.operators.iteration import save_table
 from graphtables.operators.pagerank import pagerank, top_k
 from graphtables.sources import tables as T
 from graphtables.sources.edge_list import classify_edge_lines, edge_list, edge_line_rejects
@@ -132,8 +133,9 @@ def top_users_by_rank(spark: SparkSession, data_dir: str, k: int = 100, tol: flo
     attrs = smallest_attrs(vertex_attr_list(profile_lines))
     g = Graph(ends, e).outer_join_vertices(attrs, defaults={"attrs": F.array().cast("array<string>")})
     sub = g.subgraph(vertex_cond=F.size("attrs") == n_attrs)
-    ranks = pagerank(sub.vertices.select("id"), sub.edges, tol=tol)
-    return top_k(ranks.join(sub.vertices, "id"), "rank", k).select("id", "rank", "attrs")
+    kept = save_table(sub.vertices.select("id", "attrs"), "ranked-users")
+    ranks = pagerank(kept.select("id"), sub.edges, tol=tol)
+    return top_k(ranks.join(kept, "id"), "rank", k).select("id", "rank", "attrs")
 
 
 def rank_by_username(spark: SparkSession, data_dir: str, tol: float = 0.0001) -> DataFrame:
