@@ -149,13 +149,14 @@ class RoundState:
             self._delete(*self._written.pop(0))
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
+def save_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` once as a table in a new folder of the checkpoint root and
-    read it back, so several later passes read it instead of recomputing it."""
+    read it back, so several later passes read it instead of recomputing it.
+    Returns the table and its folder (for ``delete_path`` when done)."""
     spark = df.sparkSession
     path = fresh_state_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
 
 
 def is_empty(df: DataFrame) -> bool:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.operators.degrees import out_degrees
-from graphtables.operators.iteration import NotConvergedError, RoundState, is_empty, save_table
+from graphtables.operators.iteration import NotConvergedError, RoundState, delete_path, is_empty, save_table
 from graphtables.operators.skew import DEFAULT_HOT_MIN_ROWS, DEFAULT_HOT_SHARE, EdgeIndex, hot_keys
 
 ID, SRC, DST = "id", "src", "dst"
@@ -44,7 +44,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     """
     spark = edges.sparkSession
     # Read by the out-degrees and by the edge index: computed once.
-    e = save_table(edges.select(SRC, DST), "pagerank-edges")
+    e, saved = save_table(edges.select(SRC, DST), "pagerank-edges")
     od = out_degrees(e)
     rounds = RoundState(spark, "pagerank", state_dir, bucket_by=ID if bucket_state else None)
     is_active = (F.col("delta") > tol) & (F.col("out_degree") > 0)
@@ -84,6 +84,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
         active_count = rounds.metrics["active"]
     rounds.cleanup()
     index.cleanup()
+    delete_path(spark, saved)
     ranks = state.select(ID, "rank")
     if rescale:
         stats = ranks.agg(F.count(F.lit(1)), F.sum("rank")).collect()[0]

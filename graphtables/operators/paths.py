@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.operators.iteration import NotConvergedError, RoundState, save_table
+from graphtables.operators.iteration import NotConvergedError, RoundState, delete_path, save_table
 from graphtables.operators.skew import EdgeIndex
 
 ID, SRC, DST = "id", "src", "dst"
@@ -46,7 +46,8 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
     state = rounds.save(0, vertices.select(ID, vprog(F.col(value), initial_msg).alias(value),
                                            F.lit(True).alias("__active")), watch)
     edge_cols = [c for c in edges.columns if c not in (SRC, DST)]
-    index = EdgeIndex.build(save_table(edges, "pregel-edges"), SRC)
+    saved_edges, saved = save_table(edges, "pregel-edges")
+    index = EdgeIndex.build(saved_edges, SRC)
     n = 0
     while True:
         if rounds.metrics["active"] == 0:
@@ -72,6 +73,7 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
         state = rounds.save(n, nxt, watch)
     rounds.cleanup()
     index.cleanup()
+    delete_path(spark, saved)
     return state.select(ID, value)
 
 
@@ -107,7 +109,8 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, source, weight: st
     spark = edges.sparkSession
     e = (edges.where(F.col(weight).isNotNull())
          .select(SRC, DST, F.col(weight).cast("double").alias("__w")))
-    index = EdgeIndex.build(save_table(e, "distance-edges"), SRC)
+    saved_edges, saved = save_table(e, "distance-edges")
+    index = EdgeIndex.build(saved_edges, SRC)
     rounds = RoundState(spark, "distances", state_dir)
     is_src = F.col(ID) == F.lit(source)
     watch = {"changed": F.count_if(F.col("__changed"))}
@@ -133,4 +136,5 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, source, weight: st
         state = rounds.save(n, nxt, watch)
     rounds.cleanup()
     index.cleanup()
+    delete_path(spark, saved)
     return state.select(ID, "distance")

@@ -133,7 +133,7 @@ def top_users_by_rank(spark: SparkSession, data_dir: str, k: int = 100, tol: flo
     attrs = smallest_attrs(vertex_attr_list(profile_lines))
     g = Graph(ends, e).outer_join_vertices(attrs, defaults={"attrs": F.array().cast("array<string>")})
     sub = g.subgraph(vertex_cond=F.size("attrs") == n_attrs)
-    kept = save_table(sub.vertices.select("id", "attrs"), "ranked-users")
+    kept, _ = save_table(sub.vertices.select("id", "attrs"), "ranked-users")
     ranks = pagerank(kept.select("id"), sub.edges, tol=tol)
     return top_k(ranks.join(kept, "id"), "rank", k).select("id", "rank", "attrs")
 
