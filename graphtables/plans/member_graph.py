@@ -575,3 +575,35 @@ RECIPROCAL_FOLLOWS_SQL = _E + """
 , p AS (SELECT DISTINCT src, dst FROM e WHERE src <> dst)
 SELECT p.src AS id, count(*) AS following, count(q.src) AS mutual, count(q.src) / count(*) AS reciprocity
 FROM p LEFT JOIN p q ON q.src = p.dst AND q.dst = p.src GROUP BY p.src"""
+
+
+# Plain-SQL statements of the iterative jobs, as recursive queries.
+_PAGERANK_ROUNDS = """
+WITH RECURSIVE m AS (SELECT DISTINCT * FROM members), e AS (SELECT DISTINCT * FROM follows),
+v AS (SELECT member_id AS id FROM m UNION SELECT src FROM e UNION SELECT dst FROM e),
+od AS (SELECT src, count(*) AS d FROM e GROUP BY src),
+r(it, id, delta) AS (
+  SELECT 0, id, 0.15::DOUBLE FROM v
+  UNION ALL
+  SELECT r.it + 1, e.dst, 0.85 * sum(r.delta / od.d)
+  FROM r JOIN od ON od.src = r.id JOIN e ON e.src = r.id
+  WHERE r.delta > 0.001 GROUP BY r.it, e.dst),
+pr AS (SELECT id, sum(delta) AS rank FROM r GROUP BY id)"""
+
+PAGERANK_SQL = _PAGERANK_ROUNDS + " SELECT id, rank FROM pr"
+
+TOP_MEMBERS_BY_RANK_SQL = _PAGERANK_ROUNDS + """
+SELECT pr.id, m.username, pr.rank FROM pr LEFT JOIN m ON m.member_id = pr.id
+ORDER BY round(pr.rank, 10) DESC, pr.id LIMIT 100"""
+
+# Breadth-first levels from the smallest member; the level cap (200) lies far
+# above the depth of these graphs and only bounds the recursion.
+PREGEL_HOP_COUNTS_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT * FROM members), e AS (SELECT DISTINCT * FROM follows),
+v AS (SELECT member_id AS id FROM m UNION SELECT src FROM e UNION SELECT dst FROM e),
+h(id, hops) AS (
+  SELECT min(member_id), 0 FROM members
+  UNION
+  SELECT e.dst, h.hops + 1 FROM h JOIN e ON e.src = h.id WHERE h.hops < 200)
+SELECT v.id, coalesce(min(h.hops)::DOUBLE, 'inf'::DOUBLE) AS hops
+FROM v LEFT JOIN h ON h.id = v.id GROUP BY v.id"""

@@ -37,6 +37,9 @@ CASES = [
     (mg.clustering_coefficient, mg.CLUSTERING_COEFFICIENT_SQL),
     (mg.graph_dump_lines, mg.WRITE_GRAPH_DUMP_SQL),
     (mg.reciprocal_follows, mg.RECIPROCAL_FOLLOWS_SQL),
+    (mg.pagerank_job, mg.PAGERANK_SQL),
+    (mg.top_members_by_rank, mg.TOP_MEMBERS_BY_RANK_SQL),
+    (mg.pregel_hop_counts, mg.PREGEL_HOP_COUNTS_SQL),
 ]
 
 
