@@ -160,3 +160,41 @@ def classified_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def classified_profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile line with its status, for audits of the readers."""
     return classify_profile_lines(line_table(spark, data_dir, "profile_lines"))
+
+
+# Plain-SQL statements of the two ranking jobs, as recursive queries.
+_RANK_EDGES = "WITH RECURSIVE" + _EDGE_SPLIT.split("WITH", 1)[1] + """,
+el AS (SELECT parts[1]::BIGINT AS src, parts[2]::BIGINT AS dst FROM g WHERE good),
+pt AS (SELECT value FROM profile_lines WHERE trim(value, ' ') <> ''),
+pp AS (SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS parts FROM pt),
+pq AS (SELECT parts, trim(parts[1], ' ') AS idf FROM pp),
+acc AS (SELECT idf::BIGINT AS id, parts FROM pq
+        WHERE regexp_full_match(idf, '[0-9]+') AND TRY_CAST(idf AS BIGINT) IS NOT NULL)"""
+
+
+def _rank_rounds(edges: str, tol: str) -> str:
+    return f""",
+v AS (SELECT src AS id FROM {edges} UNION SELECT dst FROM {edges}),
+od AS (SELECT src, count(*) AS d FROM {edges} GROUP BY src),
+r(it, id, delta) AS (
+  SELECT 0, id, 0.15::DOUBLE FROM v
+  UNION ALL
+  SELECT r.it + 1, x.dst, 0.85 * sum(r.delta / od.d)
+  FROM r JOIN od ON od.src = r.id JOIN {edges} x ON x.src = r.id
+  WHERE r.delta > {tol} GROUP BY r.it, x.dst),
+pr AS (SELECT id, sum(delta) AS rank FROM r GROUP BY id)"""
+
+
+RANK_BY_USERNAME_SQL = _RANK_EDGES + _rank_rounds("el", "0.0001") + """,
+nm AS (SELECT id, min(parts[2]) AS name FROM acc WHERE parts[2] <> '' GROUP BY id)
+SELECT pr.id, nm.name, pr.rank FROM pr JOIN nm ON nm.id = pr.id"""
+
+TOP_USERS_BY_RANK_SQL = _RANK_EDGES + """,
+ends AS (SELECT src AS id FROM el UNION SELECT dst FROM el),
+ua AS (SELECT id, min(parts[2:]) AS attrs FROM acc GROUP BY id),
+kept AS (SELECT ends.id, ua.attrs FROM ends JOIN ua ON ua.id = ends.id WHERE len(ua.attrs) = 2),
+se AS (SELECT el.* FROM el WHERE src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept))""" + \
+    _rank_rounds("se", "0.001").replace(
+        "v AS (SELECT src AS id FROM se UNION SELECT dst FROM se)", "v AS (SELECT id FROM kept)") + """
+SELECT pr.id, pr.rank, kept.attrs FROM pr JOIN kept ON kept.id = pr.id
+ORDER BY round(pr.rank, 10) DESC, pr.id LIMIT 100"""

@@ -77,3 +77,10 @@ def test_text_line_numbers_across_file_splits(spark, tmp_path):
         assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ranking_jobs_match_sql(spark, folder):
+    d = f"{data_root()}/{folder}"
+    assert_same(rf.rank_by_username(spark, d), d, rf.RANK_BY_USERNAME_SQL)
+    assert_same(rf.top_users_by_rank(spark, d, write_rejects=False), d, rf.TOP_USERS_BY_RANK_SQL)
