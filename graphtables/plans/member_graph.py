@@ -607,3 +607,51 @@ h(id, hops) AS (
   SELECT e.dst, h.hops + 1 FROM h JOIN e ON e.src = h.id WHERE h.hops < 200)
 SELECT v.id, coalesce(min(h.hops)::DOUBLE, 'inf'::DOUBLE) AS hops
 FROM v LEFT JOIN h ON h.id = v.id GROUP BY v.id"""
+
+
+def _components_cte(name: str, vertices: str, edges: str) -> str:
+    """CTEs ``name(id, component)``: smallest reachable id by label propagation
+    along edges in both directions (a recursive query, for small inputs)."""
+    return f""",
+{name}_u AS (SELECT src AS a, dst AS b FROM {edges} WHERE src <> dst
+             UNION SELECT dst, src FROM {edges} WHERE src <> dst),
+{name}_l(id, label) AS (
+  SELECT id, id FROM {vertices}
+  UNION
+  SELECT u.b, l.label FROM {name}_l l JOIN {name}_u u ON u.a = l.id WHERE l.label < u.b),
+{name} AS (SELECT id, min(label) AS component FROM {name}_l GROUP BY id)"""
+
+
+_RME = ("WITH RECURSIVE m AS (SELECT DISTINCT * FROM members), e AS (SELECT DISTINCT * FROM follows), "
+        "v AS (SELECT member_id AS id FROM m UNION SELECT src FROM e UNION SELECT dst FROM e)")
+
+CONNECTED_COMPONENTS_SQL = _RME + _components_cte("cc", "v", "e") + " SELECT id, component FROM cc"
+
+COMPONENT_MEMBERS_SQL = _RME + _components_cte("cc", "v", "e") + """,
+sz AS (SELECT component, count(*) AS size FROM cc GROUP BY component)
+SELECT cc.component, cc.id, sz.size FROM cc JOIN sz ON sz.component = cc.component WHERE sz.size >= 2"""
+
+COMPONENTS_OF_SUBGRAPH_SQL = _RME + """,
+k AS (SELECT DISTINCT member_id AS id, username FROM members WHERE age >= 30),
+ke AS (SELECT * FROM e WHERE src IN (SELECT id FROM k) AND dst IN (SELECT id FROM k))""" + \
+    _components_cte("cc", "k", "ke") + """
+SELECT k.id, k.username, cc.component FROM k JOIN cc ON cc.id = k.id"""
+
+MASKED_COMPONENTS_SQL = _RME + """,
+ev AS (SELECT src, dst FROM follows),
+vr AS (SELECT v.id, CASE WHEN m.member_id IS NULL THEN 'Missing' ELSE m.role END AS role
+       FROM v LEFT JOIN m ON m.member_id = v.id)""" + _components_cte("cc", "v", "ev") + """
+SELECT vr.id, cc.component FROM vr JOIN cc ON cc.id = vr.id WHERE coalesce(vr.role <> 'Missing', true)"""
+
+ADVISOR_GROUPS_SQL = _RME + """,
+ae AS (SELECT * FROM e WHERE rel = 'advisor'),
+av AS (SELECT src AS id FROM ae UNION SELECT dst FROM ae)""" + _components_cte("cc", "av", "ae") + """,
+sz AS (SELECT component, count(*) AS size FROM cc GROUP BY component)
+SELECT cc.component, cc.id, sz.size FROM cc JOIN sz ON sz.component = cc.component WHERE sz.size >= 2"""
+
+COMPONENT_LEADERS_SQL = _PAGERANK_ROUNDS + _components_cte("cc", "v", "e") + """,
+j AS (SELECT cc.component, cc.id, pr.rank,
+             row_number() OVER (PARTITION BY cc.component ORDER BY round(pr.rank, 10) DESC, cc.id) AS r,
+             count(*) OVER (PARTITION BY cc.component) AS size
+      FROM cc JOIN pr ON pr.id = cc.id)
+SELECT component, size, id AS leader, rank AS leader_rank FROM j WHERE r = 1"""

@@ -40,6 +40,12 @@ CASES = [
     (mg.pagerank_job, mg.PAGERANK_SQL),
     (mg.top_members_by_rank, mg.TOP_MEMBERS_BY_RANK_SQL),
     (mg.pregel_hop_counts, mg.PREGEL_HOP_COUNTS_SQL),
+    (mg.connected_components_job, mg.CONNECTED_COMPONENTS_SQL),
+    (mg.component_members_job, mg.COMPONENT_MEMBERS_SQL),
+    (mg.components_of_subgraph, mg.COMPONENTS_OF_SUBGRAPH_SQL),
+    (mg.masked_components, mg.MASKED_COMPONENTS_SQL),
+    (mg.advisor_groups, mg.ADVISOR_GROUPS_SQL),
+    (mg.component_leaders, mg.COMPONENT_LEADERS_SQL),
 ]
 
 
