@@ -655,3 +655,15 @@ j AS (SELECT cc.component, cc.id, pr.rank,
              count(*) OVER (PARTITION BY cc.component) AS size
       FROM cc JOIN pr ON pr.id = cc.id)
 SELECT component, size, id AS leader, rank AS leader_rank FROM j WHERE r = 1"""
+
+# Weights are integers from 1 to 10, so distances are integers and the
+# recursion over (vertex, distance) pairs is finite below its cap (1000, far
+# above the longest shortest path of these graphs).
+SHORTEST_DISTANCES_SQL = _RME + """,
+we AS (SELECT src, dst, weight FROM e WHERE weight IS NOT NULL),
+sd(id, dist) AS (
+  SELECT min(member_id), 0 FROM members
+  UNION
+  SELECT we.dst, sd.dist + we.weight FROM sd JOIN we ON we.src = sd.id WHERE sd.dist + we.weight <= 1000)
+SELECT v.id, coalesce(min(sd.dist)::DOUBLE, 'inf'::DOUBLE) AS distance
+FROM v LEFT JOIN sd ON sd.id = v.id GROUP BY v.id"""

@@ -178,3 +178,24 @@ def ntriples_to_graph_tables(spark: SparkSession, data_dir: str, out_dir: str |
     rdf.literal_properties(t, d).write.mode("overwrite").parquet(f"{out}/literals")
     triple_line_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/edges")
+
+
+def _components_cte(name: str, vertices: str, edges: str) -> str:
+    return f""",
+{name}_u AS (SELECT src AS a, dst AS b FROM {edges} WHERE src <> dst
+             UNION SELECT dst, src FROM {edges} WHERE src <> dst),
+{name}_l(id, label) AS (
+  SELECT id, id FROM {vertices}
+  UNION
+  SELECT u.b, l.label FROM {name}_l l JOIN {name}_u u ON u.a = l.id WHERE l.label < u.b),
+{name} AS (SELECT id, min(label) AS component FROM {name}_l GROUP BY id)"""
+
+
+RELATED_CONCEPT_GROUPS_SQL = _DICT.replace("WITH", "WITH RECURSIVE", 1) + _LABELS + """,
+re AS (SELECT s.id AS src, o.id AS dst FROM t JOIN d s ON s.iri = t.subject JOIN d o ON o.iri = t.object
+       WHERE t.predicate = 'http://www.w3.org/2004/02/skos/core#related' AND t.object_kind IN ('iri', 'blank')),
+rv AS (SELECT src AS id FROM re UNION SELECT dst FROM re)""" + _components_cte("cc", "rv", "re") + """,
+sz AS (SELECT component, count(*) AS size FROM cc GROUP BY component)
+SELECT cc.component, cc.id, d.iri, lab.label
+FROM cc JOIN sz ON sz.component = cc.component JOIN d ON d.id = cc.id
+LEFT JOIN lab ON lab.subject = d.iri WHERE sz.size >= 2"""

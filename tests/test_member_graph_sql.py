@@ -46,6 +46,7 @@ CASES = [
     (mg.masked_components, mg.MASKED_COMPONENTS_SQL),
     (mg.advisor_groups, mg.ADVISOR_GROUPS_SQL),
     (mg.component_leaders, mg.COMPONENT_LEADERS_SQL),
+    (mg.shortest_distances, mg.SHORTEST_DISTANCES_SQL),
 ]
 
 

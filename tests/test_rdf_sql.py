@@ -17,11 +17,12 @@ CASES = [
     (rj.rdf_labels, rj.RDF_LABELS_SQL),
     (rj.rdf_to_graph, rj.RDF_TO_GRAPH_SQL),
     (rj.concept_related_degrees, rj.CONCEPT_RELATED_DEGREES_SQL),
+    (lambda s, d: rj.related_concept_groups(s, d, write_rejects=False), rj.RELATED_CONCEPT_GROUPS_SQL),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__.replace("<lambda>", "related_concept_groups") for c in CASES])
 def test_rdf_job_matches_sql(spark, job, sql, folder):
     d = f"{data_root()}/{folder}"
     assert_same(job(spark, d), d, sql)
