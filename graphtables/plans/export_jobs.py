@@ -124,3 +124,25 @@ def rdf_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     e = rdf.object_edges(t.where(F.col("predicate") == F.lit(base + relation)), d)
     cc = connected_components(d.select("id"), e)
     return d.join(cc, "id").select("id", "iri", "component")
+
+
+def _round_trip_sql() -> str:
+    from graphtables.plans.rdf_jobs import _RE, _components_cte
+    return f"""
+WITH RECURSIVE x AS (SELECT seq, line AS value FROM ({UNION_TRIPLES_SQL})),
+g AS (SELECT seq, regexp_extract(value, '{_RE}', 1) AS s, regexp_extract(value, '{_RE}', 2) AS p,
+             regexp_extract(value, '{_RE}', 3) AS o FROM x),
+t AS (SELECT seq, s[2:-2] AS subject, p[2:-2] AS predicate,
+             CASE WHEN o LIKE '<%' THEN o[2:-2] END AS object FROM g),
+occ AS (SELECT subject AS term, seq, 0 AS slot FROM t UNION ALL SELECT predicate, seq, 1 FROM t
+        UNION ALL SELECT object, seq, 2 FROM t WHERE object IS NOT NULL),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY term ORDER BY seq, slot) AS r FROM occ)
+      WHERE r = 1),
+d AS (SELECT row_number() OVER (ORDER BY seq, slot) + 1 AS id, term AS iri FROM f),
+ae AS (SELECT s.id AS src, o.id AS dst FROM t JOIN d s ON s.iri = t.subject JOIN d o ON o.iri = t.object
+       WHERE t.predicate = '{DEFAULT_BASE}advisor'),
+dv AS (SELECT id FROM d)""" + _components_cte("cc", "dv", "ae") + """
+SELECT d.id, d.iri, cc.component FROM d JOIN cc ON cc.id = d.id"""
+
+
+RDF_ROUND_TRIP_SQL = _round_trip_sql()

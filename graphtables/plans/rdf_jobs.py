@@ -199,3 +199,8 @@ sz AS (SELECT component, count(*) AS size FROM cc GROUP BY component)
 SELECT cc.component, cc.id, d.iri, lab.label
 FROM cc JOIN sz ON sz.component = cc.component JOIN d ON d.id = cc.id
 LEFT JOIN lab ON lab.subject = d.iri WHERE sz.size >= 2"""
+
+NTRIPLES_TO_GRAPH_TABLES_SQL = _DICT + """
+SELECT t.file_name, t.line_no, s.id AS src, o.id AS dst, t.predicate
+FROM t JOIN d s ON s.iri = t.subject JOIN d o ON o.iri = t.object
+WHERE t.object_kind IN ('iri', 'blank')"""

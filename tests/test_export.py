@@ -102,3 +102,9 @@ def test_names_are_percent_encoded_and_literals_escaped(spark, tmp_path):
     assert rel == {1: f"<{b}%20%C3%85sa%2A~> <{b}co%20author> <{b}b%2Bc> ."}
     role = {r.member_id: r.line for r in ex.attributes_to_ntriples(spark, folder).collect()}
     assert role == {1: f'<{b}%20%C3%85sa%2A~> <{b}role> "say \\"hi\\"\\\\" .'}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_round_trip_matches_sql(spark, folder, tmp_path):
+    d = f"{data_root()}/{folder}"
+    assert_same(ex.rdf_round_trip(spark, d, out_dir=str(tmp_path / "rt")), d, ex.RDF_ROUND_TRIP_SQL)

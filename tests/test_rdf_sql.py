@@ -91,3 +91,13 @@ def test_duplicate_ids_keep_smallest_row(spark):
     e = spark.createDataFrame([(1, 2)], "src long, dst long")
     got = {r.id: (r.name, r.n) for r in Graph.from_tables(v.repartition(3), e).vertices.collect()}
     assert got == {1: ("a", 9), 2: ("c", 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_graph_tables_match_sql(spark, folder, tmp_path):
+    d = f"{data_root()}/{folder}"
+    out = str(tmp_path / "tables")
+    assert_same(rj.ntriples_to_graph_tables(spark, d, out_dir=out), d, rj.NTRIPLES_TO_GRAPH_TABLES_SQL)
+    assert_same(spark.read.parquet(f"{out}/dictionary"), d, rj.RDF_TERM_DICTIONARY_SQL)
+    assert_same(spark.read.parquet(f"{out}/literals"), d, rj.RDF_LITERAL_PROPERTIES_SQL)
+    assert_same(spark.read.parquet(f"{out}/rejects"), d, rj.TRIPLE_LINE_REJECTS_SQL)
