@@ -16,6 +16,7 @@ from graphtables.config import work_dir
 from graphtables.graph import Graph, triplets
 from graphtables.operators import degrees as deg
 from graphtables.operators.components import component_members, connected_components
+from graphtables.operators.iteration import save_table
 from graphtables.operators.messages import aggregate_messages, mean_in_neighbour, oldest_in_neighbour
 from graphtables.operators.pagerank import pagerank, top_k
 from graphtables.operators.paths import hop_counts, shortest_distances as _shortest
@@ -425,8 +426,11 @@ def advisor_groups(spark: SparkSession, data_dir: str, relation: str = "advisor"
 def component_leaders(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
     """Per weak component: its size and its highest-ranked vertex."""
     g = _ids_and_edges(spark, data_dir)
-    cc = connected_components(g.vertices, g.edges)
-    ranks = pagerank(g.vertices, g.edges, tol=tol)
+    # Both algorithms read the same graph: build it once.
+    vertices, _ = save_table(g.vertices.select("id"), "leader-vertices")
+    edges, _ = save_table(g.edges.select("src", "dst"), "leader-edges")
+    cc = connected_components(vertices, edges)
+    ranks = pagerank(vertices, edges, tol=tol)
     j = cc.join(ranks, "id")
     best = F.max(F.struct(F.round("rank", 10).alias("r"), (-F.col("id")).alias("neg"),
                           F.col("rank").alias("rank")))
