@@ -43,10 +43,11 @@ class Graph:
         """A graph from a vertex table keyed by ``id`` and an edge table.
 
         Rows repeating an id are collapsed to one: the row with the smallest
-        attributes, compared column by column, so the choice does not depend on
-        row order (tables with map columns keep an arbitrary one).  Edge endpoints absent from the
-        vertex table become vertices whose attributes are ``defaults`` (NULL
-        when not given); real NULL attributes are never replaced.  With
+        attributes, compared column by column, so the choice does not depend
+        on row order (tables with map columns keep an arbitrary one).  Edge
+        endpoints absent from the vertex table become vertices whose
+        attributes are ``defaults`` (NULL when not given); real NULL
+        attributes are never replaced.  With
         ``added_flag`` a boolean column of that name tells the two apart.
         """
         for name, df, cols in (("vertices", vertices, [ID]), ("edges", edges, [SRC, DST])):
