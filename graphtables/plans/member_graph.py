@@ -264,7 +264,7 @@ TRIPLETS_SQL = _TRIPLETS + " SELECT * FROM t"
 
 def filter_vertices(spark: SparkSession, data_dir: str, min_age_exclusive: int = 30) -> DataFrame:
     """Members older than 30 (strictly), as a table."""
-    return T.members(spark, data_dir).where(F.col("age") > min_age_exclusive).select("id", "username", "age")
+    return T.members(spark, data_dir, where=F.col("age") > min_age_exclusive).select("id", "username", "age")
 
 
 FILTER_VERTICES_SQL = """
@@ -342,7 +342,7 @@ MAP_EDGES_SQL = _E + " SELECT follow_id, src, dst, weight::DOUBLE AS weight FROM
 
 def subgraph_by_vertex(spark: SparkSession, data_dir: str, min_age: int = 30) -> DataFrame:
     """Edges whose two ends are members aged ``min_age`` or more."""
-    m = T.members(spark, data_dir).select("id", "age")
+    m = T.members(spark, data_dir, where=F.col("age") >= min_age).select("id", "age")
     g = Graph(m, _edges(spark, data_dir)).subgraph(vertex_cond=F.col("age") >= min_age)
     return g.edges.select("follow_id", "src", "dst")
 
@@ -399,7 +399,7 @@ def component_members_job(spark: SparkSession, data_dir: str, min_size: int = 2)
 
 def components_of_subgraph(spark: SparkSession, data_dir: str, min_age: int = 30) -> DataFrame:
     """Restrict to members aged ``min_age`` or more first, then find components."""
-    m = T.members(spark, data_dir).select("id", "username", "age")
+    m = T.members(spark, data_dir, where=F.col("age") >= min_age).select("id", "username", "age")
     g = Graph(m, _edges(spark, data_dir)).subgraph(vertex_cond=F.col("age") >= min_age)
     cc = connected_components(g.vertices, g.edges)
     return g.vertices.select("id", "username").join(cc, "id").select("id", "username", "component")

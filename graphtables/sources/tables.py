@@ -27,9 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct members as ``id, username, full_name, age, role, joined_at``."""
+def members(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Distinct members as ``id, username, full_name, age, role, joined_at``.
+
+    ``where`` (a condition on the stored columns) is applied before repeated
+    rows are collapsed; as they are copies, the result is the same, and the
+    filter reaches the Parquet scan.
+    """
     m = read_table(spark, data_dir, "members")
+    if where is not None:
+        m = m.where(where)
     return (m.dropDuplicates(["member_id"])
              .select(F.col("member_id").alias("id"), *MEMBER_ATTRS, "joined_at"))
 
