@@ -182,9 +182,10 @@ FROM e WHERE weight IS NOT NULL GROUP BY dst"""
 
 def oldest_follower(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each member, the oldest member following them (ties by smaller id)."""
-    m = T.members(spark, data_dir).select("id", "username", "age")
-    best = oldest_in_neighbour(_edges(spark, data_dir), m, carry=["username"])
-    return (m.select("id").join(best, "id", "left")
+    m = T.members(spark, data_dir).select("id")
+    aged = T.members(spark, data_dir, where=F.col("age").isNotNull()).select("id", "username", "age")
+    best = oldest_in_neighbour(_edges(spark, data_dir), aged, carry=["username"])
+    return (m.join(best, "id", "left")
             .select("id", "follower_id", "follower_username", "follower_age"))
 
 
@@ -199,9 +200,10 @@ FROM m LEFT JOIN f ON f.dst = m.member_id AND f.r = 1"""
 
 def avg_follower_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each member, the mean age of followers, one term per edge."""
-    m = T.members(spark, data_dir).select("id", "age")
-    mean = mean_in_neighbour(_edges(spark, data_dir), m, "age")
-    return (m.select("id").join(mean, "id", "left")
+    m = T.members(spark, data_dir).select("id")
+    aged = T.members(spark, data_dir, where=F.col("age").isNotNull()).select("id", "age")
+    mean = mean_in_neighbour(_edges(spark, data_dir), aged, "age")
+    return (m.join(mean, "id", "left")
             .select("id", F.coalesce("followers", F.lit(0)).cast("bigint").alias("followers"),
                     F.col("mean_value").alias("mean_age")))
 
@@ -216,11 +218,12 @@ FROM m LEFT JOIN f ON f.dst = m.member_id"""
 
 def member_follower_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member: degrees, oldest follower and mean follower age."""
-    m = T.members(spark, data_dir).select("id", "username", "age")
+    m = T.members(spark, data_dir).select("id", "username")
+    aged = T.members(spark, data_dir, where=F.col("age").isNotNull()).select("id", "age")
     e = _edges(spark, data_dir)
-    prof = deg.degree_profile(m.select("id", "username"), e, keep=["username"])
-    best = oldest_in_neighbour(e, m).select("id", F.col("follower_id").alias("oldest_follower"))
-    mean = mean_in_neighbour(e, m, "age").select("id", F.col("mean_value").alias("follower_mean_age"))
+    prof = deg.degree_profile(m, e, keep=["username"])
+    best = oldest_in_neighbour(e, aged).select("id", F.col("follower_id").alias("oldest_follower"))
+    mean = mean_in_neighbour(e, aged, "age").select("id", F.col("mean_value").alias("follower_mean_age"))
     return (prof.join(best, "id", "left").join(mean, "id", "left")
             .select("id", "username", "in_degree", "out_degree", "oldest_follower",
                     "follower_mean_age"))
