@@ -21,3 +21,7 @@ def test_degree_jobs_read_only_endpoint_columns(spark, data_dir):
     p = plan(mg.in_degrees(spark, data_dir))
     assert "ReadSchema: struct<follow_id:bigint,dst:bigint>" in p or "ReadSchema: struct<follow_id:bigint,src:bigint,dst:bigint>" in p
     assert "weight" not in p and "created_at" not in p
+
+
+def test_follower_age_filter_reaches_the_scan(spark, data_dir):
+    assert "IsNotNull(age)" in plan(mg.oldest_follower(spark, data_dir))
