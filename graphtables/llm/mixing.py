@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphtables.operators.iteration import save_table
+
 
 def _uniform(*parts: Column) -> Column:
     """A number in [0, 1) from a hash of ``parts``."""
@@ -72,6 +74,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     """
     means = repetition_means(docs, source, text, weights, temperature, scale)
     means = means.select(F.col("source").alias("__source"), poisson_distribution(F.col("mean")).alias("__sums"))
+    means, _ = save_table(means, "source-means")  # its true size lets Spark broadcast it where it is small
     drawn = _uniform(F.col(doc_id), F.lit(f"copies {seed}"))
     copies = F.size(F.filter("__sums", lambda p: p <= F.col("__drawn")))
     mixed = (docs.withColumn("__drawn", drawn)

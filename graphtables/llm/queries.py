@@ -6,10 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphtables.llm.decontamination import mark_leaks
 from graphtables.llm.exact_copies import exact_copies
+from graphtables.llm.language_id import identify_languages, train_languages
 from graphtables.llm.mixing import mix_sources
 from graphtables.llm.personal_data import find_personal_data
+from graphtables.llm.quality import grade_documents, train_grader
 from graphtables.llm.sharding import balanced_shards
+from graphtables.llm.similar_texts import link_similar_texts
+from graphtables.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +58,56 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents mixed so that a source's share is the root of its size."""
     return mix_sources(_documents(spark, data_dir), temperature=0.5, seed=17)
+
+
+def _remainder(parts: int):
+    """A fixed fold of each document, from its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_ratings(labels: DataFrame) -> DataFrame:
+    """``doc_id, grade``: 0 for text of low quality, 1 for good but toxic text, 2 for good text."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade (0 to 2) and whether it is likelier of
+    good quality than not.  Learned from three quarters of the rated documents."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    ratings = quality_ratings(spark.read.parquet(f"{data_dir}/labels.parquet")).where(_remainder(4) != 0)
+    graded = grade_documents(docs, train_grader(docs, ratings, grades=3))
+    return graded.select("doc_id", (_remainder(4) == 0).alias("held_out"), "expected_grade", "tail_probability",
+                         (F.col("tail_probability") >= 0.5).alias("selected"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score.  Labels of one fifth of the ids are held out."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(_remainder(5) != 0)
+    scored = score_toxicity(docs, train_toxicity(docs, labels))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, judged by its text.  A quarter of the ids is
+    held out from learning."""
+    docs = _documents(spark, data_dir)
+    model = train_languages(docs.where(_remainder(4) != 2))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to: 75% or more
+    of the 5-word shingles of two linked documents are common to both."""
+    return link_similar_texts(_documents(spark, data_dir), percent=75)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark passage, with the item and the share
+    of the passage's words found in order."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    marked = mark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return marked.select("doc_id", F.inline("leaks"))
