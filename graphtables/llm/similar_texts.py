@@ -4,10 +4,11 @@ Two documents link when the Jaccard similarity of their sets of 5-word
 shingles reaches a threshold.  The join uses adaptive multi-match prefixes.
 All shingles have one global order, frequent ones last.  If two sets are similar, the
 first ``n - ceil(threshold * n) + L`` shingles of each (its prefix at level L)
-share at least L.  Level 1 suits most documents; one whose prefix would hold
-frequent shingles, and so meet many candidates, gets a longer prefix and in turn must
-share more of it before it is compared at all.  A pair needs as many shared
-shingles as the lower of its two levels.
+share at least L.  A document's level follows what its candidates would cost:
+it rises with the size of the sets to compare and with the frequency of the
+shingles in the prefix.  A longer prefix must in turn share more before anything
+is compared, so a passage that many documents quote makes no candidates.  A pair
+needs as many shared shingles as the lower of its two levels.
 
 Equal sets are joined once.  The sets under one shingle are not paired with each other at first
 but with one of them, and each set is compared with the partner it shares most
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 
 from graphtables.llm.textarrays import Hasher, byte_slices, lower_ascii, mixed, words
 from graphtables.operators.components import component_pairs
-from graphtables.operators.iteration import is_empty, save_table
+from graphtables.operators.iteration import delete_path, is_empty, save_table
 
 WIDTH = 5
 #: Frequent shingles whose counts are known to the order; more would only refine it.
 MOST_FREQUENT = 50_000
-HIGHEST_LEVEL = 4
+#: A level is at most this part of the set, and fits in so many bits.
+LEVEL_PART, LEVEL_BITS = 8, 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +97,8 @@ def frequent_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
-    """``shingle, set, level``: the prefix of every set, once per task and set.  ``level``
-    stands in the lowest bits of the row's ``tag`` beside the set's size."""
+    """``shingle, set, tag``: the prefix of every set, once per task and set.
+    ``tag`` holds the set's size and, in its lowest bits, its level."""
     known, counts = frequent
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,33 +122,40 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent:
                 base = size - (percent * size + 99) // 100 + 1
                 # mean number of other sets that a shingle of the level 1 prefix leads to
                 load = np.bincount(owner, (cost - 1) * (rank < base[owner]), minlength=len(size)) / np.maximum(base, 1)
-                level = np.clip(1 + np.log2(1 + load).astype(np.int64), 1, np.minimum(HIGHEST_LEVEL, np.maximum(size - base + 1, 1)))
+                level = 1 + (size * (1 + np.log2(1 + load)) / (2 * LEVEL_PART)).astype(np.int64)
+                level = np.minimum(level, np.minimum(1 + size // LEVEL_PART, (1 << LEVEL_BITS) - 1))
                 take = fresh[owner] & (rank < (base + level - 1)[owner])
-                tag = (size << 3 | level)[owner[take]]
+                tag = (size << LEVEL_BITS | level)[owner[take]]
                 yield pa.RecordBatch.from_arrays([pa.array(shingles[take]), pa.array(keys[owner[take]]), pa.array(tag)],
                                                  ["shingle", "set", "tag"])
 
     return docs.mapInArrow(prefix, "shingle long, set long, tag long")
 
 
-def shared_prefixes(rows: DataFrame) -> DataFrame:
-    """The rows whose shingle occurs in two sets or more, each once, with the
-    smallest set under the shingle as ``hub``."""
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-
-        def groups(columns: list[np.ndarray]) -> pa.RecordBatch:
-            shingle, key, tag = columns
-            new = np.ones(len(shingle), bool)
-            new[1:] = (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1])
-            shingle, key, tag = shingle[new], key[new], tag[new]
-            start = np.flatnonzero(np.diff(shingle, prepend=shingle[:1] - 1))
-            size = np.diff(np.append(start, len(shingle)))
-            keep = np.repeat(size > 1, size)
-            hub, hub_tag = np.repeat(key[start], size), np.repeat(tag[start], size)
-            return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (shingle, key, tag, hub, hub_tag)],
-                                              ["shingle", "set", "tag", "hub", "hub_tag"])
+def several(rows: DataFrame, by: str) -> DataFrame:
+    """The rows whose shingle occurs with two values of ``by`` or more, repeated rows
+    once, with the first set under the shingle (``hub``) and its tag.
 
+    Shingles are read in order, so a task holds the rows of one batch and one shingle.
+    """
+    names = ["shingle", by, *[c for c in rows.columns if c not in ("shingle", by)]]
+
+    def groups(columns: list[np.ndarray]) -> pa.RecordBatch:
+        key = names.index("set")
+        new = np.ones(len(columns[0]), bool)
+        new[1:] = (columns[0][1:] != columns[0][:-1]) | (columns[key][1:] != columns[key][:-1])
+        columns = [c[new] for c in columns]
+        change = np.ones(len(columns[0]), bool)
+        change[1:] = columns[0][1:] != columns[0][:-1]
+        start = np.flatnonzero(change)
+        size = np.diff(np.append(start, len(change)))
+        keep = np.repeat(columns[1][start] != columns[1][start + size - 1], size)
+        first = np.repeat(start, size)
+        columns += [columns[key][first], columns[names.index("tag")][first]]
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], [*names, "hub", "hub_tag"])
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             if rest is not None:
@@ -159,21 +168,31 @@ def shared_prefixes(rows: DataFrame) -> DataFrame:
         if rest is not None and len(rest[0]):
             yield groups(rest)
 
-    return (rows.repartition("shingle").sortWithinPartitions("shingle", "set")
-            .mapInArrow(shared, "shingle long, set long, tag long, hub long, hub_tag long"))
+    return (rows.select(*names).repartition("shingle").sortWithinPartitions(*dict.fromkeys(["shingle", by, "set"]))
+            .mapInArrow(select, ", ".join(f"{c} long" for c in [*names, "hub", "hub_tag"])))
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """``a, b, n``: pairs that share enough prefix shingles and may be similar by size."""
-    size_a, size_b = F.shiftright("tag_a", 3), F.shiftright("tag_b", 3)
-    level = F.least(F.col("tag_a").bitwiseAND(7), F.col("tag_b").bitwiseAND(7))
+    size_a, size_b = F.shiftright("tag_a", LEVEL_BITS), F.shiftright("tag_b", LEVEL_BITS)
+    level = F.least(*[F.col(c).bitwiseAND((1 << LEVEL_BITS) - 1) for c in ("tag_a", "tag_b")])
     alike = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
     return (pairs.where(alike).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max(level).alias("level"))
             .where("n >= level").drop("level"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar."""
+def _links(pairs: DataFrame, docs: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets are similar, saved as a table."""
+    pairs, _ = save_table(pairs.select("a", "b"), "candidates")
+    wanted = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
+    wanted, _ = save_table(wanted.join(holders, "set").select("set", "doc_id"), "sets-to-compare")
+    sets, place = save_table(_whole_sets(docs.join(wanted, "doc_id").select("set", "text")), "sets")
+    links, _ = save_table(_similar(pairs, sets, percent), "links")
+    delete_path(docs.sparkSession, place)
+    return links
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     a, b = (sets.select(F.col("set").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
@@ -186,35 +205,33 @@ def link_similar_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id
     ``component_id`` is the smallest id reachable by links.  Words are runs of
     anything but white space, compared after lower-casing A to Z.  A text
     without words (null or empty too) has no shingles and links with nothing, so
-    its row is its own component.  Repeated rows link with each other.
+    its row is its own component.  Repeated rows link with each other.  A row
+    without an id shares the component of rows with the same shingles.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     described, _ = save_table(describe_sets(docs), "shingle-sets")
     frequent = frequent_shingles(described)
-    shared, _ = save_table(shared_prefixes(prefixes(docs, frequent, percent)), "shared-shingles")
+    shared, _ = save_table(several(prefixes(docs, frequent, percent), "set"), "shared-shingles")
+    holders = described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
 
     # one comparison for each set: with the hub it shares most shingles with
     hubs = shared.where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b"),
                                              F.col("hub_tag").alias("tag_a"), F.col("tag").alias("tag_b"))
     first = _candidates(hubs, percent).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
-    holders = described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
-    wanted = shared.select("set").distinct().join(holders, "set").select("set", "doc_id")
-    sets, _ = save_table(_whole_sets(docs.join(wanted, "doc_id").select("set", "text")), "candidate-sets")
-    links, _ = save_table(_links(first.select("best.a", "b"), sets, percent), "links")
+    links = _links(first.select("best.a", "b"), docs, holders, percent)
 
     # whatever could still link two components
     def labelled(links: DataFrame) -> DataFrame:
-        return component_pairs(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"x": "set", "y": "component"})
+        pairs = component_pairs(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        return pairs.withColumnsRenamed({"x": "set", "y": "component"})
 
     parts = (shared.select("shingle", "set", "tag").join(labelled(links), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
-    parts, _ = save_table(parts, "shared-by-component")
-    mixed_up = parts.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    parts = parts.join(mixed_up.select("shingle"), "shingle", "left_semi")
+    parts, _ = save_table(several(parts, "component"), "shared-by-components")
     a, b = (parts.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "tag", "component")]) for x in "ab")
     across = (a.join(b, "shingle").where("component_a < component_b")
               .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "tag_a", "tag_b"))
-    more, _ = save_table(_links(_candidates(across, percent).select("a", "b"), sets, percent), "links")
+    more = _links(_candidates(across, percent), docs, holders, percent)
 
     component = labelled(links.unionByName(more))
     grouped = holders.where("n > 0").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
@@ -243,12 +260,18 @@ def drop_similar_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id
 
 
 def _whole_sets(rows: DataFrame) -> DataFrame:
-    """``set, shingles`` of the given texts."""
+    """``set, shingles`` of the texts that have the wanted set; a repeated id may
+    stand for other texts too.  Each set comes once from a task."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
+        hasher, seen = Hasher(), np.zeros(0, np.int64)
         for batch in batches:
             for part, data, offsets in byte_slices(batch, 1):
                 shingles, cuts = shingle_sets(data, offsets, hasher)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part.start:part.stop], _lists(cuts, shingles)], ["set", "shingles"])
+                keys = set_keys(shingles, cuts)
+                fresh = np.zeros(len(keys), bool)
+                fresh[np.unique(keys, return_index=True)[1]] = True
+                fresh &= ~np.isin(keys, seen) & (keys == batch.column(0)[part.start:part.stop].to_numpy())
+                seen = np.concatenate([seen, keys[fresh]])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), _lists(cuts, shingles)], ["set", "shingles"]).filter(pa.array(fresh))
 
-    return rows.mapInArrow(whole, "set long, shingles array<long>").dropDuplicates(["set"])
+    return rows.mapInArrow(whole, "set long, shingles array<long>")
