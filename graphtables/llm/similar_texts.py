@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtables.llm.textarrays import Hasher, byte_slices, lower_ascii, mixed, words
@@ -134,11 +134,13 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent:
 
 def several(rows: DataFrame, by: str) -> DataFrame:
     """The rows whose shingle occurs with two values of ``by`` or more, repeated rows
-    once, with the first set under the shingle (``hub``) and its tag.
+    once, with their number (``many``), the first set under the shingle (``hub``)
+    and its tag.
 
     Shingles are read in order, so a task holds the rows of one batch and one shingle.
     """
     names = ["shingle", by, *[c for c in rows.columns if c not in ("shingle", by)]]
+    added = ["many", "hub", "hub_tag"]
 
     def groups(columns: list[np.ndarray]) -> pa.RecordBatch:
         key = names.index("set")
@@ -149,10 +151,12 @@ def several(rows: DataFrame, by: str) -> DataFrame:
         change[1:] = columns[0][1:] != columns[0][:-1]
         start = np.flatnonzero(change)
         size = np.diff(np.append(start, len(change)))
-        keep = np.repeat(columns[1][start] != columns[1][start + size - 1], size)
+        last = start + size - 1
+        differs = columns[1][start] != columns[1][last]
+        keep = np.repeat(differs | (columns[key][start] != columns[key][last]) if by == "place" else differs, size)
         first = np.repeat(start, size)
-        columns += [columns[key][first], columns[names.index("tag")][first]]
-        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], [*names, "hub", "hub_tag"])
+        columns += [np.repeat(size, size), columns[key][first], columns[names.index("tag")][first]]
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], [*names, *added])
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -169,16 +173,31 @@ def several(rows: DataFrame, by: str) -> DataFrame:
             yield groups(rest)
 
     return (rows.select(*names).repartition("shingle").sortWithinPartitions(*dict.fromkeys(["shingle", by, "set"]))
-            .mapInArrow(select, ", ".join(f"{c} long" for c in [*names, "hub", "hub_tag"])))
+            .mapInArrow(select, ", ".join(f"{c} long" for c in [*names, *added])))
+
+
+def rarest(lists: DataFrame, percent: int) -> DataFrame:
+    """``shingle, place, set, tag``: each set's rows without the most frequent ones.
+
+    Similar sets share at least as many rows as the lower of their levels, now
+    ordered by how many sets each shingle really has.  The rarest of those has all
+    others behind it, so each set can spare its last ``lowest level - 1`` rows.
+    ``place`` orders the sets of a shingle: first the one with most company, which
+    is the likeliest to be similar to the rest.
+    """
+    similar = F.floor((percent * F.shiftright("tag", LEVEL_BITS) + 99) / 100)
+    spare = F.floor(similar / (2 * LEVEL_PART))
+    own = Window.partitionBy("set")
+    return (lists.withColumn("left", F.row_number().over(own.orderBy(F.desc("many"), F.desc("shingle"))))
+            .withColumn("place", -F.sum("many").over(own)).where(F.col("left") > spare)
+            .select("shingle", "place", "set", "tag"))
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """``a, b, n``: pairs that share enough prefix shingles and may be similar by size."""
+    """``a, b, n``: pairs that may be similar by size, and how many rows they share."""
     size_a, size_b = F.shiftright("tag_a", LEVEL_BITS), F.shiftright("tag_b", LEVEL_BITS)
-    level = F.least(*[F.col(c).bitwiseAND((1 << LEVEL_BITS) - 1) for c in ("tag_a", "tag_b")])
     alike = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
-    return (pairs.where(alike).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max(level).alias("level"))
-            .where("n >= level").drop("level"))
+    return pairs.where(alike).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _links(pairs: DataFrame, docs: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
@@ -211,7 +230,8 @@ def link_similar_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     described, _ = save_table(describe_sets(docs), "shingle-sets")
     frequent = frequent_shingles(described)
-    shared, _ = save_table(several(prefixes(docs, frequent, percent), "set"), "shared-shingles")
+    lists = rarest(several(prefixes(docs, frequent, percent), "set"), percent)
+    shared, _ = save_table(several(lists, "place"), "shared-shingles")
     holders = described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
 
     # one comparison for each set: with the hub it shares most shingles with
