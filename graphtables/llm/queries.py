@@ -12,6 +12,7 @@ from graphtables.llm.language_id import identify_languages, train_languages
 from graphtables.llm.mixing import mix_sources
 from graphtables.llm.personal_data import find_personal_data
 from graphtables.llm.quality import grade_documents, train_grader
+from graphtables.llm.repeated_text import remove_repeated_text
 from graphtables.llm.sharding import balanced_shards
 from graphtables.llm.similar_texts import link_similar_texts
 from graphtables.llm.toxicity import score_toxicity, train_toxicity
@@ -111,3 +112,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     marked = mark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return marked.select("doc_id", F.inline("leaks"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more
+    that also occur elsewhere in the corpus."""
+    found = remove_repeated_text(_documents(spark, data_dir), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
