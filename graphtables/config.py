@@ -8,6 +8,7 @@ place under the same root, so a rerun replaces earlier output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -63,6 +64,13 @@ def work_dir(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/graphtables-output"
 
 
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable output folder for each job and input folder: a rerun replaces or
+    resumes its own output and leaves that of other inputs alone."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/{job}/{digest}"
+
+
 def fresh_state_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of an iterative job."""
     return f"{checkpoint_root(spark)}/graphtables-state/{name}-{uuid.uuid4().hex}"

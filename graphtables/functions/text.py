@@ -12,7 +12,7 @@ INT64_MAX_TEXT = "9223372036854775807"
 def is_int64_digits(c: Column) -> Column:
     """True when ``c`` is a plain ASCII decimal digit string that fits a signed
     64-bit integer (leading zeros allowed).  Never NULL for non-NULL input."""
-    digits = c.rlike("^[0-9]+$")
+    digits = c.rlike(r"^[0-9]+\z")
     stripped = F.regexp_replace(c, "^0+(?=[0-9])", "")
     fits = (F.length(stripped) < len(INT64_MAX_TEXT)) | (
         (F.length(stripped) == len(INT64_MAX_TEXT)) & (stripped <= F.lit(INT64_MAX_TEXT)))
@@ -22,7 +22,7 @@ def is_int64_digits(c: Column) -> Column:
 def trim_chars(c: Column, chars: str) -> Column:
     """``c`` without leading and trailing characters from ``chars``."""
     cls = "".join("\\" + ch if ch in "\\]^-[" else ch for ch in chars)
-    return F.regexp_replace(c, f"^[{cls}]+|[{cls}]+$", "")
+    return F.regexp_replace(c, rf"^[{cls}]+|[{cls}]+\z", "")
 
 
 def percent_encode(c: Column) -> Column:
@@ -46,6 +46,10 @@ def escape_literal(c: Column) -> Column:
     return F.replace(out, F.lit("\r"), F.lit("\\r"))
 
 
+# Escapes of code points outside the basic plane come as one \\U or as a pair of \\u.
+_PAIR = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+_LONE = r"^(?:\\u|\\U0000)[Dd][89A-Fa-f]"
+_WIDE = r"^\\U(?:0000|000[1-9A-Fa-f]|0010)[0-9A-Fa-f]{4}\z"
 # Escape sequences of N-Triples string literals and what they stand for.
 _SIMPLE_ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
 
@@ -55,16 +59,20 @@ def unescape_literal(c: Column) -> Column:
 
     The text is cut into escape sequences and runs of other characters, each
     piece is mapped, and the pieces are joined again; text without a
-    backslash is returned unchanged without being cut.
+    backslash is returned unchanged without being cut.  An escape that names no
+    character (half of a surrogate pair, a number above 10FFFF) gives U+FFFD.
     """
     pieces = F.regexp_extract_all(
-        c, F.lit(r"(\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]+|\\)"), 1)
+        c, F.lit("(" + _PAIR + r"|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]+|\\)"), 1)
 
     def piece(p: Column) -> Column:
-        out = F.when(p.startswith("\\u") & (F.length(p) == 6),
-                     F.decode(F.unhex(F.substring(p, 3, 4)), "UTF-16BE"))
-        out = out.when(p.startswith("\\U") & (F.length(p) == 10),
-                       F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32"))
+        out = F.when(p.startswith("\\u") & (F.length(p) == 12),
+                     F.decode(F.unhex(F.concat(F.substring(p, 3, 4), F.substring(p, 9, 4))), "UTF-16BE"))
+        out = out.when(p.rlike(_LONE), F.lit("\uFFFD"))
+        out = out.when(p.startswith("\\u") & (F.length(p) == 6),
+                       F.decode(F.unhex(F.substring(p, 3, 4)), "UTF-16BE"))
+        out = out.when(p.rlike(_WIDE), F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32"))
+        out = out.when(p.startswith("\\U") & (F.length(p) == 10), F.lit("\uFFFD"))
         for k, v in _SIMPLE_ESCAPES.items():
             out = out.when(p == F.lit("\\" + k), F.lit(v))
         return out.otherwise(p)

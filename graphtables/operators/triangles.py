@@ -12,9 +12,12 @@ neighbours are ever enumerated.
 
 from __future__ import annotations
 
+from statistics import mean, stdev
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.operators.iteration import delete_path, save_table
 from graphtables.operators.skew import join_split_hot
 
 ID, SRC, DST = "id", "src", "dst"
@@ -89,28 +92,32 @@ def triangle_total(edges: DataFrame) -> DataFrame:
     return t.agg(F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("bigint").alias("triangles"))
 
 
-def approx_triangle_total(edges: DataFrame, colors: int | None = None, seed: int = 17,
-                          sample_edges: int = 5_000_000) -> DataFrame:
+def approx_triangle_total(edges: DataFrame, tolerance: float = 0.1, colors: int = 8, repeats: int = 4,
+                          seed: int = 17) -> DataFrame:
     """One row, ``triangles_est``, by colourful sampling (Pagh and Tsourakakis, 2012).
 
     Each vertex gets one of ``colors`` hash colours; only pairs whose two ends
     share a colour are kept, triangles are counted exactly on those, and the
-    count is scaled by ``colors ** 2``.  The number of colours is chosen so that
-    about ``sample_edges`` pairs remain (one colour, an exact count, when the
-    graph is no bigger than that).
+    count is scaled by ``colors ** 2``.  The error is measured, not assumed:
+    ``repeats`` independent colourings are averaged, and while three standard
+    errors of their mean exceed ``tolerance`` the number of colours is halved.
+    One colour is an exact count.
     """
-    pairs = simple_pairs(edges)
-    if colors is None:
-        m = pairs.count()
-        colors = max(1, int((m / max(sample_edges, 1)) ** 1.0))
-    if colors == 1:
-        exact = triangle_total(pairs.select(F.col("a").alias(SRC), F.col("b").alias(DST)))
-        return exact.select(F.col("triangles").alias("triangles_est"))
-
-    def color(c):
-        return F.pmod(F.xxhash64(F.lit(seed), c), F.lit(colors))
-
-    kept = pairs.where(color(F.col("a")) == color(F.col("b")))
-    sampled = triangle_total(kept.select(F.col("a").alias(SRC), F.col("b").alias(DST)))
-    return sampled.select(F.round(F.col("triangles") * F.lit(colors * colors)).cast("bigint")
-                          .alias("triangles_est"))
+    spark = edges.sparkSession
+    pairs, place = save_table(simple_pairs(edges), "triangle-pairs")
+    pairs = pairs.select(F.col("a").alias(SRC), F.col("b").alias(DST))
+
+    def count(part: DataFrame) -> int:
+        return triangle_total(part).first()[0]
+
+    while colors > 1:
+        found = []
+        for k in range(repeats):
+            a, b = (F.pmod(F.xxhash64(F.lit(seed * repeats + k), F.col(c)), F.lit(colors)) for c in (SRC, DST))
+            found.append(count(pairs.where(a == b)) * colors * colors)
+        if mean(found) and 3 * stdev(found) / repeats ** 0.5 <= tolerance * mean(found):
+            break
+        colors //= 2
+    total = round(mean(found)) if colors > 1 else count(pairs)
+    delete_path(spark, place)
+    return spark.range(1).select(F.lit(total).cast("bigint").alias("triangles_est"))

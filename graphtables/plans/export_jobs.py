@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.config import work_dir
+from graphtables.config import output_dir
 from graphtables.operators import rdf
 from graphtables.operators.components import connected_components
 from graphtables.operators.skew import join_split_hot
@@ -103,7 +103,7 @@ def export_graph_rdf(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      base: str = DEFAULT_BASE) -> DataFrame:
     """Write the member graph as one N-Triples output and return its lines
     (``seq, line``) as read back from the merged folder."""
-    out = out_dir or f"{work_dir(spark)}/export_graph_rdf"
+    out = out_dir or output_dir(spark, "export_graph_rdf", data_dir)
     merged = write_merged_ntriples(spark, data_dir, out, base)
     lines = read_text_lines(spark, merged).withColumn("__o", F.struct("file_name", "line_no"))
     return number_by_order(lines, "__o", "seq", start=1).select("seq", F.col("value").alias("line"))
@@ -117,7 +117,7 @@ def rdf_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    base: str = DEFAULT_BASE, relation: str = "advisor", start: int = 2) -> DataFrame:
     """Export, read the merged file back, renumber terms from ``start`` and label
     the components of the ``relation`` edges over all imported terms."""
-    out = out_dir or f"{work_dir(spark)}/rdf_round_trip"
+    out = out_dir or output_dir(spark, "rdf_round_trip", data_dir)
     merged = write_merged_ntriples(spark, data_dir, out, base)
     t = ntriples(read_text_lines(spark, merged))
     d = rdf.term_dictionary(t, start=start)

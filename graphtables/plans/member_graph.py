@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.config import work_dir
+from graphtables.config import output_dir
 from graphtables.graph import Graph, triplets
 from graphtables.operators import degrees as deg
 from graphtables.operators.components import component_members, connected_components
@@ -513,10 +513,13 @@ def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- estimates
-def approx_distinct_followers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per followed member, an estimate of distinct followers (HyperLogLog++)."""
+def approx_distinct_followers(spark: SparkSession, data_dir: str, precision: int = 12) -> DataFrame:
+    """Per followed member, an estimate of distinct followers.
+
+    A HyperLogLog sketch of ``2 ** precision`` registers stays a short exact
+    list while a member has few followers, so small counts cost little."""
     return (T.follow_events(spark, data_dir).groupBy(F.col("dst").alias("id"))
-            .agg(F.approx_count_distinct("src", rsd).cast("bigint").alias("followers_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("src", precision)).cast("bigint").alias("followers_est")))
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str,
@@ -554,7 +557,7 @@ SELECT follow_id, '((' || src || ',(' || coalesce(src_username, 'null') || ',' |
 def write_graph_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the triplet dump as a text folder (replacing earlier output) and
     return the written lines with their follow ids."""
-    out = out_dir or f"{work_dir(spark)}/graph_dump"
+    out = out_dir or output_dir(spark, "graph_dump", data_dir)
     lines = graph_dump_lines(spark, data_dir)
     write_lines(lines.orderBy("follow_id").select("line"), out)
     return lines

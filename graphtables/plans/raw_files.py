@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.config import work_dir
+from graphtables.config import output_dir
 from graphtables.graph import Graph
 from graphtables.operators.iteration import save_table
 from graphtables.operators.pagerank import pagerank, top_k
@@ -108,7 +108,7 @@ FROM m LEFT JOIN a ON a.id = m.member_id"""
 
 # ------------------------------------------------------------------- ranking
 def _write_rejects(spark, data_dir, job: str, edge_lines: DataFrame, profile_lines: DataFrame) -> None:
-    out = f"{work_dir(spark)}/{job}"
+    out = output_dir(spark, job, data_dir)
     edge_line_rejects(edge_lines).write.mode("overwrite").parquet(f"{out}/edge_line_rejects")
     profile_line_rejects(profile_lines).write.mode("overwrite").parquet(f"{out}/profile_line_rejects")
 

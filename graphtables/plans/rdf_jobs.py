@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.config import work_dir
+from graphtables.config import output_dir
 from graphtables.operators import rdf
 from graphtables.operators.components import component_members, connected_components
 from graphtables.plans.raw_files import line_table
@@ -151,7 +151,7 @@ def related_concept_groups(spark: SparkSession, data_dir: str, write_rejects: bo
     lines = triple_lines(spark, data_dir)
     if write_rejects:
         triple_line_rejects(lines).write.mode("overwrite").parquet(
-            f"{work_dir(spark)}/related_concept_groups/triple_line_rejects")
+            f"{output_dir(spark, 'related_concept_groups', data_dir)}/triple_line_rejects")
     t = ntriples(lines)
     d = rdf.term_dictionary(t)
     e = rdf.object_edges(t.where(F.col("predicate") == F.lit(rdf.SKOS_RELATED)), d)
@@ -168,7 +168,7 @@ def ntriples_to_graph_tables(spark: SparkSession, data_dir: str, out_dir: str |
     Writes ``dictionary``, ``edges``, ``literals`` and ``rejects`` (replacing
     earlier output) and returns the edge table as written.
     """
-    out = (out_dir or f"{work_dir(spark)}/ntriples_to_graph_tables").rstrip("/")
+    out = (out_dir or output_dir(spark, "ntriples_to_graph_tables", data_dir)).rstrip("/")
     lines = triple_lines(spark, data_dir)
     t = ntriples(lines)
     rdf.term_dictionary(t).write.mode("overwrite").parquet(f"{out}/dictionary")

@@ -28,7 +28,7 @@ TRIPLE_PATTERN = (
     r"^\s*(" + _IRI + "|" + _BLANK + r")\s*(" + _IRI + r")\s*"
     r"(?:(" + _IRI + "|" + _BLANK + r")"
     r"|\"((?:[^\"\\]++|\\.)*+)\"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^(" + _IRI + r"))?)"
-    r"\s*\.?\s*$"
+    r"\s*\.?\s*\z"
 )
 _SEP = "\u0000"
 

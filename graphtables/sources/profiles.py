@@ -19,7 +19,7 @@ from graphtables.functions.text import is_int64_digits, trim_chars
 def classify_profile_lines(lines: DataFrame) -> DataFrame:
     """``lines`` plus ``status`` (skip, good, reject), ``id`` and ``attrs``."""
     skip = trim_chars(F.col("value"), " ") == F.lit("")
-    parts = F.split(F.regexp_replace(F.col("value"), ",+$", ""), ",", -1)
+    parts = F.split(F.regexp_replace(F.col("value"), r",+\z", ""), ",", -1)
     id_field = trim_chars(F.get(parts, 0), " ")
     ok = is_int64_digits(id_field)
     status = F.when(skip, "skip").when(ok, "good").otherwise("reject")

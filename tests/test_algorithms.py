@@ -171,5 +171,5 @@ def test_member_graph_triangles_and_estimate(spark, data_dir):
     total = sum(got.values()) // 3
     est = mg.approx_triangle_total(spark, data_dir).collect()[0][0]
     assert abs(est - total) <= 0.1 * total
-    sampled = approx_triangle_total(g.edges, colors=2).collect()[0][0]
-    assert sampled >= 0
+    for seed in range(3):
+        assert abs(approx_triangle_total(g.edges, seed=seed).first()[0] - total) <= 0.1 * total
