@@ -14,7 +14,8 @@ Equal sets are joined once.  The sets under one shingle are not paired with each
 but with one of them, and each set is compared with the partner it shares most
 with.  Only sets that are then still in different components are paired in
 full, so large groups of near copies cost one comparison per member and no link
-between components is missed.
+between components is missed.  Sets with too many shingles of their own to reach
+the threshold are left out of these pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtables.llm.textarrays import Hasher, byte_slices, lower_ascii, mixed, words
@@ -97,8 +98,9 @@ def frequent_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
-    """``shingle, set, tag``: the prefix of every set, once per task and set.
-    ``tag`` holds the set's size and, in its lowest bits, its level."""
+    """``shingle, set, tag, last``: the prefix of every set, once per task and set.
+    ``tag`` holds the set's size and, in its lowest bits, its level; ``last`` is
+    the frequency at which the prefix ends."""
     known, counts = frequent
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +128,11 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent:
                 level = np.minimum(level, np.minimum(1 + size // LEVEL_PART, (1 << LEVEL_BITS) - 1))
                 take = fresh[owner] & (rank < (base + level - 1)[owner])
                 tag = (size << LEVEL_BITS | level)[owner[take]]
-                yield pa.RecordBatch.from_arrays([pa.array(shingles[take]), pa.array(keys[owner[take]]), pa.array(tag)],
-                                                 ["shingle", "set", "tag"])
+                last = cost[(cuts[:-1] + np.minimum(size, base + level - 1) - 1)[owner[take]]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (shingles[take], keys[owner[take]], tag, last)],
+                                                 ["shingle", "set", "tag", "last"])
 
-    return docs.mapInArrow(prefix, "shingle long, set long, tag long")
+    return docs.mapInArrow(prefix, "shingle long, set long, tag long, last long")
 
 
 def several(rows: DataFrame, by: str) -> DataFrame:
@@ -176,28 +179,54 @@ def several(rows: DataFrame, by: str) -> DataFrame:
             .mapInArrow(select, ", ".join(f"{c} long" for c in [*names, *added])))
 
 
+def _spare(tag: str, percent: int) -> Column:
+    """How many of its rows a set can do without: one less than the lowest level
+    of any set similar to it."""
+    similar = F.floor((percent * F.shiftright(tag, LEVEL_BITS) + 99) / 100)
+    return F.least(F.floor(similar / (2 * LEVEL_PART)), F.lit((1 << LEVEL_BITS) - 2))
+
+
 def rarest(lists: DataFrame, percent: int) -> DataFrame:
-    """``shingle, place, set, tag``: each set's rows without the most frequent ones.
+    """``shingle, place, set, tag, last, most``: each set's rows without the most frequent ones.
 
     Similar sets share at least as many rows as the lower of their levels, now
     ordered by how many sets each shingle really has.  The rarest of those has all
     others behind it, so each set can spare its last ``lowest level - 1`` rows.
     ``place`` orders the sets of a shingle: first the one with most company, which
-    is the likeliest to be similar to the rest.
+    is the likeliest to be similar to the rest.  ``most`` is how many shingles a set
+    can have in common with one whose prefix ends later: all but those of its own
+    prefix that no other prefix holds.
     """
-    similar = F.floor((percent * F.shiftright("tag", LEVEL_BITS) + 99) / 100)
-    spare = F.floor(similar / (2 * LEVEL_PART))
+    size, level = F.shiftright("tag", LEVEL_BITS), F.col("tag").bitwiseAND(F.lit((1 << LEVEL_BITS) - 1))
+    behind = F.greatest(F.floor((percent * size + 99) / 100) - level, F.lit(0))
     own = Window.partitionBy("set")
     return (lists.withColumn("left", F.row_number().over(own.orderBy(F.desc("many"), F.desc("shingle"))))
-            .withColumn("place", -F.sum("many").over(own)).where(F.col("left") > spare)
-            .select("shingle", "place", "set", "tag"))
+            .withColumn("place", -F.sum("many").over(own)).withColumn("most", behind + F.count(F.lit(1)).over(own)).where(F.col("left") > _spare("tag", percent))
+            .select("shingle", "place", "set", "tag", "last", "most"))
+
+
+def _within_reach(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar, judged by the one whose prefix ends first."""
+    needed = percent * (F.shiftright("tag_a", LEVEL_BITS) + F.shiftright("tag_b", LEVEL_BITS))
+    most = (F.when(F.col("last_a") < F.col("last_b"), F.col("most_a")).when(F.col("last_b") < F.col("last_a"), F.col("most_b"))
+            .otherwise(F.greatest("most_a", "most_b")))
+    return (100 + percent) * most >= needed
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """``a, b, n``: pairs that may be similar by size, and how many rows they share."""
     size_a, size_b = F.shiftright("tag_a", LEVEL_BITS), F.shiftright("tag_b", LEVEL_BITS)
     alike = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
-    return pairs.where(alike).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return (pairs.where(alike).groupBy("a", "b")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("tag_a").alias("tag_a"), F.max("tag_b").alias("tag_b")))
+
+
+def _sharing_enough(candidates: DataFrame, percent: int) -> DataFrame:
+    """The candidates that share as many rows as similar sets must: the lower of
+    their levels, less the rows that ``rarest`` may have taken from either."""
+    level_a, level_b = (F.col(t).bitwiseAND(F.lit((1 << LEVEL_BITS) - 1)) for t in ("tag_a", "tag_b"))
+    spared = F.greatest(_spare("tag_a", percent), _spare("tag_b", percent))
+    return candidates.where(F.col("n") >= F.least(level_a, level_b) - spared)
 
 
 def _links(pairs: DataFrame, docs: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
@@ -245,13 +274,13 @@ def link_similar_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id
         pairs = component_pairs(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         return pairs.withColumnsRenamed({"x": "set", "y": "component"})
 
-    parts = (shared.select("shingle", "set", "tag").join(labelled(links), "set", "left")
+    parts = (shared.select("shingle", "set", "tag", "last", "most").join(labelled(links), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
     parts, _ = save_table(several(parts, "component"), "shared-by-components")
-    a, b = (parts.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "tag", "component")]) for x in "ab")
-    across = (a.join(b, "shingle").where("component_a < component_b")
+    a, b = (parts.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "tag", "last", "most", "component")]) for x in "ab")
+    across = (a.join(b, "shingle").where("component_a < component_b").where(_within_reach(percent))
               .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "tag_a", "tag_b"))
-    more = _links(_candidates(across, percent), docs, holders, percent)
+    more = _links(_sharing_enough(_candidates(across, percent), percent), docs, holders, percent)
 
     component = labelled(links.unionByName(more))
     grouped = holders.where("n > 0").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
