@@ -107,16 +107,18 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
 
 def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = 100,
                     sample_chars: int = 30_000) -> LanguageModel:
-    """Learn from about ``sample_docs`` documents of each language, drawn by a
-    hash of the text, as far as their texts come to ``sample_chars`` characters
-    (the text that passes this mark is the last)."""
+    """Learn from about ``sample_docs`` different texts of each language, and at
+    least one, drawn by a hash of the text, as far as they come to
+    ``sample_chars`` characters (the text that passes this mark is the last)."""
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().where("text != ''")
-    counts = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return build_model({})
-    shares = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, sample_docs / n))])
     draw = F.xxhash64("text")
-    drawn = docs.where(F.shiftrightunsigned(draw, 11) * F.lit(2.0 ** -53) <= shares[F.col("lang")])
+    place = F.shiftrightunsigned(draw, 11) * F.lit(2.0 ** -53)  # evenly spread from 0 to 1
+    found = (docs.select("lang", place.alias("place")).distinct()
+             .groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).collect())
+    if not found:
+        return build_model({})
+    upto = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], max(r["first"], min(1.0, sample_docs / r["n"])))])
+    drawn = docs.where(place <= upto[F.col("lang")])
     samples: dict[str, str] = {}
     for row in drawn.distinct().orderBy("lang", draw).toLocalIterator():
         if len(samples.get(row["lang"], "")) < sample_chars:

@@ -220,3 +220,16 @@ def test_languages(spark, docs, empty):
     odd = [r for r in identify_languages(docs, model).collect() if r["doc_id"] in (1, 2, 3)]
     assert all(r["lang_pred"] == "und" and r["score"] == 0 for r in odd) and len(odd) == 3
     assert identify_languages(empty, train_languages(frame.limit(0))).count() == 0
+
+
+def test_languages_of_repeated_texts_are_learned(spark):
+    rng = random.Random(7)
+    kinds = {"aa": SYLLABLES[:6], "bb": SYLLABLES[6:]}
+    rows = [(" ".join(words(30, rng, kinds[k])), k) for k in list(kinds) * 50]
+    copies = spark.range(20_000).selectExpr("'zun zun' AS text", "'bb' AS lang")
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    model = train_languages(frame.unionByName(copies))
+    fresh = [(i, " ".join(words(30, rng, kinds[k])), k) for i, k in enumerate(list(kinds) * 20)]
+    found = identify_languages(spark.createDataFrame(fresh, "doc_id long, text string, lang string"), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: k for i, _, k in fresh}
+    assert train_languages(frame, sample_docs=0).languages == ["aa", "bb"]  # one text each
