@@ -7,8 +7,10 @@ fewest phrases per character wins.
 
 A suffix automaton of the sample holds all of its substrings, so the parse
 takes one step per character: where the automaton has no transition, the phrase
-ends and a new one starts with that character.  Automata are stored as dense
-tables and many stretches of text take their steps together.
+ends and a new one starts with that character.  Every letter of the samples is
+a symbol of its own, in any script; as few states have many transitions, their
+rows are laid over each other in one table.  Many stretches of text take their
+steps together.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from graphtables.llm.textarrays import byte_slices
 
 #: Symbols 0 and 1 are any non-letter and any letter the samples lack.
-SYMBOLS = 64
+FIRST_LETTER = 2
 #: Long texts are parsed in stretches of so many characters, all counted.
 STRETCH = 512
 
@@ -59,50 +61,69 @@ def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
     return moves
 
 
-def step_table(moves: list[dict[int, int]], base: int) -> np.ndarray:
-    """For each state and symbol, twice the index of the next state's row, plus
-    one where the phrase ends first.  ``base`` is the first state's number."""
-    restart = np.zeros(SYMBOLS, np.int64)
-    for symbol, state in moves[0].items():
-        restart[symbol] = state
-    table = np.tile((restart + base) * SYMBOLS * 2 + 1, (len(moves), 1))
-    for state, out in enumerate(moves):
-        for symbol, target in out.items():
-            table[state, symbol] = (target + base) * SYMBOLS * 2
-    return table.astype(np.int32).ravel()
+def overlaid_rows(moves: list[dict[int, int]]) -> list[int]:
+    """A start for each state, all different, such that no two transitions have
+    the same sum of start and symbol."""
+    starts, taken, at = [0] * len(moves), set(), 0
+    for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
+        while not taken.isdisjoint([at + symbol for symbol in moves[state]]):
+            at += 1
+        starts[state] = at
+        taken.update([at + symbol for symbol in moves[state]])
+        at += 1
+    return starts
 
 
 @dataclass
 class LanguageModel:
-    """Languages in order, their joint step table, where each starts in it, and
-    the symbol of each code point."""
+    """Languages in order, with the joint table of their automata.
+
+    A state is known by the start of its row.  The entry at start plus symbol
+    holds the state it belongs to (upper 32 bits) and the next state (lower 32).
+    ``starts`` has each language's first state, ``restarts`` the state after the
+    first character of a phrase, and ``symbols`` the symbol of each code point.
+    """
 
     languages: list[str]
     table: np.ndarray
     starts: np.ndarray
+    restarts: np.ndarray
     symbols: np.ndarray
 
 
+def letter_symbols(samples: list[str]) -> tuple[np.ndarray, int]:
+    """The symbol of each code point, and how many symbols there are.  Upper and
+    lower case of a letter are one symbol."""
+    def small(c: str) -> str:
+        return c.lower() if len(c.lower()) == 1 else c
+
+    letters = {c for sample in samples for c in set(sample) if c.isalpha()}
+    places = {c: n for n, c in enumerate(sorted(set(map(small, letters))), FIRST_LETTER)}
+    symbols = np.array([chr(i).isalpha() for i in range(0x110000)], np.int32)
+    for c in letters.union(places, map(str.upper, places)):
+        if len(c) == 1 and small(c) in places:
+            symbols[ord(c)] = places[small(c)]
+    return symbols, FIRST_LETTER + len(places)
+
+
 def build_model(samples: dict[str, str]) -> LanguageModel:
     """A model from one sample text per language."""
-    letters: dict[str, int] = {}
-    for sample in samples.values():
-        for c in sample.lower():
-            if c.isalpha():
-                letters[c] = letters.get(c, 0) + 1
-    symbols = np.array([chr(i).isalpha() for i in range(0x110000)], np.uint8)
-    for place, c in enumerate(sorted(letters, key=lambda c: (-letters[c], c))[:SYMBOLS - 2]):
-        for form in {c, c.upper()}:
-            if len(form) == 1:
-                symbols[ord(form)] = place + 2
-    tables, starts, base = [], [], 0
-    for name in sorted(samples):
+    names = sorted(samples)
+    symbols, width = letter_symbols(list(samples.values()))
+    tables, starts, restarts, base = [], [], np.zeros((len(names), width), np.int64), 0
+    for n, name in enumerate(names):
         moves = suffix_automaton(symbols[np.frombuffer(samples[name].encode("utf-32-le"), np.uint32)])
-        tables.append(step_table(moves, base))
-        starts.append(base * SYMBOLS * 2)
-        base += len(moves)
-    table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
-    return LanguageModel(sorted(samples), table, np.array(starts, np.int32), symbols)
+        rows = np.array(overlaid_rows(moves), np.int64) + base
+        state, symbol, target = np.array([(i, c, t) for i, out in enumerate(moves) for c, t in out.items()], np.int64).T
+        table = np.full(rows.max() - base + width, -1, np.int64)
+        table[rows[state] - base + symbol] = rows[state] << 32 | rows[target]
+        restarts[n] = rows[0]
+        restarts[n, symbol[state == 0]] = rows[target[state == 0]]
+        tables.append(table)
+        starts.append(rows[0])
+        base += len(table)
+    table = np.concatenate(tables) if tables else np.zeros(0, np.int64)
+    return LanguageModel(names, table, np.array(starts, np.int64), restarts, symbols)
 
 
 def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = 100,
@@ -140,8 +161,11 @@ def phrases(symbols: np.ndarray, cuts: np.ndarray, model: LanguageModel) -> np.n
     ends = np.zeros(state.shape, np.int32)
     for step in range(int(size[0]) if len(size) else 0):
         n = active[step]
-        state[:, :n] = model.table[(state[:, :n] >> 1) + symbols[start[:n] + step]]
-        ends[:, :n] += state[:, :n] & 1
+        symbol, now = symbols[start[:n] + step], state[:, :n]
+        entry = model.table[now + symbol]
+        ended = entry >> 32 != now
+        state[:, :n] = np.where(ended, model.restarts[:, symbol], entry & 0xFFFFFFFF)
+        ends[:, :n] += ended
     return np.stack([np.bincount(owner, e + 1, minlength=len(lengths)) for e in ends])
 
 

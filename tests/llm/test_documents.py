@@ -233,3 +233,13 @@ def test_languages_of_repeated_texts_are_learned(spark):
     found = identify_languages(spark.createDataFrame(fresh, "doc_id long, text string, lang string"), model).collect()
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: k for i, _, k in fresh}
     assert train_languages(frame, sample_docs=0).languages == ["aa", "bb"]  # one text each
+
+
+def test_languages_of_many_scripts_are_told_apart(spark):
+    rng = random.Random(8)
+    scripts = {"aa": (0x430, 32), "bb": (0x561, 38), "cc": (0x4E00, 300), "dd": (0x5E00, 300)}
+    alphabets = {k: [chr(first + i) for i in range(n)] for k, (first, n) in scripts.items()}
+    rows = [(i, " ".join(words(40, rng, alphabets[k])), k) for i, k in enumerate(list(scripts) * 40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(frame, train_languages(frame.where("doc_id < 120"))).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: k for i, _, k in rows}
