@@ -1,8 +1,10 @@
 """Put documents into shards of near equal size, linked documents together.
 
-Documents that share a link key (here: the same text) are neighbours.  Linked
-documents start in shards given by a hash and then move, round by round, to the
-shard that holds most of their neighbours' bytes, as far as that shard's quota
+Documents that share a link key are neighbours.  A document has many keys: by
+default its whole text and its phrases, so equal texts, near copies and
+documents that quote the same passage are linked.  Linked documents start with
+those they share most keys with and then move, round by round, to the shard that
+holds most of their neighbours' bytes over all keys, as far as that shard's quota
 allows (balanced label propagation).  Documents without neighbours cost no cut
 edge wherever they lie, so they fill the shards up to equal size at the end.
 
@@ -24,12 +26,35 @@ KEY_CELLS, ROW_CELLS = 256, 16
 FILL_CELLS = 4096
 #: A document larger than this part of a shard is placed by rank, not by running sum.
 LARGE_PART = 1 / 64
+#: One in so many different words ends a phrase; shorter phrases than so many characters link nothing.
+PHRASE_WORDS, PHRASE_CHARS = 8, 30
 
 
 def _cell(key: Column, cells: int, salt: str) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(cells)).cast("int")
 
 
+def phrase_keys(text: Column) -> Column:
+    """Keys of a text and of its phrases, as an array.
+
+    A word ends a phrase by its own hash, so a passage has the same phrases
+    wherever it stands.  Case, white space and punctuation do not matter.
+    """
+    words = F.split(F.lower(text), r"[\s\p{Z}\p{P}]+")
+    marked = F.transform(words, lambda w: F.when(F.xxhash64(w) % PHRASE_WORDS == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    phrases = F.filter(F.split(F.array_join(marked, " "), "\n"), lambda p: F.length(p) >= PHRASE_CHARS)
+    return F.array_append(F.transform(phrases, lambda p: F.xxhash64(p)), F.xxhash64(text, F.lit("text")))
+
+
+def shared_links(rows: DataFrame) -> DataFrame:
+    """``row, link, weight`` from ``row, keys``, without keys that only one row has.
+    Keys that the same rows have are one link; its weight is their number."""
+    keys = rows.select("row", F.explode(F.array_distinct("keys")).alias("key"))
+    held = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("holders"))
+    shared = held.where("n > 1").select("key", F.xxhash64("n", "holders").alias("link"))
+    return keys.join(shared, "key").groupBy("row", "link").agg(F.count(F.lit(1)).alias("weight"))
+
+
 def _admitted(rows: DataFrame, shard: str, room: dict[int, float]) -> DataFrame:
     """``rows`` with ``fits``: whether the row's cell lies within the room of
     the shard named by column ``shard``.  Cells of one link key are adjacent, so
@@ -50,36 +75,54 @@ def _loads(rows: DataFrame, shards: int) -> dict[int, float]:
     return {s: found.get(s, 0.0) for s in range(shards)}
 
 
-def propagate_labels(linked: DataFrame, shards: int, capacity: float, max_rounds: int = 8) -> DataFrame:
+def _wishes(state: DataFrame, links: DataFrame, allowed: Column) -> DataFrame:
+    """``row, wanted``: the ``allowed`` shard ``to`` with most of a row's
+    neighbours, where that is more than its own shard has.
+
+    Each link has votes by its weight, divided over the shards by the bytes of
+    the link's other rows there.
+    """
+    held = links.join(state.select("row", "size", "shard", F.col("link").alias("main")), "row")
+    spread = held.groupBy("link", "shard").agg(F.sum("size").alias("bytes")).groupBy("link").agg(
+        F.sum("bytes").alias("total"), F.collect_list(F.struct(F.col("shard").alias("to"), "bytes")).alias("spread"))  # one entry a shard
+    votes = held.join(spread, "link").select("row", "size", "shard", "main", "weight", "total", F.inline("spread"))
+    others = F.col("bytes") - F.when(F.col("to") == F.col("shard"), F.col("size")).otherwise(0)
+    votes = (votes.groupBy("row", "shard", "main", "to")
+             .agg(F.round(F.sum(F.col("weight") * others / (F.col("total") - F.col("size"))), 6).alias("vote")))
+    # of equal votes, one chosen by hash: links do not all prefer the same shard
+    best = F.max(F.when(allowed, F.struct("vote", F.xxhash64("main", "to").alias("tie"), "to")))
+    own = F.max(F.when(F.col("to") == F.col("shard"), F.col("vote")))
+    return (votes.groupBy("row").agg(best.alias("best"), own.alias("own"))
+            .where("best.vote > own").select("row", F.col("best.to").alias("wanted")))
+
+
+def propagate_labels(linked: DataFrame, links: DataFrame, shards: int, capacity: float, max_rounds: int = 8) -> DataFrame:
     """Move ``linked`` rows (``row, link, size, shard``, other columns kept)
-    towards the shard holding most of their link key's bytes.
+    towards the shard holding most of their neighbours by ``links`` (``row,
+    link, weight``).
 
-    A shard takes no more than its free room in a round.  Rows of a key too
-    large for one shard gather in as few shards as have room.  Ends when no row
-    can move, or after ``max_rounds``.
+    A shard takes no more than its free room in a round; rows of one ``link`` of
+    ``linked`` are let in together.  Rounds lead to higher and to lower shards in
+    turn, so neighbours do not swap places.  Ends when no row can move either
+    way, or after ``max_rounds``.
     """
     rounds = RoundState(linked.sparkSession, "shard-labels")
     state = rounds.save(0, linked)
-    columns = linked.columns
+    columns, idle = linked.columns, 0
     for n in range(1, max_rounds + 1):
         room = {s: max(0.0, capacity - load) for s, load in _loads(state, shards).items()}
         open_shards = [s for s, free in room.items() if free > 0.001 * capacity]
         if not open_shards:
             break
-        # of equal weights, one chosen by hash: keys do not all prefer the same shard
-        weight = F.struct(F.sum("size").alias("bytes"), F.xxhash64("link", "shard").alias("tie"), F.col("shard"))
-        votes = state.groupBy("link", "shard").agg(weight.alias("vote"))
-        best = votes.groupBy("link").agg(
-            F.max(F.when(F.col("shard").isin(open_shards), F.col("vote"))).alias("best"),
-            F.map_from_entries(F.collect_list(F.struct("shard", "vote"))).alias("by_shard"))  # one entry a shard
-        wish = state.join(best, "link").withColumn(
-            "wanted", F.when(F.col("best") > F.col("by_shard")[F.col("shard")], F.col("best.shard")))
-        movers = _admitted(wish.where("wanted IS NOT NULL").select(*columns, "wanted"), "wanted", room)
+        onward = F.col("to") > F.col("shard") if n % 2 else F.col("to") < F.col("shard")
+        wish = state.join(_wishes(state, links, onward & F.col("to").isin(open_shards)), "row", "left")
+        movers = _admitted(wish.where("wanted IS NOT NULL"), "wanted", room)
         moved = movers.withColumn("shard", F.when(F.col("fits"), F.col("wanted")).otherwise(F.col("shard")))
         stay = wish.where("wanted IS NULL").select(*columns, F.lit(False).alias("fits"))
         state = rounds.save(n, moved.select(*columns, "fits").unionByName(stay),
                             {"moved": F.count_if(F.col("fits"))}).select(*columns)
-        if not rounds.metrics["moved"]:
+        idle = 0 if rounds.metrics["moved"] else idle + 1
+        if idle == 2:
             break
     rounds.cleanup()
     return state
@@ -93,6 +136,18 @@ def _place_large(rows: DataFrame, shards: int) -> DataFrame:
     return rows.withColumn("shard", F.when(back, shards - 1 - turn).otherwise(turn).cast("int"))
 
 
+def _start(rows: DataFrame, shards: int, mean: float) -> DataFrame:
+    """``rows`` with a first shard: one for all rows of a link, the large links
+    dealt out evenly.  Rows of a link with more than half a shard's bytes start
+    apart and gather where there is room."""
+    sizes = rows.groupBy("link").agg(F.sum("size").alias("size")).where(F.col("size") > mean * LARGE_PART)
+    large = _place_large(sizes.withColumnRenamed("link", "row"), shards).select(
+        F.col("row").alias("link"), F.col("shard").alias("dealt"), (F.col("size") > mean / 2).alias("apart"))
+    by_row, by_link = (_cell(F.col(c), shards, "start") for c in ("row", "link"))
+    return (rows.join(F.broadcast(large), "link", "left")  # at most shards / LARGE_PART rows
+            .withColumn("shard", F.when(F.col("apart"), by_row).otherwise(F.coalesce("dealt", by_link))).drop("dealt", "apart"))
+
+
 def _running(rows: DataFrame, value: Column, name: str, by: list[str], order: list[str]) -> DataFrame:
     """``rows`` with the sum of ``value`` over the rows before each, within the
     groups of ``by``: offsets of cells plus a running sum within the cell."""
@@ -118,23 +173,27 @@ def _fill(rows: DataFrame, room: dict[int, float]) -> DataFrame:
     return _running(rows, F.col("size"), "start", [], ["row"]).withColumn("shard", shard.cast("int")).drop("start")
 
 
-def balanced_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text: str = "text",
+                    links: Column | None = None) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs``.
 
     ``size`` is the text's UTF-8 bytes plus 1 (null: 1).  Sizes of shards are
-    near equal; rows of equal text lie together unless they exceed what a shard
-    can hold.  ``slot`` counts each shard's rows from 0 without gaps.  Repeated
-    rows are placed like any other rows of equal text; null and empty texts
-    count as equal; an empty table gives no rows.
+    near equal; linked rows lie together as far as the shards can hold them.
+    ``links`` is an array of 64-bit keys for each row: rows with a key in common
+    are linked, the more keys the stronger.  Without it ``phrase_keys`` of the
+    text are taken.  ``slot`` counts each shard's rows from 0 without gaps.
+    Repeated rows are placed like any other rows of equal text; null and empty
+    texts count as equal; an empty table gives no rows.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), (F.octet_length(body).cast("long") + 1).alias("size"),
-                       F.crc32(body.cast("binary")).alias("text_crc32"), F.unhex(F.md5(body.cast("binary"))).alias("link"))
+                       F.crc32(body.cast("binary")).alias("text_crc32"), (phrase_keys(body) if links is None else links).alias("keys"))
     rows, _ = save_table(rows.withColumn("row", F.monotonically_increasing_id()), "shard-rows")
 
-    shared = rows.groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = rows.join(shared, "link", "left").withColumn("linked", F.col("n").isNotNull()).drop("n")
-    rows, _ = save_table(rows, "shard-links")
+    links, _ = save_table(shared_links(rows), "shard-links")
+    strongest = links.groupBy("row").agg(F.max(F.struct("weight", "link"))["link"].alias("link"))
+    rows = rows.drop("keys").join(strongest, "row", "left").withColumn("linked", F.col("link").isNotNull())
+    rows, _ = save_table(rows, "shard-linked-rows")
     total = float(rows.agg(F.sum("size")).first()[0] or 0)
     mean = total / shards
     large = F.col("size") > mean * LARGE_PART
@@ -142,9 +201,9 @@ def balanced_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", te
     held = sum(r["n"] for r in sums if r["linked"])
     small = sum(r["n"] for r in sums if not r["linked"] and not r["large"])
 
-    start = rows.where("linked").drop("linked").withColumn("shard", _cell(F.col("row"), shards, "start"))
+    start = _start(rows.where("linked").drop("linked"), shards, mean)
     capacity = (held + 0.8 * small) / shards  # the rest evens out the sizes
-    placed = propagate_labels(start, shards, capacity)
+    placed = propagate_labels(start, links, shards, capacity)
     placed, _ = save_table(_admitted(placed, "shard", dict.fromkeys(range(shards), capacity)), "shard-linked")
     free = rows.where("NOT linked").drop("linked").unionByName(placed.where("NOT fits").drop("fits", "shard"))
     fixed = placed.where("fits").drop("fits").unionByName(_place_large(free.where(large), shards), allowMissingColumns=True)

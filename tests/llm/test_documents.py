@@ -165,6 +165,32 @@ def test_shards_are_even_and_hold_groups_together(spark, docs, empty):
     assert balanced_shards(empty).count() == 0
 
 
+def test_shards_hold_linked_texts_together(spark):
+    rng = random.Random(5)
+    passages = [words(60, rng) for _ in range(100)]
+    rows = []
+    for i in range(1200):
+        text = list(passages[i % 100]) if i % 3 else words(80, rng)
+        if i % 3 == 1:
+            text[rng.randrange(60)] = "changed"
+        if i % 3 == 2:
+            text = words(20, rng) + text + words(20, rng)
+        rows.append((i, " ".join(text), [i % 7 * 1000 + i % 2, i]))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, keys array<bigint>")
+
+    def apart(placed, key):
+        """Share of linked rows outside the shard that holds most of their group."""
+        groups = {}
+        for r in placed.collect():
+            if key(r["doc_id"]) is not None:
+                groups.setdefault(key(r["doc_id"]), Counter())[r["shard"]] += 1
+        return 1 - sum(max(g.values()) for g in groups.values()) / sum(sum(g.values()) for g in groups.values())
+
+    assert apart(balanced_shards(frame, shards=4), lambda i: i % 100 if i % 3 else None) < 0.1
+    by_keys = balanced_shards(frame, shards=2, links=frame["keys"])
+    assert apart(by_keys, lambda i: i % 14) < 0.2 and by_keys.count() == 1200
+
+
 def test_leaks(spark, docs, empty):
     reworded = PASSAGE.split()
     reworded[10], reworded[30] = "other", "words"
