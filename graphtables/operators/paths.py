@@ -77,14 +77,17 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
     return state.select(ID, value)
 
 
-def hop_counts(vertices: DataFrame, edges: DataFrame, source, max_iter: int = 1000,
+def hop_counts(vertices: DataFrame, edges: DataFrame, source, max_iter: int | None = None,
                state_dir: str | None = None) -> DataFrame:
     """``id, hops``: fewest directed edges from ``source``; +Infinity when unreachable.
 
     Written as a vertex program for ``pregel``: the source holds 0, each edge
     offers its source's value plus one when that improves the destination,
-    and a vertex keeps the minimum.
+    and a vertex keeps the minimum.  Without ``max_iter`` there may be as many
+    rounds as vertices, which is enough for any path.
     """
+    if max_iter is None:
+        max_iter = vertices.count()
     start = vertices.select(ID, F.when(F.col(ID) == F.lit(source), F.lit(0.0))
                             .otherwise(F.lit(INF)).alias("hops"))
     result = pregel(

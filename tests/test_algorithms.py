@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from graphtables.operators import paths
 from graphtables.operators.components import connected_components
 from graphtables.operators.iteration import NotConvergedError
 from graphtables.operators.pagerank import pagerank
@@ -118,6 +119,12 @@ def test_masked_components_hidden_bridge(spark, tmp_path):
     assert got == {1: 0, 2: 0}
 
 
+def test_hop_counts_reach_the_end_of_long_paths(spark, monkeypatch):
+    monkeypatch.setattr(paths, "pregel", lambda *_, max_iter, **__: max_iter)
+    v = spark.range(1500)
+    assert hop_counts(v, v.selectExpr("id AS src", "id + 1 AS dst"), 0) >= 1500  # rounds allowed
+
+
 def test_hop_counts_and_distances(spark):
     v, e = graph(spark, SOCIAL)
     hops = as_dict(hop_counts(v, e, 5), "id", "hops")
