@@ -16,6 +16,7 @@ from graphtables.llm.repeated_text import remove_repeated_text
 from graphtables.llm.sharding import balanced_shards
 from graphtables.llm.similar_texts import link_similar_texts
 from graphtables.llm.toxicity import score_toxicity, train_toxicity
+from graphtables.llm.whitening import whiten
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +122,25 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """One row per vector (of whole numbers) and component: its whitened value there,
+    with the vector's squared distance from the mean, scaled to whole numbers (null
+    where it exceeds a long), and how good the whitening is."""
+    rows, fitted = whiten(vectors)
+    sums = F.array(*[F.lit(int(s)) for s in fitted.sums]).cast("array<bigint>")
+    n = F.lit(fitted.rows).cast("bigint")
+
+    def square(x, s):
+        gap = F.try_subtract(F.try_multiply(n, x.cast("bigint")), s)
+        return F.try_multiply(gap, gap)
+
+    squares = F.zip_with("vector", sums, square)
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, x))
+    explained = F.array(*[F.lit(None if e != e else float(e)) for e in fitted.explained]).cast("array<double>")
+    return (rows.withColumn("deviation", deviation)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(fitted.identity_error).cast("double").alias("identity_error")))
