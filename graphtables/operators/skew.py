@@ -93,6 +93,27 @@ def join_split_hot(big: DataFrame, small: DataFrame, big_key: str, small_key: st
     return finish(hot_part.unionByName(rest))
 
 
+def join_popular(rows: DataFrame, lookup: DataFrame, key: str, uses: str, share: float = 0.001) -> DataFrame:
+    """``rows`` left-joined with ``lookup``, which has one row per ``key``.
+
+    ``lookup``'s column ``uses`` tells how many of ``rows`` each key will meet.
+    Keys used by more than ``share`` of them, so fewer than ``1 / share`` keys, are
+    broadcast; the rows that found theirs are then dealt evenly by a salt which
+    no other key has, so no task receives all rows of a key.  ``uses`` and ``key``
+    must not be null; ``uses`` is dropped.
+    """
+    total = lookup.agg(F.sum(uses)).first()[0] or 0
+    values = [c for c in lookup.columns if c not in (key, uses)]
+    packed = lookup.select(key, uses, F.struct(*values).alias("__found"))
+    popular = packed.where(F.col(uses) > share * total).select(key, F.col("__found").alias("__popular"))
+    spread = 1 + F.pmod(F.xxhash64(*[c for c in rows.columns if c != key]), F.lit(1 << 16))
+    salted = (rows.join(F.broadcast(popular), key, "left")
+              .withColumn("__salt", F.when(F.col("__popular").isNull(), 0).otherwise(spread)))
+    joined = salted.join(packed.drop(uses).withColumn("__salt", F.lit(0)), [key, "__salt"], "left")
+    found = F.coalesce("__popular", "__found")
+    return joined.select(*rows.columns, *[found[c].alias(c) for c in values if c not in rows.columns])
+
+
 class EdgeIndex:
     """An edge table hash-partitioned on ``key`` for joins with a per-vertex frontier.
 

@@ -3,7 +3,7 @@ give the same results when every large key is forced onto the split path."""
 
 import pytest
 
-from graphtables.operators.skew import join_split_hot
+from graphtables.operators.skew import join_popular, join_split_hot
 from graphtables.plans import member_graph as mg
 from graphtables.plans import rdf_jobs as rj
 from tests.conftest import assert_same
@@ -49,3 +49,13 @@ def test_components_with_forced_split(forced, data_dir):
         forced.conf.unset(f"graphtables.skew.{k}")
     want = {r.id: r.component for r in mg.connected_components_job(forced, data_dir).collect()}
     assert got == want
+
+
+def test_join_popular_equals_plain_join(spark):
+    rows = spark.range(5000).selectExpr("id AS row", "IF(id % 3 = 0, 7, id % 900) AS k", "IF(id % 2 = 0, 'x', NULL) AS v")
+    uses = rows.groupBy("k").count().where("k % 5 <> 0")
+    lookup = uses.selectExpr("k", "count AS uses", "k * 2 AS double", "IF(k = 7, NULL, 'a') AS maybe")
+    got = join_popular(rows, lookup, "k", "uses", share=0.01)
+    expected = rows.join(lookup.drop("uses"), "k", "left").select("row", "k", "v", "double", "maybe")
+    assert got.columns == expected.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
