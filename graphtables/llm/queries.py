@@ -15,6 +15,7 @@ from graphtables.llm.quality import grade_documents, train_grader
 from graphtables.llm.repeated_text import remove_repeated_text
 from graphtables.llm.sharding import balanced_shards
 from graphtables.llm.similar_texts import link_similar_texts
+from graphtables.llm.similar_vectors import link_similar_vectors
 from graphtables.llm.toxicity import score_toxicity, train_toxicity
 from graphtables.llm.whitening import whiten
 
@@ -144,3 +145,9 @@ def whitened_components(vectors: DataFrame) -> DataFrame:
             .select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("place")).alias("explained"),
                     F.lit(fitted.identity_error).cast("double").alias("identity_error")))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with the group of near copies it belongs to: linked vectors
+    have a cosine of 0.95 or more."""
+    return link_similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.95)
