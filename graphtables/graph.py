@@ -93,7 +93,8 @@ class Graph:
         if vertex_cond is not None:
             v = v.where(vertex_cond)
             keep = v.select(ID)
-            e = join_split_hot(join_split_hot(e, keep, SRC, ID, "left_semi"), keep, DST, ID, "left_semi")
+            from_kept = join_split_hot(e, keep, SRC, ID, "left_semi")
+            e = join_split_hot(from_kept, keep, DST, ID, "left_semi", counted=e)
         if triplet_cond is not None:
             t = triplets(v, e)
             e = t.where(triplet_cond).select(*e.columns)
@@ -216,5 +217,5 @@ def triplets(vertices: DataFrame, edges: DataFrame, src_attrs: list[str] | None
         out = join_split_hot(out, s, SRC, "__s", "left")
     if dst_attrs:
         d = vertices.select(F.col(ID).alias("__d"), *[F.col(a).alias(f"dst_{a}") for a in dst_attrs])
-        out = join_split_hot(out, d, DST, "__d", "left")
+        out = join_split_hot(out, d, DST, "__d", "left", counted=edges)
     return out

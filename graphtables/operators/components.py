@@ -10,7 +10,7 @@ Beyond* (SoCC 2014).  Edges are kept as undirected pairs ``(x, y)`` with
 
 Both steps are an aggregate (combined map-side, so a hub's rows never meet in
 one task before the shuffle) and a join of pairs with one row per vertex, which
-``join_split_hot`` serves by broadcast when a star centre becomes a hot key.  The number of
+``join_split_hot`` deals over several tasks when a star centre becomes a hot key.  The number of
 rounds grows with the logarithm of the component size rather than with its
 diameter.  At the fixed point every component is a star around its smallest
 vertex, which labels it.
@@ -42,12 +42,13 @@ def _large_star(pairs: DataFrame) -> DataFrame:
             .groupBy("x", "y").agg(F.max("ls").alias("ls")))
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
+def _small_star(pairs: DataFrame, before: DataFrame) -> DataFrame:
     """``x, y, ss, ls``: the small-star step; ``ss`` marks new pairs, and ``ls``
     carries the large-star flags of the pairs each output row came from (every
-    input pair yields at least one output row, so none is lost)."""
+    input pair yields at least one output row, so none is lost).  ``before`` has
+    the saved pairs from before the large-star step, which adds none to any ``x``."""
     mins = pairs.groupBy(F.col("x").alias("u")).agg(F.min("y").alias("m"))
-    joined = join_split_hot(pairs, mins, "x", "u", "inner")
+    joined = join_split_hot(pairs, mins, "x", "u", "inner", counted=before)
     moved = joined.where(F.col("y") != F.col("m")).select(
         F.col("y").alias("x"), F.col("m").alias("y"), F.lit(True).alias("ss"), "ls")
     kept = joined.select("x", F.col("m").alias("y"), F.lit(False).alias("ss"), "ls")
@@ -55,6 +56,11 @@ def _small_star(pairs: DataFrame) -> DataFrame:
             .agg(F.max("ss").alias("ss"), F.max("ls").alias("ls")))
 
 
+def star_round(pairs: DataFrame) -> DataFrame:
+    """One round: the large-star step, then the small-star step."""
+    return _small_star(_large_star(pairs), pairs)
+
+
 def component_pairs(edges: DataFrame, max_iter: int = 200, state_dir: str | None = None) -> DataFrame:
     """``x, y``: every vertex ``x`` that is not the smallest of its component,
     with ``y``, that smallest id.  Vertices absent from the result label
@@ -69,7 +75,7 @@ def component_pairs(edges: DataFrame, max_iter: int = 200, state_dir: str | None
     pairs = rounds.save(0, undirected_pairs(edges))
     watch = {"ss": F.count_if(F.col("ss")), "ls": F.count_if(F.col("ls"))}
     for n in range(1, max_iter + 1):
-        pairs = rounds.save(n, _small_star(_large_star(pairs.select("x", "y"))), watch)
+        pairs = rounds.save(n, star_round(pairs.select("x", "y")), watch)
         if rounds.metrics["ss"] == 0 and rounds.metrics["ls"] == 0:
             rounds.cleanup()
             return pairs.select("x", "y")

@@ -54,31 +54,32 @@ def term_dictionary(triples: DataFrame, start: int = 0) -> DataFrame:
     return number_by_order(first, "pos", "id", start).select("id", F.col("term").alias("iri"))
 
 
-def lookup_ids(df: DataFrame, column: str, dictionary: DataFrame, out: str) -> DataFrame:
+def lookup_ids(df: DataFrame, column: str, dictionary: DataFrame, out: str,
+               counted: DataFrame | None = None) -> DataFrame:
     """``df`` with ``out``, the dictionary id of ``column`` (inner join).
 
-    Terms owning a large share of the rows (predicates above all) are looked
-    up in a broadcast slice of the dictionary; see ``join_split_hot``.
+    The rows of terms that own a large share of them (predicates above all) are
+    dealt over several tasks; see ``join_split_hot``, also for ``counted``.
     """
     d = dictionary.select(F.col("iri").alias("__k"), F.col("id").alias(out))
-    return join_split_hot(df, d, column, "__k")
+    return join_split_hot(df, d, column, "__k", counted=counted)
 
 
 def object_edges(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``file_name, line_no, src, dst, predicate_id, predicate`` per term-object triple."""
-    t = triples.where(is_term_object()).select("file_name", "line_no", "subject", "predicate", "object")
-    t = lookup_ids(t, "subject", dictionary, "src")
-    t = lookup_ids(t, "object", dictionary, "dst")
-    t = lookup_ids(t, "predicate", dictionary, "predicate_id")
+    rows = triples.where(is_term_object()).select("file_name", "line_no", "subject", "predicate", "object")
+    t = lookup_ids(rows, "subject", dictionary, "src")
+    t = lookup_ids(t, "object", dictionary, "dst", rows)
+    t = lookup_ids(t, "predicate", dictionary, "predicate_id", rows)
     return t.select("file_name", "line_no", "src", "dst", "predicate_id", "predicate")
 
 
 def literal_properties(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``file_name, line_no, subject_id, predicate_id, value, lang, datatype`` per literal triple."""
-    t = triples.where(F.col("object_kind") == "literal").select(
+    rows = triples.where(F.col("object_kind") == "literal").select(
         "file_name", "line_no", "subject", "predicate", F.col("object").alias("value"), "lang", "datatype")
-    t = lookup_ids(t, "subject", dictionary, "subject_id")
-    t = lookup_ids(t, "predicate", dictionary, "predicate_id")
+    t = lookup_ids(rows, "subject", dictionary, "subject_id")
+    t = lookup_ids(t, "predicate", dictionary, "predicate_id", rows)
     return t.select("file_name", "line_no", "subject_id", "predicate_id", "value", "lang", "datatype")
 
 

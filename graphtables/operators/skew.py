@@ -21,6 +21,7 @@ DEFAULT_HOT_SHARE = 0.002
 DEFAULT_HOT_MIN_ROWS = 200_000
 # Below this estimated size a whole table fits one task, so no key can be hot.
 DEFAULT_SKEW_MIN_BYTES = 256 * 1024 * 1024
+SALTS = 64  # tasks that share the rows of a hot key in a join
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, total: int,
@@ -58,39 +59,42 @@ def _setting(df: DataFrame, name: str, default, cast):
 
 def join_split_hot(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
                    hot_share: float | None = None, hot_min_rows: int | None = None,
-                   min_bytes: int | None = None) -> DataFrame:
+                   min_bytes: int | None = None, counted: DataFrame | None = None) -> DataFrame:
     """``big`` joined with ``small`` (one row per key) on ``big_key = small_key``.
 
-    When ``big`` is large enough to matter, keys owning at least
-    ``max(hot_min_rows, hot_share * rows)`` of its rows are found with one
-    map-side-combined count; their rows of ``small`` (at most
-    ``1 / hot_share``, one per key) are broadcast to them, and every other key
-    goes through the usual shuffled join, so no task receives a hot key's
-    rows.  ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    The ``small_key`` column is dropped from the result.  Unset thresholds
+    Keys owning at least ``max(hot_min_rows, hot_share * rows)`` rows are dealt
+    over ``SALTS`` tasks: their rows get a salt, and their rows of ``small`` (at
+    most ``1 / hot_share``, one per key) are repeated for each salt.  It is one
+    join either way, which reads each input once.  ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.  The ``small_key`` column is dropped.
+
+    The keys are found with one map-side-combined count over ``counted``: a table
+    with the same ``big_key``s in at least as many rows, so that a joined ``big``
+    need not be computed twice (``big`` itself when not given).  It is left out when
+    the inputs are so small that one task can take them whole.  Unset thresholds
     come from the session settings ``graphtables.skew.hotShare``,
     ``graphtables.skew.hotMinRows`` and ``graphtables.skew.minBytes``.
     """
     hot_share = _setting(big, "hotShare", DEFAULT_HOT_SHARE, float) if hot_share is None else hot_share
     hot_min_rows = _setting(big, "hotMinRows", DEFAULT_HOT_MIN_ROWS, int) if hot_min_rows is None else hot_min_rows
     min_bytes = _setting(big, "minBytes", DEFAULT_SKEW_MIN_BYTES, int) if min_bytes is None else min_bytes
+    counted = big if counted is None else counted
     s = small.withColumnRenamed(small_key, "__k")
     cond = F.col(big_key) == F.col("__k")
-
-    def finish(df):
-        return df.drop("__k") if how in ("inner", "left") else df
-
-    if input_bytes(big) < min_bytes:
-        return finish(big.join(s, cond, how))
-    counts = big.groupBy(big_key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).collect()[0][0] or 0
-    hot = hot_keys(counts.where(F.col(big_key).isNotNull()), big_key, "__n", total, hot_share, hot_min_rows)
-    if not hot:
-        return finish(big.join(s, cond, how))
-    big_hot = F.col(big_key).isin(hot)
-    hot_part = big.where(big_hot).join(F.broadcast(s.where(F.col("__k").isin(hot))), cond, how)
-    rest = big.where(~F.coalesce(big_hot, F.lit(False))).join(s.where(~F.col("__k").isin(hot)), cond, how)
-    return finish(hot_part.unionByName(rest))
+    hot = []
+    if input_bytes(counted) >= min_bytes:
+        counts = counted.groupBy(big_key).agg(F.count(F.lit(1)).alias("__n"))
+        total = counts.agg(F.sum("__n")).collect()[0][0] or 0
+        hot = hot_keys(counts.where(F.col(big_key).isNotNull()), big_key, "__n", total, hot_share, hot_min_rows)
+    if hot:
+        others = [c for c, kind in big.dtypes if c != big_key and "map<" not in kind] or [big_key]
+        dealt = F.pmod(F.xxhash64(*others), F.lit(SALTS)).cast("int")
+        spread = F.col(big_key).isNull() | F.col(big_key).isin(hot)
+        every = F.when(F.col("__k").isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+        big = big.withColumn("__salt", F.when(spread, dealt).otherwise(0))
+        s = s.withColumn("__small_salt", F.explode(every))
+        cond = cond & (F.col("__salt") == F.col("__small_salt"))
+    return big.join(s, cond, how).drop("__k", "__salt", "__small_salt")
 
 
 def join_popular(rows: DataFrame, lookup: DataFrame, key: str, uses: str, share: float = 0.001) -> DataFrame:

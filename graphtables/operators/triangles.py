@@ -35,7 +35,7 @@ def _oriented(pairs: DataFrame) -> DataFrame:
     deg = ends.groupBy(ID).agg(F.count(F.lit(1)).alias("d"))
     da = deg.select(F.col(ID).alias("__a"), F.col("d").alias("da"))
     db = deg.select(F.col(ID).alias("__b"), F.col("d").alias("db"))
-    j = join_split_hot(join_split_hot(pairs, da, "a", "__a"), db, "b", "__b")
+    j = join_split_hot(join_split_hot(pairs, da, "a", "__a"), db, "b", "__b", counted=pairs)
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     return j.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
                     F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
@@ -52,7 +52,7 @@ def triangles_per_edge(edges: DataFrame) -> DataFrame:
     pairs = adj.select("u", F.explode("nu").alias("v"), "nu")
     av = adj.select(F.col("u").alias("__v"), F.col("nu").alias("nv"))
     # A hot v has degree >= hot_share * |E|, so at most 2 / hot_share vertices
-    # rank above it and its list is that short: broadcasting hot rows is bounded.
+    # rank above it and its list is that short: repeating hot rows is bounded.
     return (join_split_hot(pairs, av, "v", "__v")
             .select("u", "v", F.array_intersect("nu", "nv").alias("common"))
             .where(F.size("common") > 0))

@@ -29,7 +29,7 @@ def relation_lines(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE)
     e = T.follows(spark, data_dir).select("follow_id", "src", "dst", "rel")
     s = names.select(F.col("id").alias("__s"), F.col("username").alias("src_name"))
     d = names.select(F.col("id").alias("__d"), F.col("username").alias("dst_name"))
-    t = join_split_hot(join_split_hot(e, s, "src", "__s"), d, "dst", "__d")
+    t = join_split_hot(join_split_hot(e, s, "src", "__s"), d, "dst", "__d", counted=e)
     return rdf.edge_lines(t, base).select("follow_id", "line")
 
 

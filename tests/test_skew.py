@@ -3,6 +3,7 @@ give the same results when every large key is forced onto the split path."""
 
 import pytest
 
+from graphtables.operators.components import star_round, undirected_pairs
 from graphtables.operators.skew import join_popular, join_split_hot
 from graphtables.plans import member_graph as mg
 from graphtables.plans import rdf_jobs as rj
@@ -43,6 +44,21 @@ def test_jobs_with_forced_split(forced, data_dir, job, sql):
     assert_same(job(forced, data_dir), data_dir, sql)
 
 
+def scans(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+
+@pytest.mark.parametrize("job", [
+    mg.triplets_job, mg.subgraph_by_vertex, rj.rdf_object_edges,
+    lambda spark, data_dir: star_round(undirected_pairs(mg.T.follow_events(spark, data_dir))),
+], ids=["triplets", "subgraph", "rdf_edges", "components_round"])
+def test_hot_keys_add_no_scans(spark, data_dir, request, job):
+    plain = scans(job(spark, data_dir))
+    dealt = job(request.getfixturevalue("forced"), data_dir)
+    assert "__salt" in dealt._jdf.queryExecution().analyzed().toString()
+    assert scans(dealt) == plain > 0
+
+
 def test_components_with_forced_split(forced, data_dir):
     got = {r.id: r.component for r in mg.connected_components_job(forced, data_dir).collect()}
     for k in ("hotShare", "hotMinRows", "minBytes"):
