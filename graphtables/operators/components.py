@@ -68,13 +68,14 @@ def component_pairs(edges: DataFrame, max_iter: int = 200, state_dir: str | None
 
     One table is written per round (large-star then small-star in one plan);
     the counts of pairs either step changed are observed during that write,
-    and the loop ends when both are zero.
+    and the loop ends when both are zero.  With the ``state_dir`` of a stopped
+    run over the same edges it goes on after that run's last round.
     """
     spark = edges.sparkSession
     rounds = RoundState(spark, "components", state_dir)
-    pairs = rounds.save(0, undirected_pairs(edges))
+    done, pairs = rounds.begin(undirected_pairs(edges), inputs={"edges": edges.select(SRC, DST)})
     watch = {"ss": F.count_if(F.col("ss")), "ls": F.count_if(F.col("ls"))}
-    for n in range(1, max_iter + 1):
+    for n in range(done + 1, done + max_iter + 1):
         pairs = rounds.save(n, star_round(pairs.select("x", "y")), watch)
         if rounds.metrics["ss"] == 0 and rounds.metrics["ls"] == 0:
             rounds.cleanup()

@@ -15,10 +15,12 @@ messages shuffled by destination, without moving the state again.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from graphtables.config import fresh_state_dir
 
@@ -27,6 +29,17 @@ class NotConvergedError(RuntimeError):
     """An iterative job reached its round limit while still changing."""
 
 
+class ForeignStateError(ValueError):
+    """A state folder was saved for other inputs or settings."""
+
+
+def fingerprint(df: DataFrame) -> str:
+    """The number of rows and the sum of their hashes: the same for the same rows in any order."""
+    total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    count, hashes = df.agg(F.count(F.lit(1)), total).first()
+    return f"{count}:{hashes}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,6 +96,7 @@ class RoundState:
     def __init__(self, spark: SparkSession, name: str, state_dir: str | None = None,
                  bucket_by: str | None = None, buckets: int | None = None):
         self.spark = spark
+        self._named = state_dir is not None
         self.state_dir = (state_dir or fresh_state_dir(spark, name)).rstrip("/")
         self.bucket_by = bucket_by
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,6 +104,34 @@ class RoundState:
         self._written: list[tuple[str, str | None]] = []
         self.metrics: dict = {}
 
+    def begin(self, first: DataFrame, observe: dict[str, Column] | None = None,
+              inputs: dict[str, DataFrame] | None = None, **settings) -> tuple[int, DataFrame]:
+        """The newest complete round of an earlier run in this folder, or else round 0, ``first``.
+
+        A manifest beside the rounds holds a fingerprint of each input and the
+        settings that the result depends on.  State saved for others, or without
+        a manifest, raises ``ForeignStateError``.
+        """
+        if not self._named:
+            return 0, self.save(0, first, observe)
+        wanted = {"settings": settings, "inputs": {k: fingerprint(df) for k, df in (inputs or {}).items()}}
+        manifest = f"{self.state_dir}/manifest"
+        fs, path = _fs(self.spark, f"{manifest}/_SUCCESS")
+        found = self.latest()
+        if fs.exists(path):
+            saved = json.loads(self.spark.read.text(manifest, wholetext=True).first()[0])
+            if saved != json.loads(json.dumps(wanted)):
+                raise ForeignStateError(f"{self.state_dir} was saved for {saved}, not for {wanted}")
+        elif found:
+            raise ForeignStateError(f"{self.state_dir} holds rounds without a manifest")
+        else:
+            self.spark.createDataFrame([(json.dumps(wanted),)], "value string").coalesce(1).write.mode("overwrite").text(manifest)
+        if found is None:
+            return 0, self.save(0, first, observe)
+        if observe:
+            self.metrics = found[1].agg(*[c.alias(k) for k, c in observe.items()]).first().asDict()
+        return found
+
     def _round_path(self, n: int) -> str:
         suffix = f"-b{self.buckets}" if self.bucket_by else ""
         return f"{self.state_dir}/round-{n:06d}{suffix}"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.operators.degrees import out_degrees
-from graphtables.operators.iteration import NotConvergedError, RoundState, delete_path, is_empty, save_table
+from graphtables.operators.iteration import NotConvergedError, RoundState, delete_path, save_table
 from graphtables.operators.skew import DEFAULT_HOT_MIN_ROWS, DEFAULT_HOT_SHARE, EdgeIndex, hot_keys
 
 ID, SRC, DST = "id", "src", "dst"
@@ -29,7 +29,8 @@ ID, SRC, DST = "id", "src", "dst"
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
              max_iter: int = 500, state_dir: str | None = None, rescale: bool = False,
              hot_share: float = DEFAULT_HOT_SHARE,
-             hot_min_rows: int = DEFAULT_HOT_MIN_ROWS, bucket_state: bool = False) -> DataFrame:
+             hot_min_rows: int = DEFAULT_HOT_MIN_ROWS, bucket_state: bool = False,
+             stop_after: int | None = None) -> DataFrame:
     """``id, rank`` for every row of ``vertices`` (column ``id``).
 
     With ``bucket_state`` each round's state is kept as a table bucketed by id,
@@ -38,8 +39,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     broadcast small frontiers.
 
     Edges whose endpoints are not vertices should not be passed in.  With
-    ``state_dir`` pointing at the folder of a stopped run (same inputs), the
-    run resumes at its last complete round.  Raises ``NotConvergedError`` when
+    ``state_dir`` pointing at the folder of a stopped run, the run resumes after
+    its last complete round; a folder saved for other inputs, another tolerance
+    or reset raises ``ForeignStateError``.  ``stop_after`` ends the run after that
+    round, counted from the first run's start, with the ranks reached by then; the
+    rounds saved so far stay, so a later call can go on.  Raises ``NotConvergedError`` when
     messages still flow after ``max_iter`` rounds.
     """
     spark = edges.sparkSession
@@ -49,25 +53,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     rounds = RoundState(spark, "pagerank", state_dir, bucket_by=ID if bucket_state else None)
     is_active = (F.col("delta") > tol) & (F.col("out_degree") > 0)
     watch = {"active": F.count_if(is_active)}
-    resumed = rounds.latest()
-    if resumed is None:
-        initial = (vertices.select(ID).join(od, ID, "left")
-                   .select(ID, F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
-                           F.lit(reset).cast("double").alias("rank"),
-                           F.lit(reset).cast("double").alias("delta")))
-        n, state = 0, rounds.save(0, initial, watch)
-        active_count = rounds.metrics["active"]
-    else:
-        n, state = resumed
-        active_count = 0 if is_empty(state.where(is_active)) else 1
+    initial = (vertices.select(ID).join(od, ID, "left")
+               .select(ID, F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
+                       F.lit(reset).cast("double").alias("rank"),
+                       F.lit(reset).cast("double").alias("delta")))
+    n, state = rounds.begin(initial, watch, {"vertices": vertices.select(ID), "edges": e}, tol=tol, reset=reset)
 
     total = state.agg(F.sum("out_degree")).collect()[0][0] or 0
     hot = hot_keys(state, ID, "out_degree", total, hot_share, hot_min_rows)
     index = EdgeIndex(e, SRC, hot)
 
-    while True:
-        if active_count == 0:
-            break
+    while rounds.metrics["active"] and (stop_after is None or n < stop_after):
         active = state.where(is_active).select(ID, (F.col("delta") / F.col("out_degree")).alias("msg"))
         if n >= max_iter:
             raise NotConvergedError(f"PageRank still sending after {max_iter} rounds (tol={tol})")
@@ -81,7 +77,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
                        F.col("__d").alias("delta")))
         n += 1
         state = rounds.save(n, nxt, watch)
-        active_count = rounds.metrics["active"]
     rounds.cleanup()
     index.cleanup()
     delete_path(spark, saved)

@@ -10,12 +10,13 @@ returning values that are still changing when it reaches ``max_iter``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.operators.iteration import NotConvergedError, RoundState, delete_path, save_table
-from graphtables.operators.skew import EdgeIndex
+from graphtables.operators.skew import EdgeIndex, join_split_hot
 
 ID, SRC, DST = "id", "src", "dst"
 INF = float("inf")
@@ -23,45 +24,69 @@ INF = float("inf")
 
 def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
            vprog: Callable[[Column, Column], Column],
-           send_msg: Callable[[Column, Column, Column], Column],
+           send_msg: Callable[[Column, Column, Column], Column] | None,
            merge_msg: Callable[[Column], Column],
            max_iter: int = 1000, value: str = "value",
-           state_dir: str | None = None) -> DataFrame:
+           state_dir: str | None = None,
+           send_back: Callable[[Column, Column, Column], Column] | None = None,
+           active: str = "either") -> DataFrame:
     """Run a user's vertex program to a fixed point.
 
     ``vertices`` has ``id`` and a ``value`` column; ``edges`` has ``src``, ``dst``
     and any attributes.  ``vprog(value, msg)`` gives a vertex's new value; it
     runs once on every vertex with ``initial_msg`` and afterwards on vertices
-    that received messages.  ``send_msg(src, edge, dst)`` gets three struct
-    columns (each endpoint's ``id`` and ``value``, and the edge's columns) and
-    returns the message for ``dst``, or NULL to send nothing; it runs on the
-    out-edges of vertices that received a message in the previous round
-    (every vertex before the first round).  ``merge_msg`` is an aggregate over
-    the message column, such as ``F.min``; it must be commutative and
-    associative.  Returns ``id, value``.
+    that received messages.
+
+    ``send_msg(src, edge, dst)`` gets three struct columns (each endpoint's ``id``
+    and ``value``, and the edge's columns) and returns the message for ``dst``, or
+    NULL to send nothing; ``send_back``, called alike, returns the one for ``src``.
+    Both run on the edges of vertices that received a message in the previous
+    round (of all vertices before the first): edges with such a vertex at
+    ``either`` end, or only at their source (``out``) or destination (``in``) when
+    ``active`` says that no other edge can have anything new to send.
+
+    ``merge_msg`` is an aggregate over the message column, such as ``F.min``; it
+    must be commutative and associative.  A program that still sends after
+    ``max_iter`` rounds raises ``NotConvergedError``.  With the ``state_dir`` of a
+    stopped run of the same program on the same graph, the run resumes after its
+    last round.  Returns ``id, value``.
     """
+    if active not in ("either", "out", "in"):
+        raise ValueError(f"active must be 'either', 'out' or 'in', not {active!r}")
     spark = edges.sparkSession
     rounds = RoundState(spark, "pregel", state_dir)
     watch = {"active": F.count_if(F.col("__active"))}
-    state = rounds.save(0, vertices.select(ID, vprog(F.col(value), initial_msg).alias(value),
-                                           F.lit(True).alias("__active")), watch)
     edge_cols = [c for c in edges.columns if c not in (SRC, DST)]
     saved_edges, saved = save_table(edges, "pregel-edges")
-    index = EdgeIndex.build(saved_edges, SRC)
-    n = 0
-    while True:
-        if rounds.metrics["active"] == 0:
-            break
-        active = state.where("__active").select(ID, F.col(value).alias("__sv"))
+    first = vertices.select(ID, vprog(F.col(value), initial_msg).alias(value), F.lit(True).alias("__active"))
+    n, state = rounds.begin(first, watch, {"vertices": vertices.select(ID, value), "edges": saved_edges}, active=active)
+    by_src, by_dst = EdgeIndex.build(saved_edges, SRC), EdgeIndex.build(saved_edges, DST)
+
+    def reached(received: DataFrame) -> DataFrame:
+        """Edges to look at, with both endpoints' values ``__sv`` and ``__dv``."""
+        ends = state.select(F.col(ID).alias("__end"), F.col(value).alias("__v"), F.col("__active").alias("__got"))
+        parts = []
+        if active != "in":
+            out = join_split_hot(by_src.join(received.withColumnRenamed("__v", "__sv"), ID),
+                                 ends.withColumnRenamed("__v", "__dv"), DST, "__end", hot=by_dst.hot)
+            parts.append(out)
+        if active == "in" or (active == "either" and n > 0):  # at first all sources are active
+            back = join_split_hot(by_dst.join(received.withColumnRenamed("__v", "__dv"), ID),
+                                  ends.withColumnRenamed("__v", "__sv"), SRC, "__end", hot=by_src.hot)
+            parts.append(back.where(~F.col("__got")) if parts else back)
+        columns = [*saved_edges.columns, "__sv", "__dv"]
+        return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
+
+    while rounds.metrics["active"]:
         if n >= max_iter:
             raise NotConvergedError(f"Pregel still sending messages after {max_iter} rounds")
-        cand = index.join(active, ID)
-        dst_state = state.select(F.col(ID).alias("__d"), F.col(value).alias("__dv"))
-        cand = cand.join(dst_state, cand[DST] == dst_state["__d"], "inner")
-        src_s = F.struct(F.col(SRC).alias(ID), F.col("__sv").alias(value))
-        dst_s = F.struct(F.col(DST).alias(ID), F.col("__dv").alias(value))
-        edge_s = F.struct(F.col(SRC), F.col(DST), *[F.col(c) for c in edge_cols])
-        msgs = (cand.select(F.col(DST).alias("__to"), send_msg(src_s, edge_s, dst_s).alias("__m"))
+        edge = reached(state.where("__active").select(ID, F.col(value).alias("__v")))
+        s = F.struct(F.col(SRC).alias(ID), F.col("__sv").alias(value))
+        d = F.struct(F.col(DST).alias(ID), F.col("__dv").alias(value))
+        e = F.struct(F.col(SRC), F.col(DST), *[F.col(c) for c in edge_cols])
+        sent = [F.struct(F.col(to).alias("__to"), send(s, e, d).alias("__m"))
+                for to, send in ((DST, send_msg), (SRC, send_back)) if send is not None]
+        msgs = (edge.select(F.explode(F.array(*sent)).alias("__sent")).select("__sent.*")
                 .where(F.col("__m").isNotNull())
                 .groupBy("__to").agg(merge_msg(F.col("__m")).alias("__m")))
         nxt = (state.join(msgs, state[ID] == msgs["__to"], "left")
@@ -72,7 +97,8 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
         n += 1
         state = rounds.save(n, nxt, watch)
     rounds.cleanup()
-    index.cleanup()
+    by_src.cleanup()
+    by_dst.cleanup()
     delete_path(spark, saved)
     return state.select(ID, value)
 
@@ -95,20 +121,53 @@ def hop_counts(vertices: DataFrame, edges: DataFrame, source, max_iter: int | No
         initial_msg=F.lit(INF),
         vprog=lambda v, m: F.least(v, m),
         send_msg=lambda s, e, d: F.when(s["hops"] + 1.0 < d["hops"], s["hops"] + 1.0),
-        merge_msg=F.min, max_iter=max_iter, value="hops", state_dir=state_dir)
+        merge_msg=F.min, max_iter=max_iter, value="hops", state_dir=state_dir, active="out")
     return result
 
 
+def mutual_reach(vertices: DataFrame, edges: DataFrame, source, max_iter: int | None = None,
+                 state_dir: str | None = None) -> DataFrame:
+    """``id, hops_from, hops_to``: fewest directed edges from ``source`` to each vertex,
+    and from it back to ``source``; +Infinity where no path exists.
+
+    One vertex program sends both ways: an edge offers its destination the
+    source's ``hops_from`` plus one, and its source the destination's ``hops_to``
+    plus one.  Without ``max_iter`` there may be as many rounds as vertices.
+    """
+    if max_iter is None:
+        max_iter = vertices.count()
+
+    def pair(hops_from, hops_to):
+        return F.struct(hops_from.alias("hops_from"), hops_to.alias("hops_to"))
+
+    far = F.lit(INF)
+    start = F.when(F.col(ID) == F.lit(source), 0.0).otherwise(far)
+    result = pregel(
+        vertices.select(ID, pair(start, start).alias("hops")), edges.select(SRC, DST),
+        initial_msg=pair(far, far),
+        vprog=lambda v, m: pair(F.least(v["hops_from"], m["hops_from"]), F.least(v["hops_to"], m["hops_to"])),
+        send_msg=lambda s, e, d: F.when(s["hops"]["hops_from"] + 1 < d["hops"]["hops_from"],
+                                        pair(s["hops"]["hops_from"] + 1, far)),
+        send_back=lambda s, e, d: F.when(d["hops"]["hops_to"] + 1 < s["hops"]["hops_to"],
+                                         pair(far, d["hops"]["hops_to"] + 1)),
+        merge_msg=lambda m: pair(F.min(m["hops_from"]), F.min(m["hops_to"])),
+        max_iter=max_iter, value="hops", state_dir=state_dir)
+    return result.select(ID, "hops.hops_from", "hops.hops_to")
+
+
 def shortest_distances(vertices: DataFrame, edges: DataFrame, source, weight: str = "weight",
-                       max_iter: int = 10_000, state_dir: str | None = None) -> DataFrame:
+                       max_iter: int | None = None, state_dir: str | None = None) -> DataFrame:
     """``id, distance``: least total ``weight`` of a directed path from ``source``.
 
     Edges with NULL weight cannot be travelled.  Unreachable vertices (all of
     them when ``source`` is not a vertex) get +Infinity.  Only vertices whose
     distance dropped in a round send in the next one, so a round costs the
-    frontier's out-edges.  Negative weights are allowed; a reachable negative
-    cycle keeps improving distances and ends in ``NotConvergedError``.
+    frontier's out-edges.  Negative weights are allowed.  Without ``max_iter`` there
+    may be as many rounds as vertices: more are needed only when a reachable
+    negative cycle keeps improving distances, which ends in ``NotConvergedError``.
     """
+    if max_iter is None:
+        max_iter = vertices.count()
     spark = edges.sparkSession
     e = (edges.where(F.col(weight).isNotNull())
          .select(SRC, DST, F.col(weight).cast("double").alias("__w")))
@@ -117,13 +176,10 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, source, weight: st
     rounds = RoundState(spark, "distances", state_dir)
     is_src = F.col(ID) == F.lit(source)
     watch = {"changed": F.count_if(F.col("__changed"))}
-    state = rounds.save(0, vertices.select(
-        ID, F.when(is_src, F.lit(0.0)).otherwise(F.lit(INF)).alias("distance"),
-        is_src.alias("__changed")), watch)
-    n = 0
-    while True:
-        if rounds.metrics["changed"] == 0:
-            break
+    first = vertices.select(ID, F.when(is_src, F.lit(0.0)).otherwise(F.lit(INF)).alias("distance"),
+                            is_src.alias("__changed"))
+    n, state = rounds.begin(first, watch, {"vertices": vertices.select(ID), "edges": saved_edges}, source=str(source))
+    while rounds.metrics["changed"]:
         frontier = state.where("__changed").select(ID, F.col("distance").alias("__sd"))
         if n >= max_iter:
             raise NotConvergedError(

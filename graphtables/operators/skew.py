@@ -59,7 +59,8 @@ def _setting(df: DataFrame, name: str, default, cast):
 
 def join_split_hot(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
                    hot_share: float | None = None, hot_min_rows: int | None = None,
-                   min_bytes: int | None = None, counted: DataFrame | None = None) -> DataFrame:
+                   min_bytes: int | None = None, counted: DataFrame | None = None,
+                   hot: list | None = None) -> DataFrame:
     """``big`` joined with ``small`` (one row per key) on ``big_key = small_key``.
 
     Keys owning at least ``max(hot_min_rows, hot_share * rows)`` rows are dealt
@@ -71,7 +72,8 @@ def join_split_hot(big: DataFrame, small: DataFrame, big_key: str, small_key: st
     The keys are found with one map-side-combined count over ``counted``: a table
     with the same ``big_key``s in at least as many rows, so that a joined ``big``
     need not be computed twice (``big`` itself when not given).  It is left out when
-    the inputs are so small that one task can take them whole.  Unset thresholds
+    the inputs are so small that one task can take them whole, and when the caller
+    knows the ``hot`` keys.  Unset thresholds
     come from the session settings ``graphtables.skew.hotShare``,
     ``graphtables.skew.hotMinRows`` and ``graphtables.skew.minBytes``.
     """
@@ -81,8 +83,7 @@ def join_split_hot(big: DataFrame, small: DataFrame, big_key: str, small_key: st
     counted = big if counted is None else counted
     s = small.withColumnRenamed(small_key, "__k")
     cond = F.col(big_key) == F.col("__k")
-    hot = []
-    if input_bytes(counted) >= min_bytes:
+    if hot is None and input_bytes(counted) >= min_bytes:
         counts = counted.groupBy(big_key).agg(F.count(F.lit(1)).alias("__n"))
         total = counts.agg(F.sum("__n")).collect()[0][0] or 0
         hot = hot_keys(counts.where(F.col(big_key).isNotNull()), big_key, "__n", total, hot_share, hot_min_rows)

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.config import output_dir
+from graphtables.config import fresh_state_dir, output_dir
 from graphtables.graph import Graph, triplets
 from graphtables.operators import degrees as deg
 from graphtables.operators.components import component_members, connected_components
 from graphtables.operators.iteration import save_table
 from graphtables.operators.messages import aggregate_messages, mean_in_neighbour, oldest_in_neighbour
 from graphtables.operators.pagerank import pagerank, top_k
-from graphtables.operators.paths import hop_counts, shortest_distances as _shortest
+from graphtables.operators.paths import hop_counts, mutual_reach, shortest_distances as _shortest
 from graphtables.operators.triangles import (approx_triangle_total as _approx_tri,
                                              clustering_coefficient as _cc, triangle_count as _tc)
 from graphtables.sources import tables as T
@@ -450,6 +450,27 @@ def pagerank_job(spark: SparkSession, data_dir: str, tol: float = 0.001,
     return pagerank(g.vertices, g.edges, tol=tol, state_dir=state_dir)
 
 
+def pagerank_resume(spark: SparkSession, data_dir: str, tol: float = 0.001, stop_after: int = 10) -> DataFrame:
+    """Ranks of a run that was stopped after ``stop_after`` rounds, and of a second run
+    that went on from its state folder.
+
+    The final ranks are compared with those of an uninterrupted run; a
+    difference beyond rounding raises ``RuntimeError``.
+    """
+    g = _ids_and_edges(spark, data_dir)
+    vertices, _ = save_table(g.vertices.select("id"), "rank-vertices")
+    edges, _ = save_table(g.edges.select("src", "dst"), "rank-edges")
+    state = fresh_state_dir(spark, "stopped-pagerank")
+    stopped = pagerank(vertices, edges, tol=tol, state_dir=state, stop_after=stop_after)
+    resumed = pagerank(vertices, edges, tol=tol, state_dir=state)
+    whole = pagerank(vertices, edges, tol=tol)
+    gap = F.abs(F.col("rank") - F.col("whole")) > 1e-9 * F.col("whole")
+    differ = resumed.join(whole.withColumnRenamed("rank", "whole"), "id", "full").where(F.coalesce(gap, F.lit(True)))
+    if not differ.isEmpty():
+        raise RuntimeError(f"a resumed PageRank run differs from an uninterrupted one, for example {differ.first()}")
+    return stopped.withColumnRenamed("rank", "rank_at_stop").join(resumed, "id").select("id", "rank_at_stop", "rank")
+
+
 def top_members_by_rank(spark: SparkSession, data_dir: str, k: int = 100, tol: float = 0.001) -> DataFrame:
     """The ``k`` highest-ranked vertices of V+ with their usernames."""
     g = T.member_graph(spark, data_dir, attrs=["username"], edge_cols=[])
@@ -468,6 +489,14 @@ def pregel_hop_counts(spark: SparkSession, data_dir: str, source: int | None = N
     return hop_counts(g.vertices, g.edges, src)
 
 
+def pregel_mutual_reach(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
+    """How many follows lead from ``source`` (default the smallest member id) to each
+    vertex of V+, and how many lead back."""
+    g = _ids_and_edges(spark, data_dir)
+    src = _smallest_member(spark, data_dir) if source is None else source
+    return mutual_reach(g.vertices, g.edges, src)
+
+
 def shortest_distances(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     """Weighted directed distance from ``source`` (default the smallest member id)."""
     g = _ids_and_edges(spark, data_dir, edge_cols=["weight"])
@@ -602,6 +631,9 @@ pr AS (SELECT id, sum(delta) AS rank FROM r GROUP BY id)"""
 
 PAGERANK_SQL = _PAGERANK_ROUNDS + " SELECT id, rank FROM pr"
 
+PAGERANK_RESUME_SQL = _PAGERANK_ROUNDS + """
+SELECT id, sum(delta) FILTER (WHERE it <= 10) AS rank_at_stop, sum(delta) AS rank FROM r GROUP BY id"""
+
 TOP_MEMBERS_BY_RANK_SQL = _PAGERANK_ROUNDS + """
 SELECT pr.id, m.username, pr.rank FROM pr LEFT JOIN m ON m.member_id = pr.id
 ORDER BY round(pr.rank, 10) DESC, pr.id LIMIT 100"""
@@ -619,6 +651,22 @@ SELECT v.id, coalesce(min(h.hops)::DOUBLE, 'inf'::DOUBLE) AS hops
 FROM v LEFT JOIN h ON h.id = v.id GROUP BY v.id"""
 
 
+PREGEL_MUTUAL_REACH_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT * FROM members), e AS (SELECT DISTINCT * FROM follows),
+v AS (SELECT member_id AS id FROM m UNION SELECT src FROM e UNION SELECT dst FROM e),
+f(id, hops) AS (
+  SELECT min(member_id), 0 FROM members
+  UNION
+  SELECT e.dst, f.hops + 1 FROM f JOIN e ON e.src = f.id WHERE f.hops < 200),
+t(id, hops) AS (
+  SELECT min(member_id), 0 FROM members
+  UNION
+  SELECT e.src, t.hops + 1 FROM t JOIN e ON e.dst = t.id WHERE t.hops < 200),
+fm AS (SELECT id, min(hops) AS hops FROM f GROUP BY id), tm AS (SELECT id, min(hops) AS hops FROM t GROUP BY id)
+SELECT v.id, coalesce(fm.hops::DOUBLE, 'inf'::DOUBLE) AS hops_from, coalesce(tm.hops::DOUBLE, 'inf'::DOUBLE) AS hops_to
+FROM v LEFT JOIN fm ON fm.id = v.id LEFT JOIN tm ON tm.id = v.id"""
+
+
 def _components_cte(name: str, vertices: str, edges: str) -> str:
     """CTEs ``name(id, component)``: smallest reachable id by label propagation
     along edges in both directions (a recursive query, for small inputs)."""
