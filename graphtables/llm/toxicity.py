@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from graphtables.llm.sampling import labelled_sample
 from graphtables.llm.textarrays import Hasher, byte_slices, lower_ascii, owners, words
+from graphtables.operators.iteration import delete_path, save_table
 
 BITS = 17
 NGRAMS = (4, 5)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def subwords(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,14 +78,16 @@ def fit_embeddings(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, label
     row, bucket, value = row[telling], bucket[telling], value[telling]
     if not len(row):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0)
-    used, column = np.unique(bucket, return_inverse=True)
+    seen = np.bincount(bucket, minlength=1 << BITS) > 0
+    used, column = np.flatnonzero(seen), (np.cumsum(seen, dtype=np.int32) - np.int32(1))[bucket]
     damp = rare / (rare + np.bincount(column, value) / n)
     value = value * damp[column]
     scale = 1 / np.sqrt((value ** 2).sum() / n)  # texts get vectors of about unit length
     value = (value * scale).astype(np.float32)
     by_column = np.argsort(column, kind="stable")
-    column_starts = np.searchsorted(column[by_column], np.arange(len(used)))
+    column_starts = np.concatenate([[0], np.cumsum(np.bincount(column))[:-1]])
     sorted_row, sorted_value = row[by_column], value[by_column]
+    del by_column, telling, bucket
     row_starts = np.flatnonzero(np.diff(row, prepend=-1))
     present = row[row_starts]
     params = [rng.normal(0, 0.1, (size, len(used))).astype(np.float32),
@@ -139,11 +142,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
                     for x in (0, 1))
     sample = clean.unionByName(toxic).select("text", F.col(label).cast("int").alias("label"))
     counts = labels.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first()
-    found = sample.mapInArrow(shares, "label int, buckets array<int>, value array<float>").toArrow().combine_chunks()
+    cut, written = save_table(sample.mapInArrow(shares, "label int, buckets array<int>, value array<float>"), "subword-shares")
+    texts = cut.count()
+    telling = np.zeros(1 << BITS, bool)  # the others would be left out of the fit anyway
+    telling[[r["bucket"] for r in cut.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+             .where(F.col("count").between(3, 0.3 * texts)).collect()]] = True
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            keep = telling[lists.flatten().to_numpy()]
+            cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            cuts = pa.array(np.concatenate([[0], np.cumsum(keep)])[cuts].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *[
+                pa.ListArray.from_arrays(cuts, batch.column(i).flatten().filter(pa.array(keep))) for i in (1, 2)]], batch.schema.names)
+
+    found = cut.mapInArrow(thinned, cut.schema).toArrow().combine_chunks()
+    delete_path(docs.sparkSession, written)
     lists = found.column("buckets").combine_chunks()
     if not found.num_rows or not len(lists.flatten()):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0)
-    row = np.repeat(np.arange(found.num_rows), lists.value_lengths().to_numpy())
+    row = np.repeat(np.arange(found.num_rows, dtype=np.int32), lists.value_lengths().to_numpy())
     return fit_embeddings(row, lists.flatten().to_numpy(), found.column("value").combine_chunks().flatten().to_numpy(),
                           found.column("label").to_numpy(), odds=(counts[0] + 1) / (counts[1] + 1))
 
