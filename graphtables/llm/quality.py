@@ -29,7 +29,7 @@ CLASSES = 40
 
 def character_classes() -> np.ndarray:
     """Byte -> class: letters by case, digits, blanks, line ends, each mark by itself."""
-    table = np.zeros(256, np.int64)
+    table = np.zeros(256, np.int32)
     table[128:] = table[97:123] = 1
     table[65:91], table[48:58], table[32], table[10] = 2, 3, 4, 5
     marks = [b for b in range(33, 127) if not chr(b).isalnum()]
@@ -47,16 +47,17 @@ def features(data: np.ndarray, offsets: np.ndarray, hasher: Hasher, classes: np.
     starts, ends, text = words(data, offsets)
     hashed = hasher.spans(hasher.sums(lower_ascii(data)), starts, ends)
     per_text = np.maximum(np.bincount(text, minlength=n), 1)
-    yield text, (hashed >> np.uint64(64 - WORD_BITS)).astype(np.int64), 1 / per_text[text]
+    yield text, (hashed >> np.uint64(64 - WORD_BITS)).astype(np.int32), 1 / per_text[text]
     again = np.flatnonzero((hashed[1:] == hashed[:-1]) & (text[1:] == text[:-1]))
-    yield text[again], np.full(len(again), N_FEATURES - 1), 1 / per_text[text[again]]
+    yield text[again], np.full(len(again), N_FEATURES - 1, np.int32), 1 / per_text[text[again]]
+    del starts, ends, text, hashed, again
     kind = classes[data]
     shape = (kind[:-2] * CLASSES + kind[1:-1]) * CLASSES + kind[2:]
     lengths = np.diff(offsets)
-    owner = np.repeat(np.arange(n), lengths)
+    owner = np.repeat(np.arange(n, dtype=np.int32), lengths)
     inside = owner[:-2] == owner[2:]
     owner = owner[:-2][inside]
-    yield owner, shape[inside] + (1 << WORD_BITS), 1 / np.maximum(lengths[owner] - 2, 1)
+    yield owner, shape[inside] + np.int32(1 << WORD_BITS), (1 / np.maximum(lengths - 2, 1))[owner]
 
 
 @dataclass
@@ -121,7 +122,7 @@ def train_grader(docs: DataFrame, ratings: DataFrame, grades: int, doc_id: str =
         for batch in batches:
             for rows, data, offsets in byte_slices(batch, 0):
                 parts = [np.concatenate(x) for x in zip(*features(data, offsets, hasher, classes))]
-                key, place = np.unique(parts[0] * N_FEATURES + parts[1], return_inverse=True)
+                key, place = np.unique(parts[0].astype(np.int64) * N_FEATURES + parts[1], return_inverse=True)
                 value = np.bincount(place, parts[2], minlength=len(key))
                 cuts = np.searchsorted(key, np.arange(len(offsets)) * N_FEATURES).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
