@@ -68,7 +68,7 @@ def _lists(cuts: np.ndarray, values: np.ndarray) -> pa.ListArray:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n, set``, and on one row of every slice of texts the shingles
+    """``doc_id, row, n, set``, and on one row of every slice of texts the shingles
     that are frequent there (``common``) with their counts."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -80,10 +80,11 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 at = np.zeros(len(cuts), np.int64)
                 at[1:] = often.sum()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[rows.start:rows.stop], pa.array(np.diff(cuts)), pa.array(set_keys(shingles, cuts)),
-                     _lists(at, found[often]), _lists(at, counts[often])], ["doc_id", "n", "set", "common", "counts"])
+                    [*[batch.column(i)[rows.start:rows.stop] for i in (0, 2)], pa.array(np.diff(cuts)),
+                     pa.array(set_keys(shingles, cuts)), _lists(at, found[often]), _lists(at, counts[often])],
+                    ["doc_id", "row", "n", "set", "common", "counts"])
 
-    return docs.mapInArrow(describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, set long, "
+    return docs.mapInArrow(describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, n long, set long, "
                                      "common array<long>, counts array<long>")
 
 
@@ -233,8 +234,8 @@ def _links(pairs: DataFrame, docs: DataFrame, holders: DataFrame, percent: int)
     """The pairs ``a, b`` whose whole sets are similar, saved as a table."""
     pairs, _ = save_table(pairs.select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
-    wanted, _ = save_table(wanted.join(holders, "set").select("set", "doc_id"), "sets-to-compare")
-    sets, place = save_table(_whole_sets(docs.join(wanted, "doc_id").select("set", "text")), "sets")
+    wanted, _ = save_table(wanted.join(holders, "set").select("set", "row"), "sets-to-compare")
+    sets, place = save_table(_whole_sets(docs.join(wanted, "row").select("set", "text")), "sets")
     links, _ = save_table(_similar(pairs, sets, percent), "links")
     delete_path(docs.sparkSession, place)
     return links
@@ -247,21 +248,32 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _row_key(doc_id: str, text: str) -> Column:
+    """Tells rows apart by id and text, also where ids are null or repeat."""
+    return F.xxhash64(F.col(doc_id), F.lit("text"), F.col(text))
+
+
 def link_similar_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable by links.  Words are runs of
     anything but white space, compared after lower-casing A to Z.  A text
     without words (null or empty too) has no shingles and links with nothing, so
-    its row is its own component.  Repeated rows link with each other.  A row
-    without an id shares the component of rows with the same shingles.
+    its row is its own component.  Repeated rows link with each other, rows
+    without an id like any other.  An empty table gives no rows.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _components(docs, percent, doc_id, text).select("doc_id", "n_shingles", "component_id")
+
+
+def _components(docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFrame:
+    """``doc_id, row, n_shingles, component, component_id``; texts without words have no ``component``."""
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _row_key(doc_id, text).alias("row"))
     described, _ = save_table(describe_sets(docs), "shingle-sets")
     frequent = frequent_shingles(described)
     lists = rarest(several(prefixes(docs, frequent, percent), "set"), percent)
     shared, _ = save_table(several(lists, "place"), "shared-shingles")
-    holders = described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
+    holders = described.groupBy("set").agg(
+        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n").alias("n"))
 
     # one comparison for each set: with the hub it shares most shingles with
     hubs = shared.where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b"),
@@ -285,26 +297,29 @@ def link_similar_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id
     component = labelled(links.unionByName(more))
     grouped = holders.where("n > 0").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = grouped.join(smallest, "component").select("set", "component_id")
+    found = grouped.join(smallest, "component").select("set", "component", "component_id")
     filled = described.where("n > 0").join(found, "set")
     alone = described.where("n = 0").withColumn("component_id", F.col("doc_id"))
-    return filled.unionByName(alone, allowMissingColumns=True).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    return filled.unionByName(alone, allowMissingColumns=True).select(
+        "doc_id", "row", F.col("n").alias("n_shingles"), "component", "component_id")
 
 
 def drop_similar_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies: the smallest id.
 
-    Of rows that repeat an id and text one stays.  Rows without an id stay, as
-    do texts without words.
+    Of rows that repeat an id and text one stays; another text with the same id
+    is a document of its own.  Rows without an id stay, as do texts without words.
     """
-    linked, _ = save_table(link_similar_texts(docs, percent, doc_id, text), "near-copies")
-    copies = linked.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    kept = docs.join(save_table(copies, "copies-to-drop")[0], doc_id, "left_anti")
-    repeated = linked.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(doc_id)).count().where("count > 1").drop("count")
-    repeated, _ = save_table(repeated, "repeated-ids")
+    linked = _components(docs, percent, doc_id, text).where("doc_id IS NOT NULL").select("doc_id", "row", "component")
+    linked, _ = save_table(linked, "near-copies")
+    stays = linked.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("stays"))
+    copies = linked.join(stays, "component").where("row != stays.row").select("row").distinct()
+    copies, _ = save_table(copies.withColumnRenamed("row", "__row"), "copies-to-drop")
+    kept = docs.withColumn("__row", _row_key(doc_id, text)).join(copies, "__row", "left_anti")
+    repeated, _ = save_table(linked.groupBy(F.col("row").alias("__row")).count().where("count > 1").drop("count"), "repeated-rows")
     if not is_empty(repeated):
-        kept = (kept.join(repeated, doc_id, "left_anti")
-                .unionByName(kept.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id, text])))
+        kept = (kept.join(repeated, "__row", "left_anti")
+                .unionByName(kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])))
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
