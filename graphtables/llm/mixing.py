@@ -10,6 +10,8 @@ result on every rerun.  The copies are then shuffled globally.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,24 +23,26 @@ def _uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) * F.lit(2.0 ** -53)
 
 
-def poisson_distribution(mean: Column) -> Column:
-    """``P(count <= k)`` for k = 0, 1, ... up to where the rest is below 1e-12.
+def poisson_distributions(means: DataFrame) -> DataFrame:
+    """``source, first, sums``: ``P(count <= k)`` for k = ``first``, ``first + 1``, ... of
+    each source's ``mean``, as far as either tail is above 1e-12.
 
-    Sums are built from logarithms, so large means do not underflow.
+    That is about 20 times the mean's root, one row for each k until the sums
+    are gathered.  Logarithms of factorials are Stirling's, beyond the first few.
     """
-    last = F.ceil(mean + 10 * F.sqrt(mean) + 20).cast("int")
-    none = F.array().cast("array<double>")
-
-    def step(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(mean) - F.log(k.cast("double"))
-        total = state["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"),
-                        F.array_append(state["sums"], total).alias("sums"))
-
-    start = F.struct((-mean).alias("log_p"), F.exp(-mean).alias("total"),
-                     F.array_append(none, F.exp(-mean)).alias("sums"))
-    sums = F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["sums"])
-    return F.when(mean > 0, sums).otherwise(F.array(F.lit(1.0)))
+    mean, k = F.col("mean"), F.col("k").cast("double")
+    width = 10 * F.sqrt(mean) + 20
+    first = F.greatest(F.lit(0), F.floor(mean - width)).cast("long")
+    rows = means.select("source", "mean", first.alias("first"),
+                        F.explode(F.sequence(first, F.ceil(mean + width).cast("long"))).alias("k"))
+    small = F.array(*[F.lit(math.lgamma(n + 1)) for n in range(16)])
+    series = 1 / (12 * k) - 1 / (360 * k ** 3) + 1 / (1260 * k ** 5)
+    log_p = F.when(F.col("k") < 16, k * F.log(mean) - mean - F.get(small, F.col("k").cast("int"))).otherwise(
+        k - mean + k * F.log(mean / k) - F.log(2 * math.pi * k) / 2 - series)
+    p = F.when(mean > 0, F.exp(log_p)).otherwise((F.col("k") == 0).cast("double"))
+    total = F.sum(p).over(Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.withColumn("total", total).groupBy("source", "first")
+            .agg(F.sort_array(F.collect_list("total")).alias("sums")))
 
 
 def repetition_means(docs: DataFrame, source: str = "source", text: str = "text",
@@ -73,14 +77,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     gives an empty mixture.  A column named ``copy_no`` is replaced.
     """
     means = repetition_means(docs, source, text, weights, temperature, scale)
-    means = means.select(F.col("source").alias("__source"), poisson_distribution(F.col("mean")).alias("__sums"))
+    means = poisson_distributions(means).select(
+        F.col("source").alias("__source"), F.col("first").alias("__first"), F.col("sums").alias("__sums"))
     means, _ = save_table(means, "source-means")  # its true size lets Spark broadcast it where it is small
     drawn = _uniform(F.col(doc_id), F.lit(f"copies {seed}"))
-    copies = F.size(F.filter("__sums", lambda p: p <= F.col("__drawn")))
-    mixed = (docs.withColumn("__drawn", drawn)
+    copies = F.col("__first") + F.size(F.filter("__sums", lambda p: p <= F.col("__drawn")))
+    names = [c for c in docs.columns if c.lower() != "copy_no"]
+    mixed = (docs.select(*[F.col(f"`{c}`") for c in names]).withColumn("__drawn", drawn)
              .join(means, F.col(source).eqNullSafe(F.col("__source")))
              .withColumn("__copies", copies).where("__copies > 0")
-             .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+             .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
              .withColumn("__order", F.xxhash64(doc_id, "copy_no", F.lit(f"order {seed}"))))
     return (mixed.repartition("__order").sortWithinPartitions("__order")
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c != "copy_no"], "copy_no"))
+            .select(*[F.col(f"`{c}`") for c in names], "copy_no"))
