@@ -24,6 +24,7 @@ FEATURE_BITS = 14
 DIMENSIONS, SPARE = 128, 16
 #: A window is two steps long.
 STEP = 32
+STEPS = (STEP, 16, 8)  # blocks for items of that many words and more
 #: Shorter passages say too little to be told from chance.
 LEAST_WORDS = 8
 
@@ -162,18 +163,21 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
 def _search(docs: DataFrame, place: int, passages: Passages, vectors: np.ndarray, cosine: float, overlap: float,
             answer_overlap: float) -> DataFrame:
     queries = np.stack([vectors[_feature(h)].sum(0) for h in passages.hashes])
-    queries = (queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)).T.copy()
+    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    # A window of two blocks is at most about twice as long as the item, so that the item outweighs the rest.
+    step = np.array([next((s for s in STEPS if len(h) >= s), STEPS[-1]) for h in passages.hashes])
+    searched = [(s, np.flatnonzero(step == s), queries[step == s].T.copy()) for s in STEPS if (step == s).any()]
     masks = [word_masks(h) for h in passages.hashes]
     answers = [word_masks(h[-max(2, len(h) // 4):]) for h in passages.hashes]
     leak = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())]))
 
-    def windows(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``first word, vector`` of each window: a block of STEP words and the next."""
+    def windows(hashes: np.ndarray, owner: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """``first word, vector`` of each window: a block of ``step`` words and the next."""
         at = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        start = np.flatnonzero(at % STEP == 0)
-        blocks = np.full((len(start), STEP), len(vectors) - 1)
-        blocks[np.cumsum(at % STEP == 0) - 1, at % STEP] = _feature(hashes)
-        ones = np.ones((1, STEP), np.float32)  # few blocks at a time stay in the processor's cache
+        start = np.flatnonzero(at % step == 0)
+        blocks = np.full((len(start), step), len(vectors) - 1)
+        blocks[np.cumsum(at % step == 0) - 1, at % step] = _feature(hashes)
+        ones = np.ones((1, step), np.float32)  # few blocks at a time stay in the processor's cache
         total = np.concatenate([(ones @ vectors[blocks[i:i + 100]])[:, 0] for i in range(0, len(blocks), 100)])
         follows = np.flatnonzero(owner[start[1:]] == owner[start[:-1]])
         both = total.copy()
@@ -186,15 +190,16 @@ def _search(docs: DataFrame, place: int, passages: Passages, vectors: np.ndarray
             for rows, data, offsets in byte_slices(batch, place, 1 << 20):
                 hashes, owner = hashed_words(data, offsets, hasher)
                 found: dict[int, dict[int, float]] = {}
-                if len(hashes):
-                    start, vector = windows(hashes, owner)
+                for step, items, wanted in searched if len(hashes) else ():
+                    start, vector = windows(hashes, owner, step)
                     text_end = np.searchsorted(owner, owner[start], "right")
                     text_start = np.searchsorted(owner, owner[start])
-                    many = max(1, (1 << 22) // queries.shape[1])
+                    many = max(1, (1 << 22) // len(items))
                     for first in range(0, len(start), many):
-                        for w, q in zip(*np.nonzero(vector[first:first + many] @ queries >= cosine)):
-                            w, n = w + first, len(passages.hashes[q])
-                            around = hashes[max(text_start[w], start[w] - n):min(text_end[w], start[w] + 2 * STEP + n)].tolist()
+                        for w, q in zip(*np.nonzero(vector[first:first + many] @ wanted >= cosine)):
+                            w, q = w + first, items[q]
+                            n = len(passages.hashes[q])
+                            around = hashes[max(text_start[w], start[w] - n):min(text_end[w], start[w] + 2 * step + n)].tolist()
                             share = common_subsequence(masks[q], n, around) / n
                             tail = max(2, n // 4)
                             if share >= overlap and common_subsequence(answers[q], tail, around) >= answer_overlap * tail:
