@@ -75,16 +75,17 @@ def fit_embeddings(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, label
     n, rng = len(label), np.random.default_rng(seed)
     texts = np.bincount(bucket, minlength=1 << BITS)
     telling = ((texts >= 3) & (texts <= 0.3 * n))[bucket]
-    row, bucket, value = row[telling], bucket[telling], value[telling]
+    if not telling.all():
+        row, bucket, value = row[telling], bucket[telling], value[telling]
     if not len(row):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0)
     seen = np.bincount(bucket, minlength=1 << BITS) > 0
     used, column = np.flatnonzero(seen), (np.cumsum(seen, dtype=np.int32) - np.int32(1))[bucket]
-    damp = rare / (rare + np.bincount(column, value) / n)
+    damp = (rare / (rare + np.bincount(column, value) / n)).astype(np.float32)
     value = value * damp[column]
-    scale = 1 / np.sqrt((value ** 2).sum() / n)  # texts get vectors of about unit length
-    value = (value * scale).astype(np.float32)
-    by_column = np.argsort(column, kind="stable")
+    scale = 1 / np.sqrt(float(value @ value) / n)  # texts get vectors of about unit length
+    value *= np.float32(scale)
+    by_column = np.argsort(column, kind="stable").astype(np.int32)
     column_starts = np.concatenate([[0], np.cumsum(np.bincount(column))[:-1]])
     sorted_row, sorted_value = row[by_column], value[by_column]
     del by_column, telling, bucket
