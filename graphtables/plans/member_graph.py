@@ -20,6 +20,7 @@ from graphtables.operators.iteration import save_table
 from graphtables.operators.messages import aggregate_messages, mean_in_neighbour, oldest_in_neighbour
 from graphtables.operators.pagerank import pagerank, top_k
 from graphtables.operators.paths import hop_counts, mutual_reach, shortest_distances as _shortest
+from graphtables.operators.strong_components import bow_tie
 from graphtables.operators.triangles import (approx_triangle_total as _approx_tri,
                                              clustering_coefficient as _cc, triangle_count as _tc)
 from graphtables.sources import tables as T
@@ -395,6 +396,14 @@ def connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(g.vertices, g.edges)
 
 
+def network_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mutually reachable core of the follower network, who leads into it, who is
+    led to from it, and the rest."""
+    g = _ids_and_edges(spark, data_dir)
+    vertices, _ = save_table(g.vertices.select("id"), "network-vertices")
+    return bow_tie(vertices, T.follow_events(spark, data_dir).select("src", "dst"))
+
+
 def component_members_job(spark: SparkSession, data_dir: str, min_size: int = 2) -> DataFrame:
     """Members of every weak component with at least ``min_size`` vertices."""
     return component_members(connected_components_job(spark, data_dir), min_size)
