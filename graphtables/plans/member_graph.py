@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from graphtables.config import fresh_state_dir, output_dir
 from graphtables.graph import Graph, triplets
 from graphtables.operators import degrees as deg
+from graphtables.operators.communities import communities
 from graphtables.operators.components import component_members, connected_components
 from graphtables.operators.iteration import save_table
 from graphtables.operators.messages import aggregate_messages, mean_in_neighbour, oldest_in_neighbour
@@ -404,6 +405,47 @@ def network_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
     return bow_tie(vertices, T.follow_events(spark, data_dir).select("src", "dst"))
 
 
+def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of members who are linked more closely with one another than with the rest."""
+    g = _ids_and_edges(spark, data_dir)
+    return communities(g.vertices, T.follow_events(spark, data_dir).select("src", "dst"))
+
+
+def hub_follower_overlap(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """For each pair of the ``k`` most followed ids, how many followers they share.
+
+    Each follower's hubs make one set; equal sets are counted before they are
+    taken apart into pairs, so no follower list meets another.
+    """
+    links, _ = save_table(T.follow_events(spark, data_dir).select("dst", "src").distinct(), "distinct-follows")
+    hubs = (links.groupBy(F.col("dst").alias("hub")).agg(F.count(F.lit(1)).alias("followers"))
+            .orderBy(F.desc("followers"), "hub").limit(k))
+    hubs, _ = save_table(hubs, "hubs")
+
+    # Each element of an ascending array, then every later one.
+    first = F.posexplode("hubs").alias("place", "a")
+    second = F.explode(F.slice("hubs", F.col("place") + 2, F.size("hubs"))).alias("b")
+    audiences = (links.join(F.broadcast(hubs), links["dst"] == hubs["hub"]).groupBy("src")
+                 .agg(F.sort_array(F.collect_list("hub")).alias("hubs")).groupBy("hubs").agg(F.count(F.lit(1)).alias("n")))
+    shared = (audiences.select("n", "hubs", first).select("n", F.col("a").alias("hub_a"), second)
+              .groupBy("hub_a", F.col("b").alias("hub_b")).agg(F.sum("n").alias("shared")))
+    every = hubs.agg(F.sort_array(F.collect_list(F.struct("hub", "followers"))).alias("hubs"))
+    every = every.select("hubs", first).select("a", second).select(
+        F.col("a.hub").alias("hub_a"), F.col("b.hub").alias("hub_b"),
+        F.col("a.followers").alias("followers_a"), F.col("b.followers").alias("followers_b"))
+    return every.join(shared, ["hub_a", "hub_b"], "left").select(
+        *every.columns, F.coalesce("shared", F.lit(0)).cast("long").alias("shared"))
+
+
+HUB_FOLLOWER_OVERLAP_SQL = """
+WITH f AS (SELECT DISTINCT dst, src FROM follows),
+h AS (SELECT dst AS hub, count(*) AS followers FROM f GROUP BY dst ORDER BY followers DESC, hub LIMIT 100),
+s AS (SELECT a.dst AS hub_a, b.dst AS hub_b, count(*) AS n FROM f a JOIN f b ON a.src = b.src AND a.dst < b.dst
+      WHERE a.dst IN (SELECT hub FROM h) AND b.dst IN (SELECT hub FROM h) GROUP BY a.dst, b.dst)
+SELECT a.hub AS hub_a, b.hub AS hub_b, a.followers AS followers_a, b.followers AS followers_b, coalesce(s.n, 0) AS shared
+FROM h a JOIN h b ON a.hub < b.hub LEFT JOIN s ON s.hub_a = a.hub AND s.hub_b = b.hub"""
+
+
 def component_members_job(spark: SparkSession, data_dir: str, min_size: int = 2) -> DataFrame:
     """Members of every weak component with at least ``min_size`` vertices."""
     return component_members(connected_components_job(spark, data_dir), min_size)

@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from graphtables.config import output_dir
 from graphtables.operators import rdf
 from graphtables.operators.components import component_members, connected_components
+from graphtables.operators.iteration import save_table
+from graphtables.operators.paths import pregel
+from graphtables.operators.strong_components import strong_components
 from graphtables.plans.raw_files import line_table
 from graphtables.sources.ntriples import ntriples, triple_line_rejects
+from graphtables.sources.text_lines import number_by_order
+
+RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+SKOS_BROADER = "http://www.w3.org/2004/02/skos/core#broader"
+SKOS_CONCEPT = "http://www.w3.org/2004/02/skos/core#Concept"
 
 
 def triple_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +154,36 @@ def concept_related_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.join(lab, "iri", "left").select("iri", "related", "label")
 
 
+def concept_broader_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``iri, depth, cycle`` of every concept: the fewest skos:broader links from it to
+    a top concept (null if it reaches none), and the smallest concept of the cycle
+    it lies on (null if on none).
+
+    Depths come from one search that starts at all top concepts and follows the
+    links backwards.
+    """
+    t = _parsed(spark, data_dir)
+    links = t.where((F.col("predicate") == SKOS_BROADER) & rdf.is_term_object()).select("subject", "object").distinct()
+    links, _ = save_table(links, "broader-links")
+    typed = t.where((F.col("predicate") == RDF_TYPE) & (F.col("object") == SKOS_CONCEPT) & rdf.is_term_object())
+    concepts = (links.select(F.explode(F.array("subject", "object")).alias("iri"))
+                .unionByName(typed.select(F.col("subject").alias("iri"))).distinct())
+    # Ids in the order of the names: the smallest id of a cycle is its smallest name.
+    concepts = number_by_order(concepts, "iri", "id")
+    edges, _ = save_table(rdf.lookup_ids(rdf.lookup_ids(links, "subject", concepts, "src"), "object", concepts, "dst", links)
+                          .select("src", "dst"), "broader-edges")
+    narrower = edges.select(F.col("src").alias("id")).distinct().withColumn("linked", F.lit(True))
+    start = concepts.join(narrower, "id", "left").select("id", F.when(F.col("linked").isNull(), 0).cast("long").alias("depth"))
+    depths = pregel(start, edges, F.lit(None).cast("long"), lambda v, m: F.least(v, m), None, F.min, start.count(), "depth",
+                    send_back=lambda s, e, d: F.when(F.coalesce(d["depth"] + 1 < s["depth"], d["depth"].isNotNull()), d["depth"] + 1),
+                    active="in")
+    strong, _ = save_table(strong_components(concepts, edges), "broader-cycles")
+    looped = edges.where("src = dst").select(F.col("src").alias("component"))
+    cyclic = strong.groupBy("component").count().where("count > 1").select("component").unionByName(looped).distinct()
+    names = concepts.select(F.col("id").alias("component"), F.col("iri").alias("cycle")).join(cyclic, "component")
+    return concepts.join(depths, "id").join(strong, "id").join(names, "component", "left").select("iri", "depth", "cycle")
+
+
 def related_concept_groups(spark: SparkSession, data_dir: str, write_rejects: bool = True) -> DataFrame:
     """Groups of two or more concepts linked by skos:related, with labels."""
     lines = triple_lines(spark, data_dir)
