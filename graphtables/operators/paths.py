@@ -197,3 +197,39 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, source, weight: st
     index.cleanup()
     delete_path(spark, saved)
     return state.select(ID, "distance")
+
+
+def linked_pairs(pairs: DataFrame, edges: DataFrame, max_iter: int | None = None) -> DataFrame:
+    """The distinct ``src, dst`` of ``pairs`` that a path of one or more edges leads along.
+
+    One search runs from all sources at once and holds ``start, at`` for what each
+    has reached, so its state is as large as what lies behind the asked sources,
+    not the closure of the graph.  Pairs whose source has no edge out or whose
+    destination has none in are settled before it.  Ids may be of any type;
+    cycles are allowed; ``max_iter`` defaults to the number of edges.
+    """
+    spark = edges.sparkSession
+    edges, saved = save_table(edges.select(SRC, DST).distinct(), "path-edges")
+    asked = (pairs.select(SRC, DST).distinct().join(edges.select(SRC), SRC, "left_semi")
+             .join(edges.select(DST), DST, "left_semi").select(SRC, DST))
+    asked, asked_at = save_table(asked, "asked-pairs")
+    limit = edges.count() if max_iter is None else max_iter
+    rounds = RoundState(spark, "reached-from")
+    steps = edges.select(F.col(SRC).alias("at"), F.col(DST).alias("next"))
+
+    def watch(n: int) -> dict[str, Column]:
+        return {"new": F.count_if(F.col("round") == n)}
+
+    first = edges.join(asked.select(SRC).distinct(), SRC, "left_semi")
+    state = rounds.save(0, first.select(F.col(SRC).alias("start"), F.col(DST).alias("at"), F.lit(0).alias("round")), watch(0))
+    n = 0
+    while rounds.metrics["new"]:
+        if n >= limit:
+            raise NotConvergedError(f"still reaching further vertices after {limit} rounds")
+        further = state.where(F.col("round") == n).join(steps, "at").select("start", F.col("next").alias("at"), F.lit(n + 1).alias("round"))
+        n += 1
+        state = rounds.save(n, state.unionByName(further).groupBy("start", "at").agg(F.min("round").alias("round")), watch(n))
+    found, _ = save_table(asked.join(state.select(F.col("start").alias(SRC), F.col("at").alias(DST)), [SRC, DST], "left_semi"), "linked-pairs")
+    for place in (saved, asked_at, rounds.state_dir):
+        delete_path(spark, place)
+    return found

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from statistics import mean, stdev
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.operators.iteration import delete_path, save_table
@@ -60,13 +60,13 @@ def triangles_per_edge(edges: DataFrame) -> DataFrame:
 
 def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, triangles`` for every vertex, 0 when it is in none."""
-    t = triangles_per_edge(edges)
-    ends = t.select(F.explode(F.array(
-        F.struct(F.col("u").alias(ID), F.size("common").cast("bigint").alias("n")),
-        F.struct(F.col("v").alias(ID), F.size("common").cast("bigint").alias("n")))).alias("r")
-    ).select("r.*")
-    thirds = t.select(F.explode("common").alias(ID), F.lit(1).cast("bigint").alias("n"))
-    per = ends.unionByName(thirds).groupBy(ID).agg(F.sum("n").alias("triangles"))
+    def found(vertex: Column, n: Column) -> Column:
+        return F.struct(vertex.alias(ID), n.cast("bigint").alias("n"))
+
+    ends = F.array(*[found(F.col(c), F.size("common")) for c in ("u", "v")])
+    thirds = F.transform("common", lambda w: found(w, F.lit(1)))
+    per = (triangles_per_edge(edges).select(F.explode(F.concat(ends, thirds)).alias("r")).select("r.*")
+           .groupBy(ID).agg(F.sum("n").alias("triangles")))
     return (vertices.select(ID).join(per, ID, "left")
             .select(ID, F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
 

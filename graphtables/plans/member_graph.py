@@ -32,8 +32,8 @@ _ME = ("WITH m AS (SELECT DISTINCT * FROM members), e AS (SELECT DISTINCT * FROM
        "v AS (SELECT member_id AS id FROM m UNION SELECT src FROM e UNION SELECT dst FROM e)")
 
 
-def _ids_and_edges(spark: SparkSession, data_dir: str, edge_cols=None) -> Graph:
-    return T.member_graph(spark, data_dir, attrs=[], edge_cols=edge_cols or [])
+def _ids_and_edges(spark: SparkSession, data_dir: str, edge_cols=None, copies: bool = False) -> Graph:
+    return T.member_graph(spark, data_dir, attrs=[], edge_cols=edge_cols or [], copies=copies)
 
 
 # ----------------------------------------------------------------- graph size
@@ -56,8 +56,8 @@ SELECT (SELECT count(*) FROM v) AS num_vertices, (SELECT count(*) FROM e) AS num
 
 
 # -------------------------------------------------------------------- degrees
-def _edges(spark, data_dir, cols=("src", "dst")):
-    return T.follows(spark, data_dir).select("follow_id", *cols)
+def _edges(spark, data_dir, cols=("src", "dst"), where=None):
+    return T.follows(spark, data_dir, where).select("follow_id", *cols)
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,9 +245,9 @@ FROM m LEFT JOIN f ON f.dst = m.member_id AND f.r = 1 LEFT JOIN a ON a.dst = m.m
 
 
 # ------------------------------------------------------------- views, filters
-def _member_triplets(spark, data_dir, attrs=("username", "age", "role"), edge_cols=("weight", "rel")):
+def _member_triplets(spark, data_dir, attrs=("username", "age", "role"), edge_cols=("weight", "rel"), where=None):
     m = T.members(spark, data_dir).select("id", *attrs)
-    e = _edges(spark, data_dir, ("src", "dst", *edge_cols))
+    e = _edges(spark, data_dir, ("src", "dst", *edge_cols), where)
     return triplets(m, e)
 
 
@@ -278,8 +278,7 @@ SELECT DISTINCT member_id AS id, username, age FROM members WHERE age > 30"""
 
 def filter_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges whose source id is below their destination id."""
-    return (_edges(spark, data_dir, ("src", "dst", "weight", "rel"))
-            .where(F.col("src") < F.col("dst")))
+    return _edges(spark, data_dir, ("src", "dst", "weight", "rel"), where=F.col("src") < F.col("dst"))
 
 
 FILTER_EDGES_SQL = _E + " SELECT follow_id, src, dst, weight, rel FROM e WHERE src < dst"
@@ -287,9 +286,8 @@ FILTER_EDGES_SQL = _E + " SELECT follow_id, src, dst, weight, rel FROM e WHERE s
 
 def filter_triplets(spark: SparkSession, data_dir: str, min_weight_exclusive: int = 5) -> DataFrame:
     """Triplets of edges heavier than 5."""
-    t = _member_triplets(spark, data_dir, attrs=("username",))
-    return (t.where(F.col("weight") > min_weight_exclusive)
-            .select("follow_id", "src", "src_username", "dst", "dst_username", "weight", "rel"))
+    t = _member_triplets(spark, data_dir, attrs=("username",), where=F.col("weight") > min_weight_exclusive)
+    return t.select("follow_id", "src", "src_username", "dst", "dst_username", "weight", "rel")
 
 
 FILTER_TRIPLETS_SQL = _TRIPLETS + """
@@ -312,8 +310,8 @@ SELECT follow_id, src_username || ' ' || rel || ' ' || dst_username AS sentence
 
 def heavy_edge_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences for edges heavier than 5 only."""
-    t = _member_triplets(spark, data_dir, attrs=("username",))
-    return t.where(F.col("weight") > 5).select("follow_id", _sentence().alias("sentence"), "weight")
+    t = _member_triplets(spark, data_dir, attrs=("username",), where=F.col("weight") > 5)
+    return t.select("follow_id", _sentence().alias("sentence"), "weight")
 
 
 HEAVY_EDGE_SENTENCES_SQL = _TRIPLETS + """
@@ -393,21 +391,21 @@ FROM v LEFT JOIN m ON m.member_id = v.id"""
 # --------------------------------------------------------------- components
 def connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of V+ with the smallest id of its weak component."""
-    g = _ids_and_edges(spark, data_dir)
+    g = _ids_and_edges(spark, data_dir, copies=True)
     return connected_components(g.vertices, g.edges)
 
 
 def network_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutually reachable core of the follower network, who leads into it, who is
     led to from it, and the rest."""
-    g = _ids_and_edges(spark, data_dir)
+    g = _ids_and_edges(spark, data_dir, copies=True)
     vertices, _ = save_table(g.vertices.select("id"), "network-vertices")
     return bow_tie(vertices, T.follow_events(spark, data_dir).select("src", "dst"))
 
 
 def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of members who are linked more closely with one another than with the rest."""
-    g = _ids_and_edges(spark, data_dir)
+    g = _ids_and_edges(spark, data_dir, copies=True)
     return communities(g.vertices, T.follow_events(spark, data_dir).select("src", "dst"))
 
 
@@ -466,13 +464,13 @@ def masked_components(spark: SparkSession, data_dir: str, placeholder: str = "Mi
     g = Graph.from_tables(m, e, defaults={"role": placeholder})
     cc = connected_components(g.vertices, g.edges)
     # Hide after labelling: a hidden vertex may still link and label a component.
-    shown = g.vertices.where(~F.coalesce(F.col("role") == F.lit(placeholder), F.lit(False)))
-    return shown.select("id").join(cc, "id").select("id", "component")
+    shown = g.subgraph(vertex_cond=~F.coalesce(F.col("role") == F.lit(placeholder), F.lit(False)))
+    return Graph(cc, g.edges).mask(shown).vertices
 
 
 def advisor_groups(spark: SparkSession, data_dir: str, relation: str = "advisor") -> DataFrame:
     """Components of two or more vertices of the advisor-only edge subgraph."""
-    e = _edges(spark, data_dir, ("src", "dst", "rel")).where(F.col("rel") == F.lit(relation))
+    e = T.follow_events(spark, data_dir).where(F.col("rel") == F.lit(relation)).select("src", "dst")
     ends = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     return component_members(connected_components(ends, e), 2)
 
@@ -535,7 +533,7 @@ def _smallest_member(spark, data_dir):
 
 def pregel_hop_counts(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     """Directed hop distance from ``source`` (default the smallest member id)."""
-    g = _ids_and_edges(spark, data_dir)
+    g = _ids_and_edges(spark, data_dir, copies=True)
     src = _smallest_member(spark, data_dir) if source is None else source
     return hop_counts(g.vertices, g.edges, src)
 
@@ -543,14 +541,14 @@ def pregel_hop_counts(spark: SparkSession, data_dir: str, source: int | None = N
 def pregel_mutual_reach(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     """How many follows lead from ``source`` (default the smallest member id) to each
     vertex of V+, and how many lead back."""
-    g = _ids_and_edges(spark, data_dir)
+    g = _ids_and_edges(spark, data_dir, copies=True)
     src = _smallest_member(spark, data_dir) if source is None else source
     return mutual_reach(g.vertices, g.edges, src)
 
 
 def shortest_distances(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     """Weighted directed distance from ``source`` (default the smallest member id)."""
-    g = _ids_and_edges(spark, data_dir, edge_cols=["weight"])
+    g = _ids_and_edges(spark, data_dir, edge_cols=["weight"], copies=True)
     src = _smallest_member(spark, data_dir) if source is None else source
     return _shortest(g.vertices, g.edges, src, weight="weight")
 
@@ -558,7 +556,7 @@ def shortest_distances(spark: SparkSession, data_dir: str, source: int | None =
 # ---------------------------------------------------------------- triangles
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles through each vertex of V+, direction, loops and repeats ignored."""
-    g = _ids_and_edges(spark, data_dir)
+    g = _ids_and_edges(spark, data_dir, copies=True)
     return _tc(g.vertices, g.edges)
 
 
@@ -572,7 +570,7 @@ SELECT v.id, coalesce(n.k, 0) AS triangles FROM v LEFT JOIN n ON n.id = v.id"""
 
 def clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each vertex's neighbour pairs that are linked."""
-    g = _ids_and_edges(spark, data_dir)
+    g = _ids_and_edges(spark, data_dir, copies=True)
     return _cc(g.vertices, g.edges)
 
 
@@ -589,7 +587,7 @@ FROM v LEFT JOIN n ON n.id = v.id LEFT JOIN k ON k.id = v.id"""
 
 def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of triangles in the member graph."""
-    return _approx_tri(_edges(spark, data_dir))
+    return _approx_tri(T.follow_events(spark, data_dir).select("src", "dst"))
 
 
 # -------------------------------------------------------------- estimates

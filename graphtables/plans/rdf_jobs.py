@@ -13,7 +13,7 @@ from graphtables.config import output_dir
 from graphtables.operators import rdf
 from graphtables.operators.components import component_members, connected_components
 from graphtables.operators.iteration import save_table
-from graphtables.operators.paths import pregel
+from graphtables.operators.paths import linked_pairs, pregel
 from graphtables.operators.strong_components import strong_components
 from graphtables.plans.raw_files import line_table
 from graphtables.sources.ntriples import ntriples, triple_line_rejects
@@ -22,6 +22,7 @@ from graphtables.sources.text_lines import number_by_order
 RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
 SKOS_BROADER = "http://www.w3.org/2004/02/skos/core#broader"
 SKOS_CONCEPT = "http://www.w3.org/2004/02/skos/core#Concept"
+SKOS_LABELS = [f"http://www.w3.org/2004/02/skos/core#{kind}Label" for kind in ("pref", "alt", "hidden")]
 
 
 def triple_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +185,50 @@ def concept_broader_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return concepts.join(depths, "id").join(strong, "id").join(names, "component", "left").select("iri", "depth", "cycle")
 
 
+def concept_scheme_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``condition, term, other, lang``: breaches of three SKOS integrity conditions.
+
+    ``S13``: a term has one text (``other``) as two kinds of label in a language.
+    ``S14``: a term has several preferred labels in a language.  ``S27``: two terms
+    (the smaller in ``term``) are related although one is above the other in the
+    broader hierarchy.  Language tags are compared without case; texts without a
+    tag count as one more language.
+    """
+    t, _ = save_table(_parsed(spark, data_dir).where(F.col("predicate").isin(*SKOS_LABELS, SKOS_BROADER, rdf.SKOS_RELATED))
+                      .select("subject", "predicate", "object", "object_kind", F.lower("lang").alias("lang")), "scheme-triples")
+    labels = t.where(F.col("predicate").isin(SKOS_LABELS) & (F.col("object_kind") == "literal"))
+    none = F.lit(None).cast("string")
+    kinds = (labels.groupBy("subject", "object", "lang").agg(F.min("predicate").alias("a"), F.max("predicate").alias("b"))
+             .where("a < b").select(F.lit("S13").alias("condition"), F.col("subject").alias("term"), F.col("object").alias("other"), "lang"))
+    preferred = (labels.where(F.col("predicate") == rdf.SKOS_PREF_LABEL).groupBy("subject", "lang")
+                 .agg(F.min("object").alias("a"), F.max("object").alias("b")).where("a < b")
+                 .select(F.lit("S14").alias("condition"), F.col("subject").alias("term"), none.alias("other"), "lang"))
+    pairs = rdf.related_pairs(t)
+    both = (pairs.select(F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                                           F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))).alias("p")).select("p.*"))
+    broader = t.where((F.col("predicate") == SKOS_BROADER) & rdf.is_term_object())
+    above = linked_pairs(both, broader.select(F.col("subject").alias("src"), F.col("object").alias("dst")))
+    clashes = (above.select(F.lit("S27").alias("condition"), F.least("src", "dst").alias("term"),
+                            F.greatest("src", "dst").alias("other"), none.alias("lang")).distinct())
+    return kinds.unionByName(preferred).unionByName(clashes)
+
+
+CONCEPT_SCHEME_PROBLEMS_SQL = _PARSE.replace("WITH", "WITH RECURSIVE", 1) + """,
+s AS (SELECT DISTINCT subject AS term, replace(predicate, 'http://www.w3.org/2004/02/skos/core#', '') AS p,
+             object, object_kind = 'literal' AS text, lower(lang) AS lang FROM t
+      WHERE starts_with(predicate, 'http://www.w3.org/2004/02/skos/core#')),
+lab AS (SELECT * FROM s WHERE text AND p IN ('prefLabel', 'altLabel', 'hiddenLabel')),
+rel AS (SELECT DISTINCT least(term, object) AS a, greatest(term, object) AS b FROM s
+        WHERE p = 'related' AND NOT text AND term <> object),
+up AS (SELECT term, object FROM s WHERE p = 'broader' AND NOT text),
+above(start, reached) AS (SELECT term, object FROM up WHERE term IN (SELECT a FROM rel UNION SELECT b FROM rel)
+                          UNION SELECT above.start, up.object FROM above JOIN up ON up.term = above.reached)
+SELECT 'S13' AS condition, term, object AS other, lang FROM lab GROUP BY term, object, lang HAVING count(DISTINCT p) > 1
+UNION ALL SELECT 'S14', term, NULL, lang FROM lab WHERE p = 'prefLabel' GROUP BY term, lang HAVING count(DISTINCT object) > 1
+UNION ALL SELECT 'S27', a, b, NULL FROM rel
+WHERE EXISTS (FROM above WHERE start = a AND reached = b) OR EXISTS (FROM above WHERE start = b AND reached = a)"""
+
+
 def related_concept_groups(spark: SparkSession, data_dir: str, write_rejects: bool = True) -> DataFrame:
     """Groups of two or more concepts linked by skos:related, with labels."""
     lines = triple_lines(spark, data_dir)

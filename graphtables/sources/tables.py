@@ -46,9 +46,13 @@ def follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "follows")
 
 
-def follows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """E: one row per distinct follow_id (copies are identical)."""
-    return follow_events(spark, data_dir).dropDuplicates(["follow_id"])
+def follows(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """E: one row per distinct follow_id (copies are identical).
+
+    ``where`` is applied before copies are dropped, as in ``members``.
+    """
+    e = follow_events(spark, data_dir)
+    return (e if where is None else e.where(where)).dropDuplicates(["follow_id"])
 
 
 def member_vertices(spark: SparkSession, data_dir: str, attrs: list[str] | None = None) -> DataFrame:
@@ -58,16 +62,18 @@ def member_vertices(spark: SparkSession, data_dir: str, attrs: list[str] | None
 
 
 def member_graph(spark: SparkSession, data_dir: str, attrs: list[str] | None = None,
-                 edge_cols: list[str] | None = None) -> Graph:
+                 edge_cols: list[str] | None = None, copies: bool = False) -> Graph:
     """The member graph over V+ and E.
 
     ``attrs`` picks the member columns carried on vertices and ``edge_cols`` the
     follow columns carried on edges, so scans read only what a job needs.
+    With ``copies`` events delivered twice stay in, for jobs whose result
+    repeated edges do not change; that saves a shuffle of all edges.
     """
     attrs = MEMBER_ATTRS if attrs is None else attrs
     m = read_table(spark, data_dir, "members").select(
         F.col("member_id").alias("id"), *attrs).dropDuplicates(["id"])
-    e = follows(spark, data_dir)
+    e = follow_events(spark, data_dir) if copies else follows(spark, data_dir)
     if edge_cols is not None:
         e = e.select("follow_id", "src", "dst", *[c for c in edge_cols if c not in ("follow_id", "src", "dst")])
     return Graph.from_tables(m, e, dedupe_vertices=False, added_flag="added")

@@ -25,3 +25,11 @@ def test_degree_jobs_read_only_endpoint_columns(spark, data_dir):
 
 def test_follower_age_filter_reaches_the_scan(spark, data_dir):
     assert "IsNotNull(age)" in plan(mg.oldest_follower(spark, data_dir))
+
+
+def test_weight_filter_reaches_the_follows_scan(spark, data_dir):
+    assert "GreaterThan(weight,5)" in plan(mg.filter_triplets(spark, data_dir))
+
+
+def test_triangles_are_enumerated_once(spark, data_dir):
+    assert plan(mg.triangle_count(spark, data_dir)).split("== Initial Plan ==")[0].count("array_intersect") <= 2  # a filter and a projection
