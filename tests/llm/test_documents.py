@@ -127,7 +127,7 @@ def test_one_of_each_group_stays(docs):
 
 def test_personal_data(spark, empty):
     text = "Mail a.b@ex-ample.org_c@d.net or host 10.0.0.300, ip 10.0.0.25; card 4111 1111 1111 1111, not 4111 1111 1111 1112. " \
-           "Call +49 (30) 123456-78. Account GB82 WEST 1234 5698 7654 32, not GB83 WEST 1234 5698 7654 32"
+           "Call +49 (30) 123456-78. Account GB82 WEST 1234 5698 7654 32 OK, not GB83 WEST 1234 5698 7654 32"
     frame = spark.createDataFrame([(1, text), (2, None), (3, "9" * 20_000)], "doc_id long, text string")
     found = {r["doc_id"]: r["personal_data"] for r in find_personal_data(frame).collect()}
     assert [(s["kind"], s["value"]) for s in found[1]] == [
