@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.llm.textarrays import Hasher, byte_slices, owners
-from graphtables.operators.iteration import save_table
+from graphtables.operators.iteration import delete_path, save_table
 
 #: Bytes of a trigger, and the mean distance between triggers.
 GRAM, MEAN_PHRASE = 8, 28
@@ -196,9 +196,9 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     repeated = ranked(_parse(docs, length), True).groupBy("key").agg(F.collect_set("start").alias("starts"))  # one text's
     found = _stretches(docs.where(F.octet_length("text") >= length).join(repeated, "key", "left"), length)
-    stretches, _ = save_table(found.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
+    stretches, stretches_at = save_table(found.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
 
-    blocks, _ = save_table(ranked(_blocks(stretches, length), False), "blocks")
+    blocks, blocks_at = save_table(ranked(_blocks(stretches, length), False), "blocks")
     # equal strings hold equal bytes at their first trigger, if it comes soon enough
     short = F.col("reach") <= length - AHEAD
     single = (F.col("rank") == 0) | ~short
@@ -214,6 +214,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_
                                     (F.col("at") + F.col("last") + length - 1).alias("last")).alias("run"))
             .groupBy("key").agg(F.collect_set("run").alias("runs")))  # one text's
     runs, _ = save_table(runs, "repeated-runs")
+    for place in (stretches_at, blocks_at):
+        delete_path(docs.sparkSession, place)
     return _cut(docs.join(runs, "key", "left").select("doc_id", "text", "runs"))
 
 
