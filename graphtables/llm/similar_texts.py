@@ -232,12 +232,13 @@ def _sharing_enough(candidates: DataFrame, percent: int) -> DataFrame:
 
 def _links(pairs: DataFrame, docs: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar, saved as a table."""
-    pairs, _ = save_table(pairs.select("a", "b"), "candidates")
+    pairs, pairs_at = save_table(pairs.select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
-    wanted, _ = save_table(wanted.join(holders, "set").select("set", "row"), "sets-to-compare")
-    sets, place = save_table(_whole_sets(docs.join(wanted, "row").select("set", "text")), "sets")
+    wanted, wanted_at = save_table(wanted.join(holders, "set").select("set", "row"), "sets-to-compare")
+    sets, sets_at = save_table(_whole_sets(docs.join(wanted, "row").select("set", "text")), "sets")
     links, _ = save_table(_similar(pairs, sets, percent), "links")
-    delete_path(docs.sparkSession, place)
+    for place in (pairs_at, wanted_at, sets_at):
+        delete_path(docs.sparkSession, place)
     return links
 
 
@@ -271,7 +272,7 @@ def _components(docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFr
     described, _ = save_table(describe_sets(docs), "shingle-sets")
     frequent = frequent_shingles(described)
     lists = rarest(several(prefixes(docs, frequent, percent), "set"), percent)
-    shared, _ = save_table(several(lists, "place"), "shared-shingles")
+    shared, shared_at = save_table(several(lists, "place"), "shared-shingles")
     holders = described.groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n").alias("n"))
 
@@ -288,11 +289,13 @@ def _components(docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFr
 
     parts = (shared.select("shingle", "set", "tag", "last", "most").join(labelled(links), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
-    parts, _ = save_table(several(parts, "component"), "shared-by-components")
+    parts, parts_at = save_table(several(parts, "component"), "shared-by-components")
+    delete_path(docs.sparkSession, shared_at)
     a, b = (parts.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "tag", "last", "most", "component")]) for x in "ab")
     across = (a.join(b, "shingle").where("component_a < component_b").where(_within_reach(percent))
               .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "tag_a", "tag_b"))
     more = _links(_sharing_enough(_candidates(across, percent), percent), docs, holders, percent)
+    delete_path(docs.sparkSession, parts_at)
 
     component = labelled(links.unionByName(more))
     grouped = holders.where("n > 0").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
