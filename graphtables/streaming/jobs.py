@@ -28,11 +28,16 @@ from graphtables.sources.ntriples import TRIPLE_COLUMNS, classify_triple_lines
 from graphtables.sources.text_lines import LINE_SCHEMA
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _status(spark: SparkSession, path: str):
+    """The file status of ``path``, or None if there is nothing."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -46,9 +51,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, max_file
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def default_out(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable output folder per job and input folder, so a restart finds its progress."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def default_out(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """A stable output folder per job and input, so a restart finds its progress.
+
+    A table that is a folder grows by new files.  One that is a single file can only
+    be replaced; its size and time are part of the name, so that a replaced file is
+    read from the start.
+    """
+    status = _status(spark, T.table_path(data_dir, table))
+    version = "" if status is None or status.isDirectory() else f"?{status.getLen()}-{status.getModificationTime()}"
+    digest = hashlib.sha1((data_dir.rstrip("/") + version).encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}/{digest}"
 
 
@@ -73,7 +85,7 @@ def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 def ingest_edge_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       max_files: int | None = None, once: bool = True):
     """Stream edge-list lines into ``edges`` and ``rejects`` tables under ``out_dir``."""
-    out = out_dir or default_out(spark, "stream_edge_lines_ingest", data_dir)
+    out = out_dir or default_out(spark, "stream_edge_lines_ingest", data_dir, "edge_lines")
     lines = stream_table(spark, data_dir, "edge_lines", LINE_SCHEMA, max_files)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -99,7 +111,7 @@ def stream_edge_lines_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 def ingest_triple_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files: int | None = None, once: bool = True):
     """Stream N-Triples lines into ``triples`` and ``rejects`` tables under ``out_dir``."""
-    out = out_dir or default_out(spark, "stream_triple_lines_ingest", data_dir)
+    out = out_dir or default_out(spark, "stream_triple_lines_ingest", data_dir, "triple_lines")
     lines = stream_table(spark, data_dir, "triple_lines", LINE_SCHEMA, max_files)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -130,7 +142,7 @@ def _follow_stream(spark, data_dir, max_files):
 def dedup_follows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   max_files: int | None = None, once: bool = True):
     """Stream follow events into an edge table holding each follow_id once."""
-    out = out_dir or default_out(spark, "stream_follow_dedup", data_dir)
+    out = out_dir or default_out(spark, "stream_follow_dedup", data_dir, "follows")
     events = _follow_stream(spark, data_dir, max_files).dropDuplicates(["follow_id"])
     q = (events.writeStream.foreachBatch(lambda df, bid: _write_batch(df, f"{out}/edges", bid))
          .option("checkpointLocation", f"{out}/_checkpoint"))
@@ -159,7 +171,7 @@ def current_table(spark: SparkSession, folder: str, keys: list[str], values: lis
 def maintain_in_degrees(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files: int | None = None, once: bool = True):
     """Keep follower counts per member up to date from the event stream."""
-    out = out_dir or default_out(spark, "stream_in_degrees", data_dir)
+    out = out_dir or default_out(spark, "stream_in_degrees", data_dir, "follows")
     counts = (_follow_stream(spark, data_dir, max_files).dropDuplicates(["follow_id"])
               .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree")))
     q = (counts.writeStream.outputMode("update")
@@ -182,7 +194,7 @@ def utc_day(ts) -> F.Column:
 def maintain_daily_follows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_files: int | None = None, once: bool = True):
     """Keep per-day, per-relation follow counts up to date, late events included."""
-    out = out_dir or default_out(spark, "stream_daily_follows", data_dir)
+    out = out_dir or default_out(spark, "stream_daily_follows", data_dir, "follows")
     counts = (_follow_stream(spark, data_dir, max_files).dropDuplicates(["follow_id"])
               .groupBy(utc_day(F.col("created_at")).alias("day"), "rel")
               .agg(F.count(F.lit(1)).alias("follows")))

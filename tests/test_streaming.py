@@ -3,6 +3,8 @@ batch sizes."""
 
 import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from graphtables.plans import member_graph as mg
@@ -110,3 +112,16 @@ def test_crash_inside_a_batch_is_replayed_once(spark, data_dir, tmp_path, monkey
     assert rows(got) == rows(rf.read_edge_list(spark, data_dir))
     rejects = spark.read.parquet(f"{out}/rejects").select("file_name", "line_no", "value", "reason")
     assert rows(rejects) == rows(rf.edge_line_rejects_job(spark, data_dir))
+
+
+def test_a_replaced_file_is_read_from_the_start(spark, tmp_path):
+    def deliver(values):
+        table = pa.table({"file_name": ["a.txt"] * len(values), "line_no": range(1, len(values) + 1), "value": values})
+        pq.write_table(table, tmp_path / "edge_lines.parquet")
+
+    deliver(["1 2", "2 3"])
+    assert sj.stream_edge_lines_ingest(spark, str(tmp_path)).count() == 2
+    assert sj.stream_edge_lines_ingest(spark, str(tmp_path)).count() == 2  # a rerun resumes
+    deliver(["5 6", "6 7", "7 8"])
+    got = sj.stream_edge_lines_ingest(spark, str(tmp_path))
+    assert rows(got.select("src", "dst")) == [(5, 6), (6, 7), (7, 8)]
