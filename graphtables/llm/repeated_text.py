@@ -164,13 +164,14 @@ def _blocks(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def _strings(stretches: DataFrame, length: int) -> DataFrame:
-    """``hash, stretch, first`` of every string that starts in one of the listed blocks."""
+    """``hash, key, first`` of every string that starts in one of the listed blocks;
+    ``first`` counts from the start of its text."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            data, offsets = _joined(batch.column(1))
+            data, offsets = _joined(batch.column(2))
             sums = hasher.sums(data)
-            blocks = batch.column(2)
+            blocks = batch.column(3)
             text = np.repeat(np.arange(len(blocks)), blocks.value_lengths().to_numpy())
             first, last = (blocks.flatten().field(i).to_numpy() for i in (0, 1))
             size = last - first
@@ -178,10 +179,35 @@ def _strings(stretches: DataFrame, length: int) -> DataFrame:
             at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
             start = at + offsets[owner]
             hashed = hasher.spans(sums, start, start + length).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(batch.column(0).to_numpy()[owner]), pa.array(at)],
-                                             ["hash", "stretch", "first"])
+            keys, places = (batch.column(i).to_numpy()[owner] for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(keys), pa.array(places + at)], ["hash", "key", "first"])
+
+    return stretches.select("key", "at", "body", "blocks").mapInArrow(strings, "hash long, key long, first long")
+
+
+def merged(runs: DataFrame) -> DataFrame:
+    """``key, first, last``: the runs of each text, joined where they overlap or touch.
+    Rows are read in order, and no more than one run is held back."""
+    names = ["key", "first", "last"]
 
-    return stretches.mapInArrow(strings, "hash long, stretch long, first long")
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            key, first, last = (np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns))
+            if not len(key):
+                continue
+            # Each text gets a range of its own, so one running maximum serves them all.
+            base = np.cumsum(np.append(False, key[1:] != key[:-1])) << 32
+            reach = np.maximum.accumulate(last + base)
+            begin = np.flatnonzero(np.append(True, (first + base)[1:] > reach[:-1]))
+            end = np.append(begin[1:], len(key)) - 1
+            found = [key[begin], first[begin], reach[end] - base[end]]
+            held = [c[-1:] for c in found]
+            yield pa.RecordBatch.from_arrays([pa.array(c[:-1]) for c in found], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names)
+
+    return (runs.select(*names).repartition("key").sortWithinPartitions("key", "first")
+            .mapInArrow(merge, "key long, first long, last long"))
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,14 +231,13 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_
     ahead = blocks.where(single).select("ahead").distinct()
     compared = blocks.where(single).unionByName(blocks.where((F.col("rank") == 1) & short).join(ahead, "ahead", "left_semi").select(*blocks.columns))
     compared = compared.groupBy("stretch").agg(F.collect_list(F.struct("first", "last")).alias("blocks"))  # one stretch's
-    strings = ranked(_strings(stretches.join(compared, "stretch").select("stretch", "body", "blocks"), length), True)
-
-    starts = (blocks.where("rank > 0").select("stretch", "first", "last")
-              .unionByName(strings.select("stretch", "first", (F.col("first") + 1).alias("last"))))
-    runs = (starts.join(stretches.select("stretch", "key", "at"), "stretch")
-            .select("key", F.struct((F.col("at") + F.col("first")).alias("first"),
-                                    (F.col("at") + F.col("last") + length - 1).alias("last")).alias("run"))
-            .groupBy("key").agg(F.collect_set("run").alias("runs")))  # one text's
+    strings = ranked(_strings(stretches.join(compared, "stretch"), length), True)
+
+    whole = (blocks.where("rank > 0").select("stretch", "first", "last").join(stretches.select("stretch", "key", "at"), "stretch")
+             .select("key", (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last")))
+    starts = whole.unionByName(strings.select("key", "first", (F.col("first") + 1).alias("last")))
+    runs = (merged(starts.withColumn("last", F.col("last") + length - 1))
+            .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs")))  # one text's
     runs, _ = save_table(runs, "repeated-runs")
     for place in (stretches_at, blocks_at):
         delete_path(docs.sparkSession, place)
@@ -224,15 +249,10 @@ def _cut(docs: DataFrame) -> DataFrame:
         for batch in batches:
             removed, kept, sizes = [], [], []
             for body, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                body, merged = body.encode(), []
-                for run in sorted((r["first"], r["last"]) for r in runs or []):
-                    if merged and run[0] <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], run[1])
-                    else:
-                        merged.append(list(run))
-                edges = [0, *[x for run in merged for x in run], len(body)]
+                body, runs = body.encode(), sorted((r["first"], r["last"]) for r in runs or [])
+                edges = [0, *[x for run in runs for x in run], len(body)]
                 kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                removed.append([{"first": a, "last": b} for a, b in merged])
+                removed.append([{"first": a, "last": b} for a, b in runs])
                 sizes.append(len(body))
             run = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, run), pa.array(kept, pa.binary())],

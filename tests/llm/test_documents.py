@@ -15,7 +15,7 @@ from graphtables.llm.language_id import identify_languages, train_languages
 from graphtables.llm.mixing import mix_sources
 from graphtables.llm.personal_data import find_personal_data
 from graphtables.llm.quality import grade_documents, train_grader
-from graphtables.llm.repeated_text import remove_repeated_text
+from graphtables.llm.repeated_text import merged, remove_repeated_text
 from graphtables.llm.sharding import balanced_shards
 from graphtables.llm.similar_texts import drop_similar_texts, link_similar_texts
 from graphtables.llm.toxicity import score_toxicity, train_toxicity
@@ -89,6 +89,12 @@ def test_repeated_text_matches_brute_force(docs, empty):
     assert remove_repeated_text(empty).count() == 0
 
 
+def test_repeated_runs_are_joined_before_they_reach_their_text(spark):
+    runs = [(key, at, at + 40) for key in range(5) for at in [*range(3000), *range(3100, 3105), 9000]]
+    found = merged(spark.createDataFrame(runs, "key long, first long, last long").repartition(3)).collect()
+    assert sorted(map(tuple, found)) == [(k, *run) for k in range(5) for run in ((0, 3039), (3100, 3144), (9000, 9040))]
+
+
 def shingles(text):
     w = lower(text).split()
     return frozenset(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))) if w else frozenset()
