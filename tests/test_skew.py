@@ -2,9 +2,11 @@
 give the same results when every large key is forced onto the split path."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphtables.operators.components import star_round, undirected_pairs
-from graphtables.operators.skew import join_popular, join_split_hot
+from graphtables.operators.iteration import save_table
+from graphtables.operators.skew import EdgeIndex, join_popular, join_split_hot
 from graphtables.plans import member_graph as mg
 from graphtables.plans import rdf_jobs as rj
 from tests.conftest import assert_same
@@ -75,3 +77,17 @@ def test_join_popular_equals_plain_join(spark):
     expected = rows.join(lookup.drop("uses"), "k", "left").select("row", "k", "v", "double", "maybe")
     assert got.columns == expected.columns
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_rounds_over_a_large_edge_table_move_only_the_frontier(spark):
+    edges, _ = save_table(spark.range(5000).select((F.col("id") % 700).alias("src"), (F.col("id") % 900).alias("dst")), "index-test")
+    index = EdgeIndex(edges, "src", bucket_from=1000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = index.join(spark.range(100), "id")
+        assert joined.count() == edges.where("src < 100").count()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(src" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        index.cleanup()
