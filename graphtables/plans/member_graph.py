@@ -642,6 +642,7 @@ def write_graph_dump(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return the written lines with their follow ids."""
     out = out_dir or output_dir(spark, "graph_dump", data_dir)
     lines = graph_dump_lines(spark, data_dir)
+    lines, _ = save_table(lines, "dump-lines")  # read twice: for the folder and for the result
     write_lines(lines.orderBy("follow_id").select("line"), out)
     return lines
 
