@@ -8,12 +8,13 @@ ordered folder of part files, relation lines first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphtables.config import output_dir
 from graphtables.operators import rdf
 from graphtables.operators.components import connected_components
+from graphtables.operators.iteration import save_table
 from graphtables.operators.skew import join_split_hot
 from graphtables.sources import tables as T
 from graphtables.sources.ntriples import ntriples
@@ -26,10 +27,10 @@ DEFAULT_BASE = rdf.DEFAULT_BASE
 def relation_lines(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
     """``follow_id, line`` for edges between named members with a relation."""
     names = T.members(spark, data_dir).select("id", "username")
-    e = T.follows(spark, data_dir).select("follow_id", "src", "dst", "rel")
+    e = T.follow_events(spark, data_dir).select("follow_id", "src", "dst", "rel")
     s = names.select(F.col("id").alias("__s"), F.col("username").alias("src_name"))
     d = names.select(F.col("id").alias("__d"), F.col("username").alias("dst_name"))
-    t = join_split_hot(join_split_hot(e, s, "src", "__s"), d, "dst", "__d", counted=e)
+    t = join_split_hot(join_split_hot(e, s, "src", "__s", once="follow_id"), d, "dst", "__d", counted=e)
     return rdf.edge_lines(t, base).select("follow_id", "line")
 
 
@@ -105,8 +106,13 @@ def export_graph_rdf(spark: SparkSession, data_dir: str, out_dir: str | None = N
     (``seq, line``) as read back from the merged folder."""
     out = out_dir or output_dir(spark, "export_graph_rdf", data_dir)
     merged = write_merged_ntriples(spark, data_dir, out, base)
-    lines = read_text_lines(spark, merged).withColumn("__o", F.struct("file_name", "line_no"))
-    return number_by_order(lines, "__o", "seq", start=1).select("seq", F.col("value").alias("line"))
+    lines = read_text_lines(spark, merged)
+    # Lines are numbered within their files already: what is missing is the lines of earlier files.
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("lines"))
+    before = files.select("file_name", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(F.broadcast(before), "file_name").select(
+        (F.col("before") + F.col("line_no")).alias("seq"), F.col("value").alias("line"))
 
 
 EXPORT_GRAPH_RDF_SQL = f"""
@@ -119,7 +125,7 @@ def rdf_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     the components of the ``relation`` edges over all imported terms."""
     out = out_dir or output_dir(spark, "rdf_round_trip", data_dir)
     merged = write_merged_ntriples(spark, data_dir, out, base)
-    t = ntriples(read_text_lines(spark, merged))
+    t, _ = save_table(ntriples(read_text_lines(spark, merged)), "imported-triples")  # parsed once
     d = rdf.term_dictionary(t, start=start)
     e = rdf.object_edges(t.where(F.col("predicate") == F.lit(base + relation)), d)
     cc = connected_components(d.select("id"), e)

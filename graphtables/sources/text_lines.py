@@ -38,9 +38,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("__n"), F.min("__i").alias("__first"))
     w = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    # One row per scan split: small next to the lines, and left to the
-    # optimiser to broadcast or shuffle.
-    return (raw.join(offsets.select("__path", "__block", "__pid", "__off", "__first"),
+    # One row per scan split, so few whatever the size of the files: broadcast,
+    # since a shuffle would bring all lines of a split into one task.
+    return (raw.join(F.broadcast(offsets.select("__path", "__block", "__pid", "__off", "__first")),
                      ["__path", "__block", "__pid"])
             .select("file_name",
                     (F.col("__off") + F.col("__i") - F.col("__first") + 1).cast("bigint").alias("line_no"),
