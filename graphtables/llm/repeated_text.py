@@ -32,6 +32,8 @@ from graphtables.operators.iteration import delete_path, save_table
 GRAM, MEAN_PHRASE = 8, 28
 #: Bytes after a block that equal strings have in common.
 AHEAD = 24
+#: Texts that are cut at a time.
+CUT_ROWS = 1000
 
 
 def triggers(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, hasher: Hasher) -> np.ndarray:
@@ -130,65 +132,59 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("key", "text", "starts").mapInArrow(stretches, "key long, at long, body binary")
 
 
-def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    bodies = column.to_pylist()
-    return np.frombuffer(b"".join(bodies), np.uint8), np.concatenate([[0], np.cumsum([len(b) for b in bodies], dtype=np.int64)])
-
-
 def _blocks(stretches: DataFrame, length: int) -> DataFrame:
     """``hash, stretch, first, last, ahead, reach``: blocks of string starts, the
     bytes at the next trigger and how far that is from the first start."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            data, offsets = _joined(batch.column(1))
-            if not len(data):
-                continue
-            sums = hasher.sums(data)
-            ends = offsets[1:] - length + 1  # starts of strings lie before these
-            at = triggers(data, offsets, sums, hasher)
-            text = owners(offsets, at)
-            cuts = np.unique(np.concatenate([offsets[:-1], at[at < ends[text]] + 1]))
-            cuts = cuts[cuts < ends[owners(offsets, cuts)]]
-            text = owners(offsets, cuts)
-            after = np.minimum(np.append(cuts[1:], len(data)), ends[text])
-            hashed = hasher.spans(sums, cuts, after + length - 1).view(np.int64)
-            mark = np.append(at, len(data))[np.searchsorted(at, after - 1)]
-            ahead = hasher.spans(sums, mark, np.minimum(mark + AHEAD, len(data))).view(np.int64)
-            keys = batch.column(0).to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                hashed, keys, cuts - offsets[text], after - offsets[text], ahead, mark - cuts)],
-                ["hash", "stretch", "first", "last", "ahead", "reach"])
+            for rows, data, offsets in byte_slices(batch, 1):
+                if not len(data):
+                    continue
+                sums = hasher.sums(data)
+                ends = offsets[1:] - length + 1  # starts of strings lie before these
+                at = triggers(data, offsets, sums, hasher)
+                text = owners(offsets, at)
+                cuts = np.unique(np.concatenate([offsets[:-1], at[at < ends[text]] + 1]))
+                cuts = cuts[cuts < ends[owners(offsets, cuts)]]
+                text = owners(offsets, cuts)
+                after = np.minimum(np.append(cuts[1:], len(data)), ends[text])
+                hashed = hasher.spans(sums, cuts, after + length - 1).view(np.int64)
+                mark = np.append(at, len(data))[np.searchsorted(at, after - 1)]
+                ahead = hasher.spans(sums, mark, np.minimum(mark + AHEAD, len(data))).view(np.int64)
+                keys = batch.column(0)[rows.start:rows.stop].to_numpy()[text]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    hashed, keys, cuts - offsets[text], after - offsets[text], ahead, mark - cuts)],
+                    ["hash", "stretch", "first", "last", "ahead", "reach"])
 
     return stretches.select("stretch", "body").mapInArrow(blocks, "hash long, stretch long, first long, last long, ahead long, reach long")
 
 
 def _strings(stretches: DataFrame, length: int) -> DataFrame:
-    """``hash, key, first`` of every string that starts in one of the listed blocks;
-    ``first`` counts from the start of its text."""
+    """``hash, stretch, first`` of every string that starts in one of the listed blocks."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            data, offsets = _joined(batch.column(2))
-            sums = hasher.sums(data)
-            blocks = batch.column(3)
-            text = np.repeat(np.arange(len(blocks)), blocks.value_lengths().to_numpy())
-            first, last = (blocks.flatten().field(i).to_numpy() for i in (0, 1))
-            size = last - first
-            owner = np.repeat(text, size)
-            at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
-            start = at + offsets[owner]
-            hashed = hasher.spans(sums, start, start + length).view(np.int64)
-            keys, places = (batch.column(i).to_numpy()[owner] for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(keys), pa.array(places + at)], ["hash", "key", "first"])
-
-    return stretches.select("key", "at", "body", "blocks").mapInArrow(strings, "hash long, key long, first long")
-
-
-def merged(runs: DataFrame) -> DataFrame:
-    """``key, first, last``: the runs of each text, joined where they overlap or touch.
+            for rows, data, offsets in byte_slices(batch, 1):
+                sums = hasher.sums(data)
+                blocks = batch.column(2)[rows.start:rows.stop]
+                text = np.repeat(np.arange(len(blocks)), blocks.value_lengths().to_numpy())
+                first, last = (blocks.flatten().field(i).to_numpy() for i in (0, 1))
+                size = last - first
+                owner = np.repeat(text, size)
+                at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
+                start = at + offsets[owner]
+                hashed = hasher.spans(sums, start, start + length).view(np.int64)
+                keys = batch.column(0)[rows.start:rows.stop].to_numpy()[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(keys), pa.array(at)], ["hash", "stretch", "first"])
+
+    return stretches.select("stretch", "body", "blocks").mapInArrow(strings, "hash long, stretch long, first long")
+
+
+def merged(runs: DataFrame, by: str = "key") -> DataFrame:
+    """``by, first, last``: the runs of each text or stretch, joined where they overlap or touch.
     Rows are read in order, and no more than one run is held back."""
-    names = ["key", "first", "last"]
+    names = [by, "first", "last"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 3
@@ -206,8 +202,8 @@ def merged(runs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c[:-1]) for c in found], names)
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names)
 
-    return (runs.select(*names).repartition("key").sortWithinPartitions("key", "first")
-            .mapInArrow(merge, "key long, first long, last long"))
+    return (runs.select(*names).repartition(by).sortWithinPartitions(by, "first")
+            .mapInArrow(merge, f"{by} long, first long, last long"))
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -233,11 +229,12 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_
     compared = compared.groupBy("stretch").agg(F.collect_list(F.struct("first", "last")).alias("blocks"))  # one stretch's
     strings = ranked(_strings(stretches.join(compared, "stretch"), length), True)
 
-    whole = (blocks.where("rank > 0").select("stretch", "first", "last").join(stretches.select("stretch", "key", "at"), "stretch")
-             .select("key", (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last")))
-    starts = whole.unionByName(strings.select("key", "first", (F.col("first") + 1).alias("last")))
-    runs = (merged(starts.withColumn("last", F.col("last") + length - 1))
-            .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs")))  # one text's
+    starts = (blocks.where("rank > 0").select("stretch", "first", "last")
+              .unionByName(strings.select("stretch", "first", (F.col("first") + 1).alias("last"))))
+    # Joined within stretches first, so that few rows go on to the texts.
+    runs = (merged(starts.withColumn("last", F.col("last") + length - 1), "stretch").join(stretches.select("stretch", "key", "at"), "stretch")
+            .select("key", (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last")))
+    runs = merged(runs).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))  # one text's
     runs, _ = save_table(runs, "repeated-runs")
     for place in (stretches_at, blocks_at):
         delete_path(docs.sparkSession, place)
@@ -246,7 +243,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_
 
 def _cut(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS)):
             removed, kept, sizes = [], [], []
             for body, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 body, runs = body.encode(), sorted((r["first"], r["last"]) for r in runs or [])

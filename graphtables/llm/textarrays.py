@@ -19,8 +19,8 @@ SLICE_BYTES = 1 << 20
 
 def byte_slices(batch: pa.RecordBatch, text: int, most: int = SLICE_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """``rows, data, offsets`` for consecutive slices of a batch, each of about
-    ``most`` bytes or a single longer text.  A null text is empty."""
-    column = batch.column(text).cast(pa.large_string()).fill_null("")
+    ``most`` bytes or a single longer text.  Texts may be strings or bytes; a null one is empty."""
+    column = batch.column(text).cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
     _, where, what = column.buffers()

@@ -7,6 +7,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from graphtables.llm.decontamination import mark_leaks
@@ -18,6 +19,7 @@ from graphtables.llm.quality import grade_documents, train_grader
 from graphtables.llm.repeated_text import merged, remove_repeated_text
 from graphtables.llm.sharding import balanced_shards
 from graphtables.llm.similar_texts import drop_similar_texts, link_similar_texts
+from graphtables.llm.textarrays import byte_slices
 from graphtables.llm.toxicity import score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, source string, n long"
@@ -89,6 +91,13 @@ def test_repeated_text_matches_brute_force(docs, empty):
     assert remove_repeated_text(empty).count() == 0
 
 
+def test_parts_of_texts_are_taken_in_small_slices():
+    bodies = [b"\xa9 cut within a letter", None, b"x" * 50, b"y"]  # made up for this test
+    batch = pa.RecordBatch.from_arrays([pa.array(bodies, pa.binary())], ["body"])
+    found = [(rows.start, rows.stop, data.tobytes()) for rows, data, _ in byte_slices(batch, 0, most=30)]
+    assert found == [(0, 2, bodies[0]), (2, 3, bodies[2]), (3, 4, bodies[3])]
+
+
 def test_repeated_runs_are_joined_before_they_reach_their_text(spark):
     runs = [(key, at, at + 40) for key in range(5) for at in [*range(3000), *range(3100, 3105), 9000]]
     found = merged(spark.createDataFrame(runs, "key long, first long, last long").repartition(3)).collect()
