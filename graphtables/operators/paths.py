@@ -29,7 +29,8 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
            max_iter: int = 1000, value: str = "value",
            state_dir: str | None = None,
            send_back: Callable[[Column, Column, Column], Column] | None = None,
-           active: str = "either") -> DataFrame:
+           active: str = "either",
+           accept: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Run a user's vertex program to a fixed point.
 
     ``vertices`` has ``id`` and a ``value`` column; ``edges`` has ``src``, ``dst``
@@ -45,6 +46,12 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
     ``either`` end, or only at their source (``out``) or destination (``in``) when
     ``active`` says that no other edge can have anything new to send.
 
+    Often a message depends on its sender alone, and only its receiver can tell
+    whether it is news.  Such a program gives ``accept(value, msg)``: a merged message
+    for which it does not hold is dropped on arrival.  An endpoint that just received
+    one then sends along its edges without seeing the other end, whose struct has
+    only the ``id``; nothing moves but merged messages.
+
     ``merge_msg`` is an aggregate over the message column, such as ``F.min``; it
     must be commutative and associative.  A program that still sends after
     ``max_iter`` rounds raises ``NotConvergedError``.  With the ``state_dir`` of a
@@ -60,7 +67,9 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
     rounds = RoundState(spark, "pregel", state_dir, bucket_by=ID if is_large(saved_edges) else None)
     first = vertices.select(ID, vprog(F.col(value), initial_msg).alias(value), F.lit(True).alias("__active"))
     n, state = rounds.begin(first, watch, {"vertices": vertices.select(ID, value), "edges": saved_edges}, active=active)
-    hot_src, hot_dst = busy_keys(saved_edges, SRC), busy_keys(saved_edges, DST)
+    # Rows are dealt by an end when edges are looked up by it, or when its value must be fetched.
+    hot_src = busy_keys(saved_edges, SRC) if accept is None or active != "in" else []
+    hot_dst = busy_keys(saved_edges, DST) if accept is None or active != "out" else []
     by_src = EdgeIndex(saved_edges, SRC, hot_src) if active != "in" else None
     by_dst = EdgeIndex(saved_edges, DST, hot_dst) if active != "out" else None
 
@@ -79,23 +88,38 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
         columns = [*saved_edges.columns, "__sv", "__dv"]
         return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
 
+    def offered(received: DataFrame) -> DataFrame:
+        """``__to, __m``: what the senders' own values say, before it is merged."""
+        parts = []
+        for index, end, other, send in ((by_src, SRC, DST, send_msg), (by_dst, DST, SRC, send_back)):
+            if index is not None and send is not None:
+                near, far = F.struct(F.col(end).alias(ID), F.col("__v").alias(value)), F.struct(F.col(other).alias(ID))
+                e = F.struct(F.col(SRC), F.col(DST), *[F.col(c) for c in edge_cols])
+                message = send(near, e, far) if end == SRC else send(far, e, near)
+                parts.append(index.join(received, ID).select(F.col(other).alias("__to"), message.alias("__m")))
+        return reduce(DataFrame.unionByName, parts)
+
     while rounds.metrics["active"]:
         if n >= max_iter:
             raise NotConvergedError(f"Pregel still sending messages after {max_iter} rounds")
-        edge = reached(state.where("__active").select(ID, F.col(value).alias("__v")))
-        s = F.struct(F.col(SRC).alias(ID), F.col("__sv").alias(value))
-        d = F.struct(F.col(DST).alias(ID), F.col("__dv").alias(value))
-        e = F.struct(F.col(SRC), F.col(DST), *[F.col(c) for c in edge_cols])
-        sent = [F.struct(F.col(to).alias("__to"), send(s, e, d).alias("__m"))
-                for to, send in ((DST, send_msg), (SRC, send_back)) if send is not None]
-        msgs = (edge.select(F.explode(F.array(*sent)).alias("__sent")).select("__sent.*")
-                .where(F.col("__m").isNotNull())
-                .groupBy("__to").agg(merge_msg(F.col("__m")).alias("__m")))
+        received = state.where("__active").select(ID, F.col(value).alias("__v"))
+        if accept is None:
+            edge = reached(received)
+            s = F.struct(F.col(SRC).alias(ID), F.col("__sv").alias(value))
+            d = F.struct(F.col(DST).alias(ID), F.col("__dv").alias(value))
+            e = F.struct(F.col(SRC), F.col(DST), *[F.col(c) for c in edge_cols])
+            sent = [F.struct(F.col(to).alias("__to"), send(s, e, d).alias("__m"))
+                    for to, send in ((DST, send_msg), (SRC, send_back)) if send is not None]
+            msgs = edge.select(F.explode(F.array(*sent)).alias("__sent")).select("__sent.*")
+        else:
+            msgs = offered(received)
+        msgs = msgs.where(F.col("__m").isNotNull()).groupBy("__to").agg(merge_msg(F.col("__m")).alias("__m"))
+        news = F.col("__m").isNotNull()
+        if accept is not None:
+            news = F.coalesce(news & accept(F.col(value), F.col("__m")), F.lit(False))
         nxt = (state.join(msgs, state[ID] == msgs["__to"], "left")
-               .select(ID,
-                       F.when(F.col("__m").isNotNull(), vprog(F.col(value), F.col("__m")))
-                        .otherwise(F.col(value)).alias(value),
-                       F.col("__m").isNotNull().alias("__active")))
+               .select(ID, F.when(news, vprog(F.col(value), F.col("__m"))).otherwise(F.col(value)).alias(value),
+                       news.alias("__active")))
         n += 1
         state = rounds.save(n, nxt, watch)
     rounds.cleanup()
@@ -111,8 +135,8 @@ def hop_counts(vertices: DataFrame, edges: DataFrame, source, max_iter: int | No
     """``id, hops``: fewest directed edges from ``source``; +Infinity when unreachable.
 
     Written as a vertex program for ``pregel``: the source holds 0, each edge
-    offers its source's value plus one when that improves the destination,
-    and a vertex keeps the minimum.  Without ``max_iter`` there may be as many
+    offers its source's value plus one, and a vertex accepts the least offer
+    when that improves its own value.  Without ``max_iter`` there may be as many
     rounds as vertices, which is enough for any path.
     """
     if max_iter is None:
@@ -123,8 +147,9 @@ def hop_counts(vertices: DataFrame, edges: DataFrame, source, max_iter: int | No
         start, edges.select(SRC, DST),
         initial_msg=F.lit(INF),
         vprog=lambda v, m: F.least(v, m),
-        send_msg=lambda s, e, d: F.when(s["hops"] + 1.0 < d["hops"], s["hops"] + 1.0),
-        merge_msg=F.min, max_iter=max_iter, value="hops", state_dir=state_dir, active="out")
+        send_msg=lambda s, e, d: F.when(s["hops"] < INF, s["hops"] + 1.0),
+        merge_msg=F.min, max_iter=max_iter, value="hops", state_dir=state_dir, active="out",
+        accept=lambda v, m: m < v)
     return result
 
 

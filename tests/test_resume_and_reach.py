@@ -55,6 +55,20 @@ def test_edges_are_considered_when_either_end_changed(spark):
     assert run("out") == {1: 1, 2: 9, 3: 1}
 
 
+def test_messages_without_news_are_dropped_on_arrival(spark):
+    """Values go round a circle for ever unless vertices refuse what they know."""
+    vertices = spark.createDataFrame([(1, 5), (2, 3), (3, 9), (4, 0)], "id long, value int")
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long")
+
+    def run(**kw):
+        return by_id(pregel(vertices, edges, F.lit(None).cast("int"), lambda v, m: F.least(v, m),
+                            lambda s, e, d: s["value"], F.min, max_iter=6, active="out", **kw), "value")
+
+    assert run(accept=lambda v, m: m < v) == {1: 3, 2: 3, 3: 3, 4: 0}
+    with pytest.raises(NotConvergedError):
+        run()
+
+
 def test_reach_fails_at_its_round_limit(graph):
     with pytest.raises(NotConvergedError):
         mutual_reach(*graph, 100, max_iter=5)
