@@ -174,11 +174,10 @@ def mutual_reach(vertices: DataFrame, edges: DataFrame, source, max_iter: int |
         vertices.select(ID, pair(start, start).alias("hops")), edges.select(SRC, DST),
         initial_msg=pair(far, far),
         vprog=lambda v, m: pair(F.least(v["hops_from"], m["hops_from"]), F.least(v["hops_to"], m["hops_to"])),
-        send_msg=lambda s, e, d: F.when(s["hops"]["hops_from"] + 1 < d["hops"]["hops_from"],
-                                        pair(s["hops"]["hops_from"] + 1, far)),
-        send_back=lambda s, e, d: F.when(d["hops"]["hops_to"] + 1 < s["hops"]["hops_to"],
-                                         pair(far, d["hops"]["hops_to"] + 1)),
+        send_msg=lambda s, e, d: F.when(s["hops"]["hops_from"] < INF, pair(s["hops"]["hops_from"] + 1, far)),
+        send_back=lambda s, e, d: F.when(d["hops"]["hops_to"] < INF, pair(far, d["hops"]["hops_to"] + 1)),
         merge_msg=lambda m: pair(F.min(m["hops_from"]), F.min(m["hops_to"])),
+        accept=lambda v, m: (m["hops_from"] < v["hops_from"]) | (m["hops_to"] < v["hops_to"]),
         max_iter=max_iter, value="hops", state_dir=state_dir)
     return result.select(ID, "hops.hops_from", "hops.hops_to")
 
