@@ -176,8 +176,8 @@ def concept_broader_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     narrower = edges.select(F.col("src").alias("id")).distinct().withColumn("linked", F.lit(True))
     start = concepts.join(narrower, "id", "left").select("id", F.when(F.col("linked").isNull(), 0).cast("long").alias("depth"))
     depths = pregel(start, edges, F.lit(None).cast("long"), lambda v, m: F.least(v, m), None, F.min, start.count(), "depth",
-                    send_back=lambda s, e, d: F.when(F.coalesce(d["depth"] + 1 < s["depth"], d["depth"].isNotNull()), d["depth"] + 1),
-                    active="in")
+                    send_back=lambda s, e, d: d["depth"] + 1, active="in",
+                    accept=lambda v, m: v.isNull() | (m < v))
     strong, _ = save_table(strong_components(concepts, edges), "broader-cycles")
     looped = edges.where("src = dst").select(F.col("src").alias("component"))
     cyclic = strong.groupBy("component").count().where("count > 1").select("component").unionByName(looped).distinct()
