@@ -20,7 +20,7 @@ from graphtables.operators.paths import DST, ID, SRC, pregel
 def _reached(vertices: DataFrame, edges: DataFrame, start: Column, max_iter: int) -> DataFrame:
     """``id`` of the vertices that a path leads to from one where ``start`` holds."""
     found = pregel(vertices.select(ID, start.alias("hit")), edges, F.lit(False), lambda v, m: v | m,
-                   lambda s, e, d: F.when(s["hit"] & ~d["hit"], True), F.max, max_iter, "hit", active="out")
+                   lambda s, e, d: F.when(s["hit"], True), F.max, max_iter, "hit", active="out", accept=lambda v, m: ~v)
     return found.where("hit").select(ID)
 
 
@@ -59,7 +59,7 @@ def strong_components(vertices: DataFrame, edges: DataFrame, max_passes: int = 1
             break
         ends = rest.select(F.explode(F.array(SRC, DST)).alias(ID)).distinct()
         colours = pregel(ends.withColumn("colour", F.col(ID)), rest, F.lit(None).cast("long"), lambda v, m: F.least(v, m),
-                         lambda s, e, d: F.when(s["colour"] < d["colour"], s["colour"]), F.min, limit, "colour", active="out")
+                         lambda s, e, d: s["colour"], F.min, limit, "colour", active="out", accept=lambda v, m: m < v)
         colours, coloured = save_table(colours, "colours")
         by_src, by_dst = (colours.select(F.col(ID).alias(end), F.col("colour").alias(f"{end}_colour")) for end in (SRC, DST))
         inside = (rest.join(by_src, SRC).join(by_dst, DST).where("src_colour = dst_colour")
