@@ -19,18 +19,20 @@ from graphtables.operators.skew import join_split_hot
 from graphtables.sources import tables as T
 from graphtables.sources.ntriples import ntriples
 from graphtables.sources.sinks import write_lines
-from graphtables.sources.text_lines import number_by_order, read_text_lines
+from graphtables.sources.text_lines import number_by_order, ordered_text, read_text_lines
 
 DEFAULT_BASE = rdf.DEFAULT_BASE
 
 
-def relation_lines(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
-    """``follow_id, line`` for edges between named members with a relation."""
+def relation_lines(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE, ordered: bool = False) -> DataFrame:
+    """``follow_id, line`` for edges between named members with a relation, by follow id if ``ordered``."""
     names = T.members(spark, data_dir).select("id", "username")
     e = T.follow_events(spark, data_dir).select("follow_id", "src", "dst", "rel")
     s = names.select(F.col("id").alias("__s"), F.col("username").alias("src_name"))
     d = names.select(F.col("id").alias("__d"), F.col("username").alias("dst_name"))
     t = join_split_hot(join_split_hot(e, s, "src", "__s", once="follow_id"), d, "dst", "__d", counted=e)
+    if ordered:  # before the lines are built: names are shorter
+        t = t.orderBy("follow_id")
     return rdf.edge_lines(t, base).select("follow_id", "line")
 
 
@@ -86,17 +88,15 @@ def write_merged_ntriples(spark: SparkSession, data_dir: str, out_dir: str,
                           base: str = DEFAULT_BASE) -> str:
     """Write ``relation``, ``role`` and ``merged`` text folders under ``out_dir``.
 
-    The merged folder is made by reading both written folders back and writing
+    The first two are compressed.  The merged folder is made by reading both written folders back and writing
     their lines in order, relation lines first; its part files, read in name
     order, are one N-Triples file.  Returns the merged folder.
     """
     out = out_dir.rstrip("/")
-    write_lines(relation_lines(spark, data_dir, base).orderBy("follow_id").select("line"), f"{out}/relation")
-    write_lines(role_lines(spark, data_dir, base).orderBy("member_id").select("line"), f"{out}/role")
-    rel = read_text_lines(spark, f"{out}/relation").withColumn("__src", F.lit(1))
-    role = read_text_lines(spark, f"{out}/role").withColumn("__src", F.lit(2))
-    merged = rel.unionByName(role).orderBy("__src", "file_name", "line_no").select(F.col("value").alias("line"))
-    write_lines(merged, f"{out}/merged")
+    write_lines(relation_lines(spark, data_dir, base, ordered=True).select("line"), f"{out}/relation", "gzip")
+    write_lines(role_lines(spark, data_dir, base).orderBy("member_id").select("line"), f"{out}/role", "gzip")
+    rel, role = (ordered_text(spark, f"{out}/{part}").withColumn("part", F.lit(n)) for n, part in enumerate(("relation", "role")))
+    write_lines(rel.unionByName(role).orderBy("part", "place").select("value"), f"{out}/merged")
     return f"{out}/merged"
 
 

@@ -47,6 +47,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                     "value"))
 
 
+def ordered_text(spark: SparkSession, path: str) -> DataFrame:
+    """``value, place`` for every line of the text files at ``path``: places order the
+    lines by file name and within their file, without numbering them."""
+    # Row ids grow within a scan split, and each split is read by one task.
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("row"))
+    return spark.read.schema("value STRING").text(path).select("value", place.alias("place"))
+
+
 def number_by_order(df: DataFrame, order_col: str, out: str = "n", start: int = 0) -> DataFrame:
     """Add ``out``: the 0-based rank of each row by the unique column ``order_col``, plus ``start``.
 

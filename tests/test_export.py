@@ -6,6 +6,7 @@ import re
 import pytest
 
 from graphtables.plans import export_jobs as ex
+from graphtables.sources.text_lines import ordered_text
 from tests import models
 from tests.conftest import assert_same, data_root, duck
 
@@ -108,3 +109,17 @@ def test_names_are_percent_encoded_and_literals_escaped(spark, tmp_path):
 def test_round_trip_matches_sql(spark, folder, tmp_path):
     d = f"{data_root()}/{folder}"
     assert_same(ex.rdf_round_trip(spark, d, out_dir=str(tmp_path / "rt")), d, ex.RDF_ROUND_TRIP_SQL)
+
+
+def test_text_keeps_its_order_over_files_and_splits(spark, tmp_path):
+    lines = [f"line {i:05d}" for i in range(6000)]
+    for name, part in (("part-0", lines[:5000]), ("part-1", lines[5000:])):
+        (tmp_path / name).write_text("\n".join(part) + "\n")
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "7000")
+    try:
+        found = ordered_text(spark, str(tmp_path)).orderBy("place").select("value").collect()
+    finally:
+        spark.conf.set(split, before)
+    assert [r["value"] for r in found] == lines
