@@ -70,12 +70,11 @@ def attributes_to_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_triples(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
     """Relation lines by follow id, then role lines by member id, numbered 1, 2, ..."""
     rel = relation_lines(spark, data_dir, base).select(
-        F.lit(1).alias("source"), F.col("follow_id").alias("key"), "line")
+        F.struct(F.lit(1).alias("source"), F.col("follow_id").alias("key")).alias("place"), "line")
     role = role_lines(spark, data_dir, base).select(
-        F.lit(2).alias("source"), F.col("member_id").alias("key"), "line")
-    both = rel.unionByName(role).withColumn("__o", F.struct("source", "key"))
-    numbered = number_by_order(both, "__o", "seq", start=1)
-    return numbered.select(F.col("source").cast("int").alias("source"), "seq", "line")
+        F.struct(F.lit(2).alias("source"), F.col("member_id").alias("key")).alias("place"), "line")
+    numbered = number_by_order(rel.unionByName(role), "place", "seq", start=1)
+    return numbered.select(F.col("place.source").alias("source"), "seq", "line")
 
 
 UNION_TRIPLES_SQL = f"""
