@@ -2,12 +2,13 @@
 
 The graph is first simplified to undirected pairs without loops or repeats.
 Each pair is then oriented from the endpoint of lower (degree, id) to the
-higher one.  A vertex keeps only its higher-ranked neighbours, and a vertex
+higher one, where parallel edges count in the degree.  A vertex keeps only its
+higher-ranked neighbours, and a vertex
 with d of them has d neighbours of degree at least d, so d*d <= 2|E|: no
 neighbour list exceeds sqrt(2|E|) entries, hubs included (their edges point
 at them, not away).  Every triangle a < b < c is then found exactly once, on
-its edge (a, b), as the element c common to both ends' lists, so no pairs of
-neighbours are ever enumerated.
+its edge (a, b), as the element c common to b's list and to the part of a's list
+that ranks above b; only that part travels with the edge.
 """
 
 from __future__ import annotations
@@ -30,31 +31,39 @@ def simple_pairs(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _oriented(pairs: DataFrame) -> DataFrame:
-    ends = pairs.select(F.explode(F.array("a", "b")).alias(ID))
-    deg = ends.groupBy(ID).agg(F.count(F.lit(1)).alias("d"))
+def _oriented(edges: DataFrame) -> DataFrame:
+    """``u, v, d``: each undirected non-loop pair once, from its lower-ranked end to the
+    higher one, which has degree ``d``."""
+    edges = edges.where(F.col(SRC) != F.col(DST))
+    deg = edges.select(F.explode(F.array(SRC, DST)).alias(ID)).groupBy(ID).agg(F.count(F.lit(1)).alias("d"))
     da = deg.select(F.col(ID).alias("__a"), F.col("d").alias("da"))
     db = deg.select(F.col(ID).alias("__b"), F.col("d").alias("db"))
-    j = join_split_hot(join_split_hot(pairs, da, "a", "__a"), db, "b", "__b", counted=pairs)
+    pairs = edges.select(F.least(SRC, DST).alias("a"), F.greatest(SRC, DST).alias("b"))
+    j = join_split_hot(join_split_hot(pairs, da, "a", "__a", once="b"), db, "b", "__b", counted=pairs)
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     return j.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                    F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
+                    F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
+                    F.greatest("da", "db").alias("d"))
 
 
 def triangles_per_edge(edges: DataFrame) -> DataFrame:
     """``u, v, common``: each oriented pair with the third vertices of its triangles.
 
-    Exploding each vertex's list gives every oriented pair together with its
-    source's list without a join; one join then brings the target's list.
+    Exploding each vertex's list, lowest rank first, gives every oriented pair together
+    with what follows in its source's list without a join; one join then brings the
+    target's list.
     """
-    o = _oriented(simple_pairs(edges))
-    adj = o.groupBy("u").agg(F.collect_list("v").alias("nu"))
-    pairs = adj.select("u", F.explode("nu").alias("v"), "nu")
+    # Stated here, the condition that the join needs is the same for both uses of the lists, which are then made once.
+    o = _oriented(edges).where(F.col("u").isNotNull())
+    adj = o.groupBy("u").agg(F.array_sort(F.collect_list(F.struct("d", "v"))).alias("ranked")).select("u", F.col("ranked.v").alias("nu"))
+    pairs = (adj.select("u", "nu", F.posexplode("nu").alias("place", "v"))
+             .select("u", "v", F.slice("nu", F.col("place") + 2, F.size("nu")).alias("above"))
+             .where(F.size("above") > 0))
     av = adj.select(F.col("u").alias("__v"), F.col("nu").alias("nv"))
     # A hot v has degree >= hot_share * |E|, so at most 2 / hot_share vertices
     # rank above it and its list is that short: repeating hot rows is bounded.
     return (join_split_hot(pairs, av, "v", "__v")
-            .select("u", "v", F.array_intersect("nu", "nv").alias("common"))
+            .select("u", "v", F.array_intersect("above", "nv").alias("common"))
             .where(F.size("common") > 0))
 
 

@@ -33,3 +33,8 @@ def test_weight_filter_reaches_the_follows_scan(spark, data_dir):
 
 def test_triangles_are_enumerated_once(spark, data_dir):
     assert plan(mg.triangle_count(spark, data_dir)).split("== Initial Plan ==")[0].count("array_intersect") <= 2  # a filter and a projection
+
+
+def test_pairs_carry_only_the_neighbours_ranked_above_them(spark, data_dir):
+    p = plan(mg.triangle_count(spark, data_dir))
+    assert "slice(nu" in p
