@@ -180,3 +180,17 @@ def test_member_graph_triangles_and_estimate(spark, data_dir):
     assert abs(est - total) <= 0.1 * total
     for seed in range(3):
         assert abs(approx_triangle_total(g.edges, seed=seed).first()[0] - total) <= 0.1 * total
+
+
+def test_triangles_of_busy_vertices_with_parallel_edges(spark):
+    pairs = [(a, b) for a in range(1, 7) for b in range(1, 7) if a != b] * 3 + [(1, 1), (1, 7), (7, 8)]
+    v, e = spark.createDataFrame([(i,) for i in range(1, 9)], "id long"), spark.createDataFrame(pairs, "src long, dst long")
+    settings = {"graphtables.skew.minBytes": "0", "graphtables.skew.hotMinRows": "5"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        got = {r.id: (r.neighbours, r.triangles) for r in clustering_coefficient(v, e).collect()}
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert got == {1: (6, 10), 7: (2, 0), 8: (1, 0)} | {i: (5, 10) for i in range(2, 7)}
