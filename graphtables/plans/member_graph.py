@@ -483,11 +483,10 @@ def advisor_groups(spark: SparkSession, data_dir: str, relation: str = "advisor"
 def component_leaders(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
     """Per weak component: its size and its highest-ranked vertex."""
     g = _ids_and_edges(spark, data_dir)
-    # Both algorithms read the same graph: build it once.
+    # Both algorithms read the same vertices: find them once.
     vertices, _ = save_table(g.vertices.select("id"), "leader-vertices")
-    edges, _ = save_table(g.edges.select("src", "dst"), "leader-edges")
-    cc = connected_components(vertices, edges)
-    ranks = pagerank(vertices, edges, tol=tol)
+    cc = connected_components(vertices, T.follow_events(spark, data_dir).select("src", "dst"))  # copies link nothing new
+    ranks = pagerank(vertices, g.edges, tol=tol)
     j = cc.join(ranks, "id")
     best = F.max(F.struct(F.round("rank", 10).alias("r"), (-F.col("id")).alias("neg"),
                           F.col("rank").alias("rank")))
