@@ -12,15 +12,18 @@ needs as many shared shingles as the lower of its two levels.
 
 Equal sets are joined once.  The sets under one shingle are not paired with each other at first
 but with one of them, and each set is compared with the partner it shares most
-with.  Only sets that are then still in different components are paired in
-full, so large groups of near copies cost one comparison per member and no link
-between components is missed.  Sets with too many shingles of their own to reach
-the threshold are left out of these pairs.
+with, its centre.  Only sets that are then still in different components are paired.
+Sets with different centres are paired by the shingles they share.  Sets around
+one centre share most of them, so they are paired by what tells them from the
+centre instead: at least one of two such sets is not similar to the centre, and can be similar to
+the other only if they have many of these differences in common.  So large groups of near copies cost
+about one comparison per member, and no link between components is missed.
+Sets with too many shingles of their own to reach the threshold are left out of these pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -136,15 +139,16 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent:
     return docs.mapInArrow(prefix, "shingle long, set long, tag long, last long")
 
 
-def several(rows: DataFrame, by: str) -> DataFrame:
+def several(rows: DataFrame, by: str, numbered: bool = False) -> DataFrame:
     """The rows whose shingle occurs with two values of ``by`` or more, repeated rows
     once, with their number (``many``), the first set under the shingle (``hub``)
-    and its tag.
+    and its tag.  If ``numbered``, the values of ``by`` under each shingle are counted from
+    0 in their order: ``number`` is the row's and ``top`` the last.
 
     Shingles are read in order, so a task holds the rows of one batch and one shingle.
     """
     names = ["shingle", by, *[c for c in rows.columns if c not in ("shingle", by)]]
-    added = ["many", "hub", "hub_tag"]
+    added = ["many", "hub", "hub_tag", *(["number", "top"] if numbered else [])]
 
     def groups(columns: list[np.ndarray]) -> pa.RecordBatch:
         key = names.index("set")
@@ -160,6 +164,10 @@ def several(rows: DataFrame, by: str) -> DataFrame:
         keep = np.repeat(differs | (columns[key][start] != columns[key][last]) if by == "place" else differs, size)
         first = np.repeat(start, size)
         columns += [np.repeat(size, size), columns[key][first], columns[names.index("tag")][first]]
+        if numbered:
+            change[1:] |= columns[1][1:] != columns[1][:-1]
+            number = np.cumsum(change)
+            columns += [number - number[first], np.repeat(number[last] - number[start], size)]
         return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], [*names, *added])
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,23 +238,86 @@ def _sharing_enough(candidates: DataFrame, percent: int) -> DataFrame:
     return candidates.where(F.col("n") >= F.least(level_a, level_b) - spared)
 
 
-def _links(pairs: DataFrame, docs: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar, saved as a table."""
-    pairs, pairs_at = save_table(pairs.select("a", "b"), "candidates")
+def _compared(pairs: DataFrame, docs: DataFrame, holders: DataFrame, outcome: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, str]:
+    """What ``outcome`` makes of the pairs ``a, b`` with their whole sets, ``set_a`` and ``set_b``,
+    and the number of pairs ``around`` each ``a``, saved as a table."""
+    pairs, pairs_at = save_table(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
     wanted, wanted_at = save_table(wanted.join(holders, "set").select("set", "row"), "sets-to-compare")
     sets, sets_at = save_table(_whole_sets(docs.join(wanted, "row").select("set", "text")), "sets")
-    links, _ = save_table(_similar(pairs, sets, percent), "links")
+    a, b = (sets.select(F.col("set").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    around = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("around"))
+    found = save_table(outcome(pairs.join(a.join(around, "a"), "a").join(b, "b")), "compared-sets")
     for place in (pairs_at, wanted_at, sets_at):
         delete_path(docs.sparkSession, place)
-    return links
+    return found
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    a, b = (sets.select(F.col("set").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+def _similar(percent: int) -> Column:
     common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * union).select("a", "b")
+    return 100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)
+
+
+def _from_centre(pairs: DataFrame, percent: int) -> DataFrame:
+    """``centre, set, similar, size, centre_size, differences`` of the pairs of a centre ``a`` and a set ``b``.
+
+    ``differences`` are the shingles that only one of the two has, the set's own first:
+    few other sets have those.  They are left out where no other set has this centre.
+    """
+    differences = F.concat(*[F.array_sort(F.array_except(*x)) for x in (("set_b", "set_a"), ("set_a", "set_b"))])
+    return pairs.select(F.col("a").alias("centre"), F.col("b").alias("set"), _similar(percent).alias("similar"),
+                        F.size("set_b").cast("long").alias("size"), F.size("set_a").cast("long").alias("centre_size"),
+                        F.when(F.col("around") > 1, differences).alias("differences"))
+
+
+def _around_one_centre(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: sets of one centre but different components that may be similar.
+
+    Sets x and y with dx and dy differences from the centre c, o of them in common, differ in
+    ``dx + dy - 2 o`` shingles.  They are similar if that is at most ``r (|x| + |y|)``, with
+    ``r = (100 - percent) / (100 + percent)``.  So o is at least ``dx - r (|x| + |y|)``.
+    One of them, x, is not similar to c: dx exceeds ``r (|x| + |c|)``, and o exceeds
+    ``(dy + r (|c| - |y|)) / 2``.  Two lists in one order that have at least o values in common have one
+    among the first ``d - o + 1`` of each, so only these meet.
+    """
+    less, more = 100 - percent, 100 + percent
+    largest = F.floor(100 * F.col("size") / percent)  # of the sets that can be similar
+    rows = (compared.where("differences IS NOT NULL").join(components, "set")
+            .withColumn("d", F.size("differences").cast("long"))
+            .withColumn("excess", more * F.col("d") - less * F.col("size"))
+            .withColumn("first", F.floor(less * (F.col("size") + largest) / more) + 1))
+    by_centre = less * F.col("centre_size")
+
+    def listed(rows: DataFrame, first: Column, x: str) -> DataFrame:
+        return (rows.withColumn("first", first.cast("int"))
+                .select("centre", "set", "component", "excess", "d", F.posexplode(F.slice("differences", F.lit(1), F.col("first"))).alias("place", "shingle"))
+                .select("centre", "shingle", F.col("set").alias(x), F.col("component").alias(f"component_{x}"),
+                        F.col("excess").alias(f"excess_{x}"), (F.col("d") - F.col("place") - 1).alias(f"behind_{x}")))
+
+    far = listed(rows.where(F.col("excess") > by_centre), F.col("first"), "a")
+    other = listed(rows, F.least("first", F.col("d") - F.floor((F.col("excess") + by_centre) / (2 * more))), "b")
+    # What two lists have in common stands among the values that met or behind the last of those.
+    most = F.count(F.lit(1)) + F.least(F.min("behind_a"), F.min("behind_b"))
+    return (far.join(other, ["centre", "shingle"]).where("component_a != component_b")
+            .groupBy("a", "b").agg(most.alias("most"), F.max(F.col("excess_a") + F.col("excess_b")).alias("excess"))
+            .where(2 * more * F.col("most") >= F.col("excess"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _across_centres(parts: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: sets of different centres and components that may be similar.
+
+    Two numbers differ first in one of their binary digits.  Rows meet by the digits
+    before that one, so rows of the same centre never do.
+    """
+    digits = F.sequence(F.lit(0), F.length(F.bin("top")) - 1)
+    rows = (several(parts.drop("many", "hub", "hub_tag"), "centre", numbered=True).withColumn("digit", F.explode(digits))
+            .withColumn("before", F.expr("shiftright(number, digit + 1)")).withColumn("bit", F.expr("shiftright(number, digit) & 1")))
+    a, b = (rows.where(F.col("bit") == bit).select("shingle", "digit", "before", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "tag", "last", "most", "component")])
+            for bit, x in enumerate("ab"))
+    across = (a.join(b, ["shingle", "digit", "before"]).where("component_a != component_b").where(_within_reach(percent))
+              .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "tag_a", "tag_b"))
+    return _sharing_enough(_candidates(across, percent), percent).select("a", "b")
 
 
 def _row_key(doc_id: str, text: str) -> Column:
@@ -279,8 +350,9 @@ def _components(docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFr
     # one comparison for each set: with the hub it shares most shingles with
     hubs = shared.where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b"),
                                              F.col("hub_tag").alias("tag_a"), F.col("tag").alias("tag_b"))
-    first = _candidates(hubs, percent).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
-    links = _links(first.select("best.a", "b"), docs, holders, percent)
+    first = _candidates(hubs, percent).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b")
+    compared, compared_at = _compared(first, docs, holders, lambda pairs: _from_centre(pairs, percent))
+    links = compared.where("similar").select(F.col("centre").alias("a"), F.col("set").alias("b"))
 
     # whatever could still link two components
     def labelled(links: DataFrame) -> DataFrame:
@@ -288,13 +360,12 @@ def _components(docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFr
         return pairs.withColumnsRenamed({"x": "set", "y": "component"})
 
     parts = (shared.select("shingle", "set", "tag", "last", "most").join(labelled(links), "set", "left")
-             .withColumn("component", F.coalesce("component", "set")))
+             .join(compared.select("set", "centre"), "set", "left")
+             .withColumns({c: F.coalesce(c, "set") for c in ("component", "centre")}))
     parts, parts_at = save_table(several(parts, "component"), "shared-by-components")
     delete_path(docs.sparkSession, shared_at)
-    a, b = (parts.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "tag", "last", "most", "component")]) for x in "ab")
-    across = (a.join(b, "shingle").where("component_a < component_b").where(_within_reach(percent))
-              .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "tag_a", "tag_b"))
-    more = _links(_sharing_enough(_candidates(across, percent), percent), docs, holders, percent)
+    left = _around_one_centre(compared, parts.select("set", "component").distinct(), percent).unionByName(_across_centres(parts, percent))
+    more, _ = _compared(left, docs, holders, lambda pairs: pairs.where(_similar(percent)).select("a", "b"))
     delete_path(docs.sparkSession, parts_at)
 
     component = labelled(links.unionByName(more))
