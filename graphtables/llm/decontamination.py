@@ -94,8 +94,13 @@ def latent_words(items: DataFrame, weights: np.ndarray, parts: int = 1, seed: in
     total = np.zeros(shape, np.float32)
     for row in items.select("text").repartition(parts).mapInArrow(multiply, "total binary").toLocalIterator():
         total += np.frombuffer(row["total"], np.float32).reshape(shape)
-    left, _, _ = np.linalg.svd(total, full_matrices=False)
-    return np.vstack([left[:, :DIMENSIONS] * weights[:, None], np.zeros((1, DIMENSIONS))]).astype(np.float32)
+    # Words that no passage has add nothing; without their rows the factorisation takes a fraction of the memory.
+    used = total.any(axis=1)
+    used[:shape[1]] = True
+    left, _, _ = np.linalg.svd(total[used], full_matrices=False)
+    vectors = np.zeros((shape[0] + 1, DIMENSIONS), np.float32)
+    vectors[:-1][used] = left[:, :DIMENSIONS] * weights[used, None]
+    return vectors
 
 
 @dataclass

@@ -136,8 +136,11 @@ def train_grader(docs: DataFrame, ratings: DataFrame, grades: int, doc_id: str =
         return OrdinalModel(np.zeros(N_FEATURES), np.log(np.arange(1, grades) / np.arange(grades - 1, 0, -1)))
     lists = found.column("features").combine_chunks()
     row = np.repeat(np.arange(found.num_rows), lists.value_lengths().to_numpy())
-    return fit_ordinal(row, lists.flatten().to_numpy(), found.column("value").combine_chunks().flatten().to_numpy(),
-                       np.clip(found.column("grade").to_numpy(), 0, grades - 1), grades)
+    model = fit_ordinal(row, lists.flatten().to_numpy(), found.column("value").combine_chunks().flatten().to_numpy(),
+                        np.clip(found.column("grade").to_numpy(), 0, grades - 1), grades)
+    del found, lists
+    pa.default_memory_pool().release_unused()  # else the sample's memory stays taken
+    return model
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, text: str = "text", least_grade: int = 1) -> DataFrame:
